@@ -103,3 +103,326 @@ def load_rate_seeds(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.sources.tables import read_rate_seed
 
     return read_rate_seed(read_table(spark, root, "exchange_rate_monthly"))
+
+
+# --- reports -------------------------------------------------------------------
+
+def _fact_and(spark: SparkSession, root: str, dim: str | None = None):
+    star = _star(spark, root)
+    return star.fact_sales_order_detail, (star.model(dim) if dim else None)
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline US-dollar revenue, orders, customers, units and lines."""
+    from clickmart.plans import reports
+
+    return reports.executive_kpis(_fact_and(spark, root)[0])
+
+
+def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily US-dollar revenue, orders and units."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_day(_fact_and(spark, root)[0])
+
+
+def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly US-dollar revenue and orders with calendar attributes."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_month(*_fact_and(spark, root, "dim_date"))
+
+
+def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """US-dollar revenue and orders per store."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_store(*_fact_and(spark, root, "dim_store"))
+
+
+def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """US-dollar revenue per shopper country located by checkout IP."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_country(*_fact_and(spark, root, "dim_location"))
+
+
+def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """US-dollar revenue per country and region."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_region(*_fact_and(spark, root, "dim_location"))
+
+
+def customer_distribution_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buying customers per country."""
+    from clickmart.plans import reports
+
+    return reports.customer_distribution_by_country(*_fact_and(spark, root, "dim_location"))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct buying customers per country."""
+    from clickmart.plans import reports
+
+    return reports.approx_distinct_customers_by_country(*_fact_and(spark, root, "dim_location"))
+
+
+def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products with the highest US-dollar revenue."""
+    from clickmart.plans import reports
+
+    return reports.top_products_by_revenue(*_fact_and(spark, root, "dim_product"))
+
+
+def top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products with the most units sold."""
+    from clickmart.plans import reports
+
+    return reports.top_products_by_quantity(*_fact_and(spark, root, "dim_product"))
+
+
+def revenue_by_store_currency_month(spark: SparkSession, root: str) -> DataFrame:
+    """Local and US-dollar sales per store, currency and order month."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_store_currency_month(*_fact_and(spark, root, "dim_store"))
+
+
+def missing_rate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines without a US-dollar rate, per currency and month."""
+    from clickmart.plans import reports
+
+    return reports.missing_rate_lines(_fact_and(spark, root)[0])
+
+
+def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: detail views and cart adds against orders and units."""
+    from clickmart.plans import products, reports
+
+    star = _star(spark, root)
+    return reports.product_view_to_purchase(products.product_references(star.raw.raw_event), star.stg_cart_product)
+
+
+# --- quality, profiling, events, privacy ---------------------------------------
+
+_MODELS = ["dim_customer", "dim_product", "dim_date", "dim_location", "dim_device", "dim_store", "dim_currency",
+           "fact_exchange_rate", "fact_sales_order_detail"]
+
+
+def _models(spark: SparkSession, root: str) -> dict:
+    star = _star(spark, root)
+    return {m: star.model(m) for m in _MODELS}
+
+
+def schema_tests(spark: SparkSession, root: str) -> DataFrame:
+    """All 62 declared column and table checks over the nine warehouse models."""
+    from clickmart.plans import quality
+
+    return quality.run_checks(_models(spark, root))
+
+
+def key_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys present and unique; rates unique per currency and month."""
+    from clickmart.plans import quality
+
+    return quality.key_integrity_checks(_models(spark, root))
+
+
+def fact_quality_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The nine singular rules on the sales fact, one row per violation."""
+    from clickmart.plans import quality
+
+    return quality.fact_quality_tests(_star(spark, root).fact_sales_order_detail)
+
+
+def range_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Declared value ranges on the date dimension and both facts."""
+    from clickmart.plans import quality
+
+    return quality.range_checks(_models(spark, root))
+
+
+def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact foreign keys pointing to no dimension row."""
+    from clickmart.plans import quality
+
+    return quality.orphan_fact_keys(_models(spark, root))
+
+
+def duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product IDs held more than once in the crawl results."""
+    from clickmart.plans import quality
+
+    return quality.duplicate_products(read_table(spark, root, "raw_product"))
+
+
+def ip_match_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows with an IP that find (or miss) a loaded location."""
+    from clickmart.plans import quality
+
+    return quality.ip_match_coverage(read_table(spark, root, "raw_event"), read_table(spark, root, "raw_ip_location"))
+
+
+def _raw_dict(spark: SparkSession, root: str) -> dict:
+    return {t: read_table(spark, root, t) for t in ["raw_event", "raw_ip_location", "raw_product"]}
+
+
+def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row, NULL and exact distinct counts of profiled raw columns."""
+    from clickmart.plans import profiling
+
+    return profiling.profile_raw_tables(_raw_dict(spark, root))
+
+
+def approx_profile_raw_event(spark: SparkSession, root: str) -> DataFrame:
+    """Exact NULL counts and sketch distinct counts of event columns."""
+    from clickmart.plans import profiling
+
+    return profiling.approx_profile(read_table(spark, root, "raw_event"))
+
+
+def describe_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the raw tables with position, type and nullability."""
+    from clickmart.plans import profiling
+
+    return profiling.describe_tables(spark, _raw_dict(spark, root))
+
+
+def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows and distinct events per event type, plus a total."""
+    from clickmart.plans import events
+
+    return events.event_type_counts(read_table(spark, root, "raw_event"))
+
+
+def dedup_raw_event(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event with the number of loaded copies."""
+    from clickmart.plans import events
+
+    return events.dedup_events(read_table(spark, root, "raw_event")).select("event_id", "collection", "time_stamp", "copies")
+
+
+def event_options(spark: SparkSession, root: str) -> DataFrame:
+    """Product options chosen on events, one row per option."""
+    from clickmart.plans import events
+
+    return events.event_options(read_table(spark, root, "raw_event"))
+
+
+def mask_customer_pii(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout contacts as a non-admin user sees them."""
+    from clickmart.plans import privacy
+
+    return privacy.checkout_contacts(_star(spark, root).stg_checkout_success, role="analyst")
+
+
+def checkout_customer_email(spark: SparkSession, root: str) -> DataFrame:
+    """One unnormalised email per customer from checkouts, latest first."""
+    from clickmart.plans import history
+
+    return history.checkout_customer_email(_star(spark, root).stg_checkout_success)
+
+
+def currency_alias_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How each raw cart currency text maps to a code, with line counts."""
+    from clickmart.plans import audits
+
+    return audits.currency_alias_audit(_star(spark, root).stg_checkout_success)
+
+
+def price_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines whose raw price is missing, unparsed or negative."""
+    from clickmart.plans import audits
+
+    return audits.price_parse_failures(_star(spark, root).stg_checkout_success)
+
+
+# --- product crawl ----------------------------------------------------------------
+
+def export_product_references(spark: SparkSession, root: str) -> DataFrame:
+    """One product reference per product event, for crawling product names."""
+    from clickmart.plans import products
+
+    return products.product_references(read_table(spark, root, "raw_event"))
+
+
+def distinct_product_urls(spark: SparkSession, root: str) -> DataFrame:
+    """One URL per product to crawl, detail pages first."""
+    from clickmart.plans import products
+
+    return products.distinct_product_urls(products.references_with_time(read_table(spark, root, "raw_event")))
+
+
+def pending_crawl_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products still to crawl: no crawl outcome of any status yet."""
+    from clickmart.plans import products
+
+    urls = products.distinct_product_urls(products.references_with_time(read_table(spark, root, "raw_event")))
+    return products.pending_products(urls, read_table(spark, root, "raw_product"))
+
+
+def extract_page_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Product title of every successful fetched page."""
+    from clickmart.plans import products
+
+    return products.page_titles(read_table(spark, root, "fetch_responses"))
+
+
+def name_products_first_pass(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl outcomes of first attempts: name, success or failure reason."""
+    from clickmart.plans import products
+
+    return products.first_pass_outcomes(read_table(spark, root, "fetch_responses"))
+
+
+def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """First-pass failures flagged when worth retrying."""
+    from clickmart.plans import products
+
+    return products.retry_candidates(products.first_pass_outcomes(read_table(spark, root, "fetch_responses")))
+
+
+def resolve_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One final crawl outcome per product over its retried attempts."""
+    from clickmart.plans import products
+
+    return products.resolve_attempts(read_table(spark, root, "fetch_responses"))
+
+
+def crawl_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Products, successes and failures of the first pass and after retries."""
+    from clickmart.plans import products
+
+    responses = read_table(spark, root, "fetch_responses")
+    return products.crawl_run_metrics(products.first_pass_outcomes(responses), products.resolve_attempts(responses))
+
+
+# --- IPs ----------------------------------------------------------------------------
+
+def export_unique_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitor IPs in binary string order."""
+    from clickmart.plans import geo
+
+    return geo.unique_ips(read_table(spark, root, "raw_event"))
+
+
+def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Location (or error) of each distinct visitor IP from the range table."""
+    from clickmart.plans import geo
+
+    return geo.geolocate(geo.unique_ips(read_table(spark, root, "raw_event")), read_table(spark, root, "ip_ranges"))
+
+
+def ip_range_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted and overlapping ranges of the IP range table."""
+    from clickmart.plans import geo
+
+    return geo.range_problems(read_table(spark, root, "ip_ranges"))
+
+
+def customer_email_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's email versions from all events as validity intervals."""
+    from clickmart.plans import history
+
+    return history.email_history(read_table(spark, root, "raw_event"))
