@@ -426,3 +426,56 @@ def customer_email_history(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.plans import history
 
     return history.email_history(read_table(spark, root, "raw_event"))
+
+
+# --- export, load and landing files ---------------------------------------------
+
+def export_event_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every source document normalised into the fixed 24-column event row."""
+    from clickmart.sources import documents
+
+    return documents.normalized_events(read_table(spark, root, "event_docs"))
+
+
+def sample_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run: the first 10,000 documents in scan order, normalised."""
+    from clickmart.sources import documents
+
+    sample = documents.sample_documents(read_table(spark, root, "event_docs"))
+    return documents.normalized_events(sample).select("event_id", "collection", "time_stamp", "user_id_db", "product_id", "order_id")
+
+
+def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from clickmart.sources import landing
+
+    rows, _report = landing.load_raw_table(read_table(spark, root, "landing_files"), table)
+    return rows
+
+
+def load_raw_event(spark: SparkSession, root: str) -> DataFrame:
+    """Event landing lines loaded against the raw_event schema, within the bad-line budget."""
+    return _load(spark, root, "raw_event")
+
+
+def load_raw_ip_location(spark: SparkSession, root: str) -> DataFrame:
+    """IP-location landing lines loaded against their schema."""
+    return _load(spark, root, "raw_ip_location")
+
+
+def load_raw_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product crawl landing lines loaded against their schema."""
+    return _load(spark, root, "raw_product")
+
+
+def validate_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Good, bad and blank lines per landing file; a file passes with no bad line."""
+    from clickmart.sources import landing
+
+    return landing.validate_landing_files(read_table(spark, root, "landing_files"))
+
+
+def landing_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines that fail to load, with the table they were meant for."""
+    from clickmart.sources import landing
+
+    return landing.rejected_lines(read_table(spark, root, "landing_files"))

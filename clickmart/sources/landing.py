@@ -106,6 +106,21 @@ def _integer_fields(schema: T.StructType):
 _INT_TEXT = r"^-?[0-9]+$"
 
 
+def _not_integer_field(name: str):
+    """Lambda for ``exists``: the element's field holds non-integer text."""
+    return lambda x: x[name].isNotNull() & ~x[name].rlike(_INT_TEXT)
+
+
+def _typed_element(elem: T.StructType):
+    """Lambda for ``transform``: cast an element's integer text fields to BIGINT."""
+    def fix(x):
+        return F.struct(*[
+            (x[g.name].try_cast("bigint") if isinstance(g.dataType, T.LongType) else x[g.name]).alias(g.name)
+            for g in elem.fields
+        ])
+    return fix
+
+
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Parse non-blank lines for ``table``; adds ``row`` (typed) and ``bad_reason``.
 
@@ -131,16 +146,11 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
             int_names = [g.name for g in elem.fields if isinstance(g.dataType, T.LongType)]
             for name in int_names:
                 problems.append(F.when(
-                    F.exists(F.coalesce(src, F.array()), lambda x, n=name: x[n].isNotNull() & ~x[n].rlike(_INT_TEXT)),
+                    F.exists(F.coalesce(src, F.array()), _not_integer_field(name)),
                     F.lit(f"{field.name}.{name} is not an integer"),
                 ))
             if int_names:
-                def fix(x, elem=elem):
-                    return F.struct(*[
-                        (x[g.name].try_cast("bigint") if isinstance(g.dataType, T.LongType) else x[g.name]).alias(g.name)
-                        for g in elem.fields
-                    ])
-                typed_fields.append(F.transform(src, fix).cast(field.dataType).alias(field.name))
+                typed_fields.append(F.transform(src, _typed_element(elem)).cast(field.dataType).alias(field.name))
             else:
                 typed_fields.append(src.cast(field.dataType).alias(field.name))
         else:
