@@ -479,3 +479,11 @@ def landing_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.sources import landing
 
     return landing.rejected_lines(read_table(spark, root, "landing_files"))
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the star schema under the session's warehouse folder; row count per model."""
+    from clickmart.plans.warehouse import build_warehouse as build
+    from clickmart.session import warehouse_root
+
+    return build(spark, RawTables.read(spark, root), warehouse_root(spark))

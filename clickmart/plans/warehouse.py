@@ -103,15 +103,14 @@ def with_audit(df: DataFrame, loaded_at: datetime, source: str) -> DataFrame:
     return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).withColumn("record_source", F.lit(source))
 
 
-def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loaded_at: datetime | None = None,
-                    snapshot: DataFrame | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """Rebuild the star schema under ``warehouse_dir`` in dependency order.
 
     Staging models become temporary views; dimensions are written before the
     facts, and the facts are built from the written dimensions. The sales fact
-    is partitioned by order month. Tables are replaced. ``snapshot`` is the
-    customer history to write alongside (see ``plans.history``). Returns one
-    row per written model with its row count.
+    is partitioned by order month. Tables are replaced, except the customer
+    snapshot, which is kept between builds and advanced by one snapshot run
+    (see ``plans.history``). Returns one row per written model with its row count.
     """
 
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
@@ -141,8 +140,12 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
         raw.exchange_rate_monthly,
     ).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     write("fact_sales_order_detail", fact, partition_by=["order_month"])
-    if snapshot is not None:
-        write("customer_snapshot_scd2", snapshot)
+    from clickmart.operators.versions import read_current
+    from clickmart.plans.history import run_snapshot
+
+    snapshot_path = f"{root}/customer_snapshot_scd2"
+    run_snapshot(spark, snapshot_path, star.stg_checkout_success, loaded_at)
+    counts.append(("customer_snapshot_scd2", read_current(spark, snapshot_path).count()))
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
