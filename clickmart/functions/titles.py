@@ -22,13 +22,18 @@ collapses white space and trims.
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _RULES = 7
 _SPACE = re.compile(r"\s+")
