@@ -487,3 +487,10 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.session import warehouse_root
 
     return build(spark, RawTables.read(spark, root), warehouse_root(spark))
+
+
+def crawled_raw_products(spark: SparkSession, root: str) -> DataFrame:
+    """Final crawl successes shaped as raw product rows, the input of the product dimension."""
+    from clickmart.plans import products
+
+    return products.outcomes_as_raw_products(products.resolve_attempts(read_table(spark, root, "fetch_responses")))

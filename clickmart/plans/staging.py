@@ -41,9 +41,12 @@ def cart_lines(checkouts: DataFrame, extra: tuple = ()) -> DataFrame:
     ``cart_product_index`` is the 0-based position; an empty cart gives no row.
     ``extra`` names checkout columns to carry along.
     """
+    # Zipping the needed fields (instead of exploding whole items) lets the scan skip the nested option lists.
+    fields = ["product_id", "amount", "price", "currency"]
+    items = F.arrays_zip(*[F.col(f"cart_products.{f}").alias(f) for f in fields])
     exploded = checkouts.select(
         "event_id", "order_id", *extra,
-        F.posexplode("cart_products").alias("cart_product_index", "item"),
+        F.posexplode(items).alias("cart_product_index", "item"),
     )
     return exploded.select(
         "event_id",

@@ -47,3 +47,22 @@ def test_range_lookup_matches_brute_force(spark):
         hits = [n for lo, hi, n in ranges if lo <= p <= hi]
         assert got[i] == (hits[0] if hits else None)
     assert got[10**6] is None
+
+
+def test_previous_in_order_splits_hot_key(spark):
+    from clickmart.operators.sequence import previous_in_order
+
+    rnd = random.Random(11)
+    rows = [("hot", i, rnd.choice("ab")) for i in range(400)] + [(f"k{j}", i, rnd.choice("ab")) for j in range(30) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = {(r["k"], r["t"]): r["p"] for r in previous_in_order(df, "k", [F.col("t")], "v", "p", num_partitions=6).collect()}
+    by_key = {}
+    for k, t, v in sorted(rows):
+        by_key.setdefault(k, []).append((t, v))
+    for k, seq in by_key.items():
+        prev = None
+        for t, v in seq:
+            assert got[(k, t)] == prev
+            prev = v
+    nxt = {(r["k"], r["t"]): r["n"] for r in previous_in_order(df, "k", [F.col("t").desc()], "v", "n", num_partitions=6).collect()}
+    assert nxt[("hot", 398)] == dict(by_key["hot"])[399] and nxt[("hot", 399)] is None
