@@ -17,14 +17,21 @@ def epoch_to_timestamp(c) -> Column:
 
 
 def epoch_to_date(c) -> Column:
-    return F.to_date(F.timestamp_seconds(col_(c)))
+    """UTC date of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(col_(c) / 86400).cast("int"))
 
 
 def parse_local_datetime(c) -> Column:
-    """Parse ``yyyy-M-d H:m:s`` wall-clock text to TIMESTAMP_NTZ; invalid gives NULL."""
+    """Parse ``yyyy-M-d H:m:s`` wall-clock text to TIMESTAMP_NTZ; invalid values or dates give NULL.
+
+    The fields are taken apart and assembled with ``try_make_timestamp_ntz``,
+    so no time zone is involved.
+    """
     text = col_(c)
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz")
-    return F.when(text.rlike(LOCAL_TIME_SHAPE), parsed)
+    parts = F.split(text, r"[- :]")
+    field = [parts.getItem(i).cast("int") for i in range(6)]
+    built = F.try_make_timestamp_ntz(field[0], field[1], field[2], field[3], field[4], field[5])
+    return F.when(text.rlike(LOCAL_TIME_SHAPE) & (field[5] < 60), built)
 
 
 def time_of_day(c) -> Column:

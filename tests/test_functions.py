@@ -74,8 +74,8 @@ def test_ipv4(spark):
 
 def test_local_time(spark):
     got = one_col(spark, ["2020-04-01 09:05:03", "2026-4-5 9:5:3", "junk", "09/04/2026 05:25", "2026-02-30 01:01:01",
-                          "2026-04-01 09:05:03 ", None], lambda c: calendar.time_of_day(calendar.parse_local_datetime(c)))
-    assert got == ["09:05:03", "09:05:03", None, None, None, None, None]
+                          "2026-04-01 09:05:03 ", None, "2026-04-01 09:05:60"], lambda c: calendar.time_of_day(calendar.parse_local_datetime(c)))
+    assert got == ["09:05:03", "09:05:03", None, None, None, None, None, None]
 
 
 def test_line_key_is_stable_and_non_negative(spark):
