@@ -58,10 +58,19 @@ def references_with_time(raw_event: DataFrame) -> DataFrame:
 
 
 def write_references_by_type(references: DataFrame, path: str) -> None:
-    """One JSON-lines output per event type (``source_event=<type>/``), replacing earlier output."""
+    """One JSON-lines output per event type (``source_event=<type>/``), replacing earlier output.
+
+    References carrying ``time_stamp`` keep it, so the merge step can order them.
+    """
     references.write.mode("overwrite").partitionBy("source_event").json(path)
 
 
+def read_reference_extracts(spark, path: str) -> DataFrame:
+    """Read the per-type reference outputs back as one frame; types missing on disk are simply absent."""
+    schema = "event_id string, product_id string, url string, time_stamp bigint, source_event string"
+    return spark.read.schema(schema).json(path)
+
+
 def _priority():
     expr = None
     for i, t in enumerate(PRODUCT_EVENT_TYPES, start=1):
@@ -189,3 +198,30 @@ def outcomes_as_raw_products(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("status") == "success").select(
         "product_id", "product_name", "url", "final_url", "status_code", "status",
         F.lit(None).cast("string").alias("method"), "reason")
+
+
+def write_product_urls(references: DataFrame, path: str) -> dict:
+    """Write the distinct product URLs as JSON lines, replacing earlier output.
+
+    Returns references read and products kept, counted while writing through
+    an observation rather than by extra passes.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("product_references")
+    observed = references.observe(seen, F.count(F.lit(1)).alias("references_read"))
+    urls = distinct_product_urls(observed)
+    kept = Observation("product_urls")
+    urls.observe(kept, F.count(F.lit(1)).alias("products_kept")).write.mode("overwrite").json(path)
+    return {**seen.get, **kept.get}
+
+
+def write_retry_input(candidates: DataFrame, path: str) -> None:
+    """Write the retry candidates as the input of the retry pass, replacing earlier input."""
+    candidates.write.mode("overwrite").json(path)
+
+
+def write_final_outcomes(final: DataFrame, raw_product_path: str, failures_path: str) -> None:
+    """Append final successes as raw product rows and keep final failures apart."""
+    outcomes_as_raw_products(final).write.mode("append").parquet(raw_product_path)
+    final.where(F.col("status") != "success").write.mode("append").parquet(failures_path)

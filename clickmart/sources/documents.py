@@ -169,3 +169,33 @@ def export_events(docs: DataFrame, landing_root: str, rejects_path: str | None =
         normalized.where(F.col("error").isNotNull()).drop("event").write.mode("overwrite").parquet(rejects_path)
     counts = normalized.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("error").isNull()).alias("written")).first()
     return {"read": counts["read"], "written": counts["written"], "rejected": counts["read"] - counts["written"]}
+
+
+def read_documents(spark, path: str) -> DataFrame:
+    """Documents of a JSON-lines dump (one document per line, blank lines skipped).
+
+    ``doc_seq`` orders documents by file and position, which stands in for the
+    collection's scan order.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("doc"), F.col("_metadata.file_path").alias("source_file"))
+    lines = lines.where(~F.col("doc").rlike(r"(?U)^\s*$"))
+    return lines.withColumn("doc_seq", F.monotonically_increasing_id())
+
+
+def export_landing_zone(docs: DataFrame, located_ips: DataFrame, crawled: DataFrame, landing_root: str) -> dict:
+    """Publish events, IP locations and crawled products under their landing prefixes.
+
+    Events go through ``export_events``; IP lookups (locations, or ``ip`` and
+    ``error``) and crawled products are written as gzip JSON lines under
+    ``raw/ip_location/`` and ``raw/product/``. Returns the row counts per prefix.
+    """
+    from pyspark.sql import Observation
+
+    root = landing_root.rstrip("/")
+    report = {"raw/event": export_events(docs, root)}
+    for prefix, df in (("raw/ip_location", located_ips), ("raw/product", crawled)):
+        seen = Observation(prefix.replace("/", "_"))
+        (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "gzip")
+         .json(f"{root}/{prefix}"))
+        report[prefix] = seen.get["rows"]
+    return report

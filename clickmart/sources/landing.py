@@ -237,3 +237,30 @@ def validate_landing_files(lines: DataFrame) -> DataFrame:
         )
         .withColumn("passed", F.col("bad_lines") == 0)
     )
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Append rejected landing lines to the quarantine table, partitioned by target table."""
+    rejects.write.mode("append").partitionBy("target_table").parquet(path)
+
+
+class LandingValidationFailed(RuntimeError):
+    pass
+
+
+def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
+    """Publish landing files only when every file passes validation.
+
+    Validates all ``.jsonl.gz`` files first; if any has a bad line nothing is
+    written and ``LandingValidationFailed`` lists the failing files. Otherwise
+    the lines are written as gzip text under ``target_root``, one folder per
+    file path. Returns the validation result.
+    """
+    report = validate_landing_files(lines)
+    failed = [r["file_path"] for r in report.where(~F.col("passed")).select("file_path").collect()]
+    if failed:
+        raise LandingValidationFailed(f"{len(failed)} landing files have bad lines: {failed[:10]}")
+    files = lines.where(F.col("file_path").endswith(".jsonl.gz"))
+    (files.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", F.col("line").alias("value"))
+     .write.mode("overwrite").option("compression", "gzip").partitionBy("file_path").text(target_root))
+    return report

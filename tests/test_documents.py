@@ -25,3 +25,21 @@ def test_normalisation_rules(spark):
     assert cart[0]["product_id"] == "7" and cart[0]["option"][0]["option_id"] == "7" and len(cart[0]["option"]) == 1
     assert out[1]["error"] is not None and out[2]["error"] is not None
     assert out[3]["event"]["option"] == [] and out[3]["event"]["cart_products"] == []
+
+
+def test_export_round_trip(spark, scratch_dir):
+    from clickmart.schemas import RAW_EVENT
+    from clickmart.sources import landing
+
+    docs = [json.dumps({"_id": {"$oid": f"id{i}"}, "collection": "view", "time_stamp": i, "store_id": i}) for i in range(5)]
+    docs += ['{"broken": ']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "doc_seq long, doc string")
+    report = documents.export_events(df, scratch_dir + "/landing", scratch_dir + "/rejects", rows_per_file=2)
+    assert report == {"read": 6, "written": 5, "rejected": 1}
+    files = [f for f in __import__("os").listdir(scratch_dir + "/landing/raw/event") if f.endswith(".gz")]
+    assert len(files) >= 3  # at most two rows per file
+    lines = spark.read.text(scratch_dir + "/landing/raw/event").select(
+        __import__("pyspark.sql.functions", fromlist=["lit"]).lit("raw/event/x.jsonl.gz").alias("file_path"), "value")
+    loaded, rep = landing.load_raw_table(lines.withColumnRenamed("value", "line"), "raw_event")
+    assert rep.bad_lines == 0 and sorted(r["store_id"] for r in loaded.collect()) == ["0", "1", "2", "3", "4"]
+    assert loaded.schema == RAW_EVENT

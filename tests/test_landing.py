@@ -51,3 +51,14 @@ def test_validate_files(spark):
     a = got["raw/event/a.jsonl.gz"]
     assert (a["good_lines"], a["bad_lines"], a["blank_lines"], a["passed"]) == (1, 1, 1, False)
     assert got["raw/event/b.jsonl.gz"]["passed"]
+
+
+def test_publish_validated_stops_on_bad_file(spark, scratch_dir):
+    import pytest
+
+    good = [("raw/event/a.jsonl.gz", 0, '{"a":1}'), ("raw/event/a.jsonl.gz", 1, '{"a":2}')]
+    report = landing.publish_validated(lines_df(spark, good), scratch_dir + "/ok")
+    assert report.first()["passed"]
+    assert spark.read.text(scratch_dir + "/ok").count() == 2
+    with pytest.raises(landing.LandingValidationFailed):
+        landing.publish_validated(lines_df(spark, good + [("raw/event/b.jsonl.gz", 0, "{bad")]), scratch_dir + "/no")

@@ -73,3 +73,30 @@ def test_references_and_distinct_urls(spark):
     assert (refs["3"]["product_id"], refs["3"]["url"]) == ("7", "https://s/ref")
     urls = {r["product_id"]: r["url"] for r in products.distinct_product_urls(products.references_with_time(raw)).collect()}
     assert urls == {"9": "https://s/detail", "7": "https://s/late"}
+
+
+def test_write_product_urls_reports_counts(spark, scratch_dir):
+    from clickmart.schemas import RAW_EVENT
+
+    evs = [event("1", "view_product_detail", 1, product_id="9", current_url="https://s/a"),
+           event("2", "add_to_cart_action", 2, product_id="9", current_url="https://s/b"),
+           event("3", "view_product_detail", 3, product_id="", current_url="https://s/c")]
+    refs = products.references_with_time(spark.createDataFrame(evs, RAW_EVENT))
+    report = products.write_product_urls(refs, scratch_dir + "/urls")
+    assert report == {"references_read": 3, "products_kept": 1}
+    assert [r["url"] for r in spark.read.json(scratch_dir + "/urls").collect()] == ["https://s/a"]
+
+
+def test_reference_extracts_round_trip(spark, scratch_dir):
+    from clickmart.schemas import RAW_EVENT
+
+    evs = [event("1", "add_to_cart_action", 1, product_id="9", current_url="https://s/cart"),
+           event("2", "view_product_detail", 5, product_id="9", current_url="https://s/detail"),
+           event("3", "select_product_option", None, product_id="8", current_url="https://s/opt")]
+    refs = products.references_with_time(spark.createDataFrame(evs, RAW_EVENT))
+    products.write_references_by_type(refs, scratch_dir + "/refs")
+    back = products.read_reference_extracts(spark, scratch_dir + "/refs")
+    assert sorted(map(tuple, back.select("event_id", "source_event", "product_id", "url", "time_stamp").collect())) == \
+        sorted(map(tuple, refs.select("event_id", "source_event", "product_id", "url", "time_stamp").collect()))
+    urls = {r["product_id"]: r["url"] for r in products.distinct_product_urls(back).collect()}
+    assert urls == {"9": "https://s/detail", "8": "https://s/opt"}
