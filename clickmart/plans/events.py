@@ -25,13 +25,18 @@ def write_dedup_events(raw_event: DataFrame, path: str) -> None:
 
 
 def event_type_counts(raw_event: DataFrame) -> DataFrame:
-    """Rows and distinct events per event type, plus a ``__total__`` row."""
-    per_type = raw_event.groupBy("collection").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct("event_id").alias("distinct_events"))
-    total = raw_event.agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct("event_id").alias("distinct_events")
-    ).select(F.lit(TOTAL).alias("collection"), "row_count", "distinct_events")
-    return per_type.unionByName(total)
+    """Rows and distinct events per event type, plus a ``__total__`` row, from one scan.
+
+    A rollup computes the per-type groups and the grand total together; the
+    grouping flag tells the total apart from the group of NULL event types.
+    """
+    counted = raw_event.rollup("collection").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        F.grouping("collection").alias("_is_total"),
+    )
+    label = F.when(F.col("_is_total") == 1, F.lit(TOTAL)).otherwise(F.col("collection"))
+    return counted.select(label.alias("collection"), "row_count", "distinct_events")
 
 
 def event_options(raw_event: DataFrame) -> DataFrame:

@@ -114,8 +114,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     status = F.col("status_code")
     ok = status.isin(SUCCESS_STATUSES)
-    title = F.when(ok & F.col("html").isNotNull(), page_title("html"))
-    ok_name = F.coalesce(title, slug_name(F.coalesce(F.col("final_url"), F.col("url"))))
+    # Only successful pages reach the parser; other bodies become NULL and are skipped cheaply.
+    title = page_title(F.when(ok, F.col("html")))
     staged = responses.select(
         utrim("product_id").alias("product_id"), "attempt", "url", "final_url", "status_code", "error",
         title.alias("_title"),
