@@ -103,7 +103,8 @@ def with_audit(df: DataFrame, loaded_at: datetime, source: str) -> DataFrame:
     return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).withColumn("record_source", F.lit(source))
 
 
-def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loaded_at: datetime | None = None,
+                    database: str = "clickmart") -> DataFrame:
     """Rebuild the star schema under ``warehouse_dir`` in dependency order.
 
     Staging models become temporary views; dimensions are written before the
@@ -116,6 +117,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
     root = warehouse_dir.rstrip("/")
     _make_dirs(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     star = Star(raw)
     counts = []
     for name in STAGING:
@@ -133,22 +135,37 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
         return written
 
     written = {name: write(name, star.model(name)) for name in DIMENSIONS}
+    for name in DIMENSIONS:
+        register_table(spark, database, name, f"{root}/{name}")
     write("fact_exchange_rate", dims.fact_exchange_rate(raw.exchange_rate_monthly, written["dim_currency"]))
+    register_table(spark, database, "fact_exchange_rate", f"{root}/fact_exchange_rate")
     fact = facts.fact_sales_order_detail(
         star.stg_checkout_success, written["dim_customer"], written["dim_product"], written["dim_device"],
         written["dim_store"], written["dim_currency"], star.stg_ip_location, written["dim_location"],
         raw.exchange_rate_monthly,
     ).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     write("fact_sales_order_detail", fact, partition_by=["order_month"])
+    register_table(spark, database, "fact_sales_order_detail", f"{root}/fact_sales_order_detail", partitioned=True)
     from clickmart.operators.versions import read_current
     from clickmart.plans.history import run_snapshot
 
     snapshot_path = f"{root}/customer_snapshot_scd2"
     run_snapshot(spark, snapshot_path, star.stg_checkout_success, loaded_at)
-    counts.append(("customer_snapshot_scd2", read_current(spark, snapshot_path).count()))
+    snapshot = read_current(spark, snapshot_path)
+    snapshot.createOrReplaceTempView("customer_snapshot_scd2")
+    counts.append(("customer_snapshot_scd2", snapshot.count()))
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
+    """Make a written mart queryable as ``database.name`` and drop cached file listings."""
+    table = f"{database}.{name}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def _make_dirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
