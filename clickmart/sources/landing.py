@@ -132,6 +132,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     parsed = F.from_json(F.col("line"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     df = lines.where(~is_blank(F.col("line"))).withColumn("_p", parsed)
     problems = [
+        F.when(~is_json_text(F.col("line")), F.lit("not valid JSON")),
         F.when(~F.ltrim(F.col("line")).startswith("{"), F.lit("not a JSON object")),
         F.when(F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull(), F.lit("malformed JSON or wrong field type")),
     ]
@@ -220,14 +221,34 @@ def rejected_lines(lines: DataFrame, line_no_col: str | None = "line_no") -> Dat
     return out
 
 
+#: JSON objects may repeat a key (the last value wins), as standard JSON parsers accept.
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def is_json_text(line: Column) -> Column:
+    """True when the text is exactly one JSON value (surrounding white space allowed).
+
+    Spark's parsers are each lenient in one way: ``parse_json`` ignores text
+    after the value, and ``get_json_object`` accepts single quotes and stops at
+    the first complete value. A line is valid only when ``parse_json`` accepts
+    it and so does ``get_json_object`` with the line wrapped both as an object
+    member and as an array element, which rejects anything left over.
+    """
+    is_null = F.trim(line) == "null"
+    as_member = F.get_json_object(F.concat(F.lit('{"v":'), line, F.lit("}")), "$.v").isNotNull() | is_null
+    as_element = F.get_json_object(F.concat(F.lit("["), line, F.lit("]")), "$[0]").isNotNull() | is_null
+    return F.coalesce(F.try_parse_json(line).isNotNull() & as_member & as_element, F.lit(False))
+
+
 def validate_landing_files(lines: DataFrame) -> DataFrame:
     """Per ``.jsonl.gz`` file: good, bad and blank lines, passing when none is bad.
 
-    A non-blank line is good when it parses as any JSON value.
+    A non-blank line is good when it is exactly one JSON value.
     """
+    lines.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
     files = lines.where(F.col("file_path").endswith(".jsonl.gz"))
     blank = is_blank(F.col("line"))
-    valid = F.try_parse_json(F.col("line")).isNotNull() | (F.trim(F.col("line")) == "null")
+    valid = is_json_text(F.col("line"))
     return (
         files.groupBy("file_path")
         .agg(

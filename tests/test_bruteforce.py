@@ -135,3 +135,25 @@ def test_approximate_counts_within_five_percent(spark, data_root):
     exact = {r["country_name"]: r["customers"] for r in jobs.customer_distribution_by_country(spark, root).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_landing_files_matches_rules(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    if not os.path.exists(f"{root}/landing_files.parquet"):
+        pytest.skip("no landing_files")
+    expected = {}
+    for r in spark.read.parquet(f"{root}/landing_files.parquet").collect():
+        if not r["file_path"].endswith(".jsonl.gz"):
+            continue
+        counts = expected.setdefault(r["file_path"], [0, 0, 0])
+        if not r["line"].strip():
+            counts[2] += 1
+            continue
+        try:
+            json.loads(r["line"])
+            counts[0] += 1
+        except ValueError:
+            counts[1] += 1
+    got = {r["file_path"]: [r["good_lines"], r["bad_lines"], r["blank_lines"]] for r in jobs.validate_landing_files(spark, root).collect()}
+    assert got == expected

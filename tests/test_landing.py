@@ -62,3 +62,28 @@ def test_publish_validated_stops_on_bad_file(spark, scratch_dir):
     assert spark.read.text(scratch_dir + "/ok").count() == 2
     with pytest.raises(landing.LandingValidationFailed):
         landing.publish_validated(lines_df(spark, good + [("raw/event/b.jsonl.gz", 0, "{bad")]), scratch_dir + "/no")
+
+
+def test_json_text_validity(spark):
+    import json as _json
+
+    # made-up lines covering JSON edge cases
+    lines = ['{"a":1,"a":2}', ' {"a":1} ', '"str"', "null", "true", '{"a":1} x', "{'a':1}", '{"a":1}}', "1] , [2",
+             '[1] [2]', '{"a":1', "", "   ", '{"a":"tab\there"}', "[null]"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(landing.is_json_text(F.col("line"))).collect()]
+
+    def ok(x):
+        try:
+            _json.loads(x)
+            return True
+        except ValueError:
+            return False
+
+    assert got == [ok(x) for x in lines]
+
+
+def test_trailing_text_makes_a_line_bad(spark):
+    rows = [("raw/ip_location/a.jsonl.gz", 0, '{"ip": "1"} trailing'), ("raw/ip_location/a.jsonl.gz", 1, '{"ip": "2"}')]
+    loaded, report = landing.load_raw_table(lines_df(spark, rows), "raw_ip_location")
+    assert report.bad_lines == 1 and [r["ip"] for r in loaded.collect()] == ["2"]
