@@ -134,7 +134,10 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     for f in STRINGIFIED:
         values[f] = to_text(t[f], _vtype(v, f"$.{f}"))
     event = F.struct(*[values[f.name].cast(f.dataType).alias(f.name) for f in RAW_EVENT.fields])
-    error = (F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object (or non-finite number)"))
+    from clickmart.sources.landing import is_json_text
+
+    error = (F.when(v.isNull() | ~is_json_text(F.col(doc_col)) | ~F.schema_of_variant(v).startswith("OBJECT"),
+                    F.lit("not a JSON object (or non-finite number)"))
              .when(_non_finite_amount(v), F.lit("non-finite amount")))
     return parsed.withColumn("event", event).withColumn("error", error).drop("_v", "_t")
 
