@@ -2,9 +2,11 @@
 
 A scheduled run adds the checkouts whose event time is strictly later than
 the latest order time already loaded, and upserts their lines by line key:
-existing lines with the same key are replaced, others are kept. The result is
-published as a new table version only when complete, so a rerun with no new
-input changes nothing and readers never see a half-written table.
+existing lines with the same key are replaced, others are kept. The sales
+table is partitioned by order month and a run rewrites only the months its new
+lines fall in, with Spark's dynamic partition overwrite; the job commit swaps
+those partitions in at once, so readers never see a half-written month and a
+failed run changes nothing. A rerun with no new input writes nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ SALES_LINE_COLUMNS = ["sales_order_detail_key", "event_id", "cart_product_index"
                       "sales_amount", "currency_code", "order_datetime_utc", "order_date"]
 SALES_LINE_SCHEMA = ("sales_order_detail_key bigint, event_id string, cart_product_index bigint, order_id string, "
                      "order_qty bigint, unit_price decimal(38,9), sales_amount decimal(38,9), currency_code string, "
-                     "order_datetime_utc timestamp, order_date date")
+                     "order_datetime_utc timestamp, order_date date, order_month string")
+MONTH = "order_month"
 
 
 def sales_lines(raw_event: DataFrame) -> DataFrame:
@@ -38,6 +41,7 @@ def sales_lines(raw_event: DataFrame) -> DataFrame:
         "event_id", "cart_product_index", "order_id", "order_qty", "unit_price",
         times_exact(F.col("unit_price"), F.col("order_qty"), 27, "decimal(10,0)").alias("sales_amount"),
         "currency_code", F.col("event_timestamp").alias("order_datetime_utc"), "order_date",
+        F.date_format("order_date", "yyyy-MM").alias(MONTH),
     )
 
 
@@ -54,11 +58,41 @@ def upsert_new_sales(existing: DataFrame, candidate_lines: DataFrame) -> DataFra
     return kept.unionByName(newer)
 
 
+def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """The sales table, or an empty frame when it does not exist yet."""
+    try:
+        return spark.read.schema(SALES_LINE_SCHEMA).parquet(table_path)
+    except Exception as err:  # the folder does not exist before the first run
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], SALES_LINE_SCHEMA)
+        raise
+
+
+def changed_months(existing: DataFrame, candidate_lines: DataFrame) -> DataFrame:
+    """New content of the order months that receive new lines (and only those months)."""
+    newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing)).dropDuplicates(
+        ["event_id", "cart_product_index"])
+    months = newer.select(MONTH).distinct()
+    touched = existing.join(months, existing[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+    kept = touched.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_anti")
+    return kept.unionByName(newer)
+
+
 def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame) -> int:
-    """One scheduled run: upsert the new sales of ``raw_event`` and publish a new version."""
-    existing = versions.read_current(spark, table_path, SALES_LINE_SCHEMA)
-    updated = upsert_new_sales(existing, sales_lines(raw_event))
-    return versions.publish(updated, table_path)
+    """One scheduled run: upsert the new sales of ``raw_event``; returns the lines written.
+
+    The new month contents are checkpointed before writing, so the months
+    being replaced are no longer read while they are overwritten.
+    """
+    from clickmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    update = changed_months(read_sales(spark, table_path), sales_lines(raw_event)).checkpoint(eager=True)
+    rows = update.count()
+    if rows:
+        (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
+         .parquet(table_path))
+    return rows
 
 
 def late_checkouts(new_events: DataFrame, known_event_ids: DataFrame, loaded: DataFrame) -> DataFrame:
