@@ -35,20 +35,17 @@ def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger
 def classify_files(lines: DataFrame, budget: int = BAD_LINE_BUDGET):
     """Per-file parse results of a batch of lines.
 
-    Returns (statuses, parsed): one status row per file, and the parsed lines
-    of routed files with ``accepted`` telling whether their file is within budget.
+    Returns (statuses, parsed): one status row per file, and per raw table the
+    parsed lines of the files routed to it (``row`` typed, ``bad_reason``).
     """
     routed = lines.withColumn("target_table", landing.route_table(F.col("file_path")))
-    parsed_parts = []
-    for table in ROUTES.values():
-        part = landing.parse_lines(routed.where(F.col("target_table") == table), table)
-        parsed_parts.append(part.select("file_path", "target_table", "bad_reason", F.to_json("row").alias("row_json")))
-    parsed = parsed_parts[0]
-    for p in parsed_parts[1:]:
-        parsed = parsed.unionByName(p)
-    per_file = parsed.groupBy("file_path", "target_table").agg(
-        F.count_if(F.col("bad_reason").isNull()).alias("good_lines"),
-        F.count_if(F.col("bad_reason").isNotNull()).alias("bad_lines"))
+    parsed = {table: landing.parse_lines(routed.where(F.col("target_table") == table), table) for table in ROUTES.values()}
+    per_file = None
+    for table, part in parsed.items():
+        counts = part.groupBy("file_path").agg(
+            F.count_if(F.col("bad_reason").isNull()).alias("good_lines"),
+            F.count_if(F.col("bad_reason").isNotNull()).alias("bad_lines"))
+        per_file = counts if per_file is None else per_file.unionByName(counts)
     all_files = lines.select("file_path").distinct().withColumn("_route", landing.route_table(F.col("file_path")))
     statuses = all_files.join(per_file, "file_path", "left").select(
         "file_path",
@@ -62,16 +59,25 @@ def classify_files(lines: DataFrame, budget: int = BAD_LINE_BUDGET):
     return statuses, parsed
 
 
-def _accepted_rows(statuses: DataFrame, parsed: DataFrame, table: str) -> DataFrame:
-    from clickmart.schemas import RAW_SCHEMAS
-
+def _accepted_rows(statuses: DataFrame, parsed: dict, table: str) -> DataFrame:
     ok_files = statuses.where((F.col("status") == "appended") & (F.col("target_table") == table)).select("file_path")
-    good = parsed.where((F.col("target_table") == table) & F.col("bad_reason").isNull()).join(ok_files, "file_path", "left_semi")
-    return good.select(F.from_json("row_json", RAW_SCHEMAS[table]).alias("r")).select("r.*")
+    good = parsed[table].where(F.col("bad_reason").isNull()).join(ok_files, "file_path", "left_semi")
+    return good.select("row.*")
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+#: Partition day of rows without a date, so they still land in a partition.
+NO_DAY = "0001-01-01"
+
+
+def _day(col: str):
+    return F.coalesce(F.col(col), F.lit(NO_DAY).cast("date"))
 
 
 def start_raw_ingest(spark: SparkSession, landing_root: str, output_root: str, checkpoint_path: str,
@@ -84,15 +90,14 @@ def start_raw_ingest(spark: SparkSession, landing_root: str, output_root: str, c
     out = output_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         statuses, parsed = classify_files(batch, budget)
-        from clickmart.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(batch.sparkSession)
-        parsed = parsed.checkpoint(eager=True)
-        statuses = statuses.checkpoint(eager=True)
+        statuses = statuses.persist()
         for table in ROUTES.values():
             _write_batch(_accepted_rows(statuses, parsed, table), f"{out}/{table}", batch_id)
         _write_batch(statuses, f"{out}/_files", batch_id)
+        statuses.unpersist()
+        batch.unpersist()
 
     writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -118,7 +123,7 @@ def file_statuses(spark: SparkSession, output_root: str) -> DataFrame:
 
 PURCHASE_LINE_COLUMNS = ["event_id", "cart_product_index", "product_id", "order_qty", "unit_price", "currency_code"]
 PURCHASE_LINE_SCHEMA = ("event_id string, cart_product_index bigint, product_id string, order_qty bigint, "
-                        "unit_price decimal(38,9), currency_code string, order_date date")
+                        "unit_price decimal(38,9), currency_code string, order_date date, day date")
 
 
 def start_checkout_lines(spark: SparkSession, landing_root: str, lines_path: str, checkpoint_path: str,
@@ -127,7 +132,9 @@ def start_checkout_lines(spark: SparkSession, landing_root: str, lines_path: str
 
     Each batch keeps only lines not already in the table (an anti join on the
     line key, restricted to earlier batches so a replayed batch sees the same
-    table) and overwrites its own ``batch=<id>`` folder.
+    table) and overwrites its own ``batch=<id>`` folder. Lines are stored by
+    order day and the anti join includes the day, so only the days a batch
+    touches are read back, however long the stream has run.
     """
     from clickmart.plans.staging import stg_cart_product, stg_checkout_success
 
@@ -136,10 +143,12 @@ def start_checkout_lines(spark: SparkSession, landing_root: str, lines_path: str
         events = _accepted_rows(statuses, parsed, "raw_event")
         checkouts = stg_checkout_success(events)
         lines = stg_cart_product(checkouts).join(checkouts.select("event_id", "order_date").distinct(), "event_id", "left")
-        fresh = lines.select(*PURCHASE_LINE_COLUMNS, "order_date").dropDuplicates(["event_id", "cart_product_index"])
+        fresh = (lines.select(*PURCHASE_LINE_COLUMNS, "order_date").withColumn("day", _day("order_date"))
+                 .dropDuplicates(["event_id", "cart_product_index"]))
         existing = _earlier_batches(batch.sparkSession, lines_path, batch_id, PURCHASE_LINE_SCHEMA)
-        new_lines = fresh.join(existing.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_anti")
-        _write_batch(new_lines, lines_path, batch_id)
+        keys = ["day", "event_id", "cart_product_index"]
+        new_lines = fresh.join(existing.select(*keys), keys, "left_anti")
+        _write_batch(new_lines, lines_path, batch_id, partition_by="day")
 
     writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -154,7 +163,7 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str)
         return spark.createDataFrame([], schema)
 
 
-EVENT_KEY_SCHEMA = "event_id string, event_date date, collection string"
+EVENT_KEY_SCHEMA = "event_id string, event_date date, collection string, day date"
 
 
 def start_daily_event_counts(spark: SparkSession, landing_root: str, keys_path: str, counts_path: str,
@@ -173,15 +182,16 @@ def start_daily_event_counts(spark: SparkSession, landing_root: str, keys_path:
         statuses, parsed = classify_files(batch, budget)
         events = _accepted_rows(statuses, parsed, "raw_event").where(F.col("event_id").isNotNull())
         keys = events.select("event_id", epoch_to_date("time_stamp").alias("event_date"), "collection")
-        keys = keys.dropDuplicates(["event_id"])
+        keys = keys.dropDuplicates(["event_id"]).withColumn("day", _day("event_date"))
         seen = _earlier_batches(spark_, keys_path, batch_id, EVENT_KEY_SCHEMA)
-        new_keys = keys.join(seen.select("event_id"), "event_id", "left_anti")
-        _write_batch(new_keys, keys_path, batch_id)
+        new_keys = keys.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti").persist()
+        _write_batch(new_keys, keys_path, batch_id, partition_by="day")
         all_keys = _earlier_batches(spark_, keys_path, batch_id + 1, EVENT_KEY_SCHEMA)
-        touched = new_keys.select("event_date").distinct()
-        counts = (all_keys.join(touched, all_keys["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
+        touched = new_keys.select("day").distinct()
+        counts = (all_keys.join(touched, "day", "left_semi")
                   .groupBy("event_date", "collection").agg(F.count(F.lit(1)).alias("events")))
         _write_batch(counts, counts_path, batch_id)
+        new_keys.unpersist()
 
     writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
