@@ -423,7 +423,7 @@ def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
     """Location (or error) of each distinct visitor IP from the range table."""
     from clickmart.plans import geo
 
-    return geo.geolocate(geo.unique_ips(read_table(spark, root, "raw_event")), read_table(spark, root, "ip_ranges"))
+    return geo.geolocate(geo.distinct_ips(read_table(spark, root, "raw_event")), read_table(spark, root, "ip_ranges"))
 
 
 def ip_range_overlaps(spark: SparkSession, root: str) -> DataFrame:

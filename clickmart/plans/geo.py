@@ -11,9 +11,14 @@ from clickmart.operators.ranges import DEFAULT_BUCKET_BITS, bucketize_ranges, lo
 LOCATION_FIELDS = ["country_code", "country_name", "region", "city"]
 
 
+def distinct_ips(raw_event: DataFrame) -> DataFrame:
+    """Distinct visitor IPs (not NULL, not empty), exact text, in no particular order."""
+    return raw_event.select("ip").where(F.col("ip").isNotNull() & (F.col("ip") != "")).distinct()
+
+
 def unique_ips(raw_event: DataFrame) -> DataFrame:
-    """Distinct visitor IPs (not NULL, not empty), exact text, in binary string order."""
-    return raw_event.select("ip").where(F.col("ip").isNotNull() & (F.col("ip") != "")).distinct().orderBy("ip")
+    """Distinct visitor IPs in binary string order (a global range-partitioned sort)."""
+    return distinct_ips(raw_event).orderBy("ip")
 
 
 def write_unique_ips(ips: DataFrame, path: str) -> None:

@@ -115,7 +115,9 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Normalise documents; adds ``event`` (the 24-column row) and ``error`` (NULL when normalised)."""
     text_schema = "struct<" + ",".join(
         [f"`{f}`:string" for f in PASS_THROUGH + STRINGIFIED + ["time_stamp", "option", "cart_products"]]) + ">"
-    parsed = docs.withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
+    from clickmart.sources.landing import is_json_text, spread_for_cpu
+
+    parsed = spread_for_cpu(docs).withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
         "_t", F.from_json(F.col(doc_col), text_schema, {"mode": "PERMISSIVE"}))
     v, t = F.col("_v"), F.col("_t")
     ts_type = _vtype(v, "$.time_stamp")
@@ -134,9 +136,7 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     for f in STRINGIFIED:
         values[f] = to_text(t[f], _vtype(v, f"$.{f}"))
     event = F.struct(*[values[f.name].cast(f.dataType).alias(f.name) for f in RAW_EVENT.fields])
-    from clickmart.sources.landing import is_json_text
-
-    error = (F.when(v.isNull() | ~is_json_text(F.col(doc_col)) | ~F.schema_of_variant(v).startswith("OBJECT"),
+    error = (F.when(v.isNull() | ~is_json_text(F.col(doc_col), v) | ~F.schema_of_variant(v).startswith("OBJECT"),
                     F.lit("not a JSON object (or non-finite number)"))
              .when(_non_finite_amount(v), F.lit("non-finite amount")))
     return parsed.withColumn("event", event).withColumn("error", error).drop("_v", "_t")

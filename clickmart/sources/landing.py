@@ -130,7 +130,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     lenient = _lenient_schema(schema)
     with_corrupt = T.StructType(lenient.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("line"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = lines.where(~is_blank(F.col("line"))).withColumn("_p", parsed)
+    df = spread_for_cpu(lines.where(~is_blank(F.col("line")))).withColumn("_p", parsed)
     problems = [
         F.when(~is_json_text(F.col("line")), F.lit("not valid JSON")),
         F.when(~F.ltrim(F.col("line")).startswith("{"), F.lit("not a JSON object")),
@@ -225,19 +225,31 @@ def rejected_lines(lines: DataFrame, line_no_col: str | None = "line_no") -> Dat
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def is_json_text(line: Column) -> Column:
+def is_json_text(line: Column, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON value (surrounding white space allowed).
 
     Spark's parsers are each lenient in one way: ``parse_json`` ignores text
-    after the value, and ``get_json_object`` accepts single quotes and stops at
-    the first complete value. A line is valid only when ``parse_json`` accepts
-    it and so does ``get_json_object`` with the line wrapped both as an object
-    member and as an array element, which rejects anything left over.
+    after the value, and the JSON path functions stop at the first complete
+    value. A line is valid only when ``parse_json`` accepts it (``parsed`` may
+    pass an existing parse) and the line also fits, alone, both as an object
+    member and as the single element of an array, which rejects anything left
+    over. The two wrappers are only scanned, not rebuilt.
     """
-    is_null = F.trim(line) == "null"
-    as_member = F.get_json_object(F.concat(F.lit('{"v":'), line, F.lit("}")), "$.v").isNotNull() | is_null
-    as_element = F.get_json_object(F.concat(F.lit("["), line, F.lit("]")), "$[0]").isNotNull() | is_null
-    return F.coalesce(F.try_parse_json(line).isNotNull() & as_member & as_element, F.lit(False))
+    variant_ok = (parsed if parsed is not None else F.try_parse_json(line)).isNotNull()
+    as_member = F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    as_element = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(variant_ok & as_member & as_element, F.lit(False))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    Parsing is CPU-heavy; a small input stored in one file would otherwise be
+    parsed by one task. Large inputs already have many partitions and are left
+    as they are, so no shuffle is added where the scan gives enough parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def validate_landing_files(lines: DataFrame) -> DataFrame:
