@@ -145,6 +145,13 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_month(*_fact_and(spark, root, "dim_date"))
 
 
+def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly US-dollar revenue, orders and units."""
+    from clickmart.plans import reports
+
+    return reports.revenue_by_quarter(*_fact_and(spark, root, "dim_date"))
+
+
 def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
     """US-dollar revenue and orders per store."""
     from clickmart.plans import reports

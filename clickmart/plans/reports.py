@@ -42,6 +42,14 @@ def revenue_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return joined.groupBy("year_number", "month_number", "quarter_number", "month_name").agg(_revenue(), _orders())
 
 
+def revenue_by_quarter(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Quarterly US-dollar revenue, orders and units; lines without a date form one NULL row."""
+    joined = fact.select("date_key", "order_id", "sales_amount_usd", "order_qty").join(
+        dates.select("date_key", "year_number", "quarter_number"), "date_key", "left")
+    return joined.groupBy("year_number", "quarter_number").agg(
+        _revenue(), _orders(), F.sum("order_qty").cast("bigint").alias("units"))
+
+
 def revenue_by_store(fact: DataFrame, stores: DataFrame) -> DataFrame:
     per_store = fact.groupBy("store_key").agg(_revenue(), _orders())
     return per_store.join(stores.select("store_key", "store_id", "store_name", "store_domain"), "store_key", "left").select(
