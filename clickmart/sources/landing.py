@@ -289,10 +289,13 @@ def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
     the lines are written as gzip text under ``target_root``, one folder per
     file path. Returns the validation result.
     """
-    report = validate_landing_files(lines)
-    failed = [r["file_path"] for r in report.where(~F.col("passed")).select("file_path").collect()]
+    report = validate_landing_files(lines).persist()
+    failing = report.where(~F.col("passed"))
+    failed = failing.count()
     if failed:
-        raise LandingValidationFailed(f"{len(failed)} landing files have bad lines: {failed[:10]}")
+        examples = [r["file_path"] for r in failing.select("file_path").limit(10).collect()]
+        report.unpersist()
+        raise LandingValidationFailed(f"{failed} landing files have bad lines, for example {examples}")
     files = lines.where(F.col("file_path").endswith(".jsonl.gz"))
     (files.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", F.col("line").alias("value"))
      .write.mode("overwrite").option("compression", "gzip").partitionBy("file_path").text(target_root))
