@@ -139,15 +139,19 @@ def is_listed_currency(code) -> Column:
     return col_(code).isin(LISTED_CODES)
 
 
-def parse_price(c) -> Column:
+def parse_price(c, decimal_comma: bool = False) -> Column:
     """Parse a raw price text into DECIMAL(38,9).
 
     Every character except the digits 0-9 and '.' is deleted, so thousands
     separators and signs vanish (``1,095.00`` is 1095, ``-5`` is 5). What
     remains is read as a decimal rounded to 9 places; an empty rest, a lone
-    '.', or two or more dots give NULL.
+    '.', or two or more dots give NULL. With ``decimal_comma`` the roles of
+    ',' and '.' are swapped first, for shops that write ``1.095,00``.
     """
-    kept = F.regexp_replace(col_(c), r"[^0-9.]", "")
+    raw = col_(c)
+    if decimal_comma:
+        raw = F.translate(raw, ",.", ".,")
+    kept = F.regexp_replace(raw, r"[^0-9.]", "")
     dots = F.length(kept) - F.length(F.regexp_replace(kept, r"\.", ""))
     return F.when(
         (F.length(kept) > 0) & (kept != ".") & (dots <= 1),

@@ -45,9 +45,12 @@ def sales_lines(raw_event: DataFrame) -> DataFrame:
     )
 
 
-def watermark(existing: DataFrame):
-    """Scalar column: the latest loaded order time, or 1900-01-01 when none."""
-    return existing.select(F.coalesce(F.max("order_datetime_utc"), F.lit(EMPTY_WATERMARK).cast("timestamp"))).scalar()
+def watermark(existing: DataFrame, lookback_seconds: int = 0):
+    """Scalar column: the latest loaded order time (1900-01-01 when none), less an optional look-back."""
+    latest = F.coalesce(F.max("order_datetime_utc"), F.lit(EMPTY_WATERMARK).cast("timestamp"))
+    if lookback_seconds:
+        latest = latest - F.make_interval(secs=F.lit(lookback_seconds))
+    return existing.select(latest).scalar()
 
 
 def upsert_new_sales(existing: DataFrame, candidate_lines: DataFrame) -> DataFrame:
@@ -68,9 +71,15 @@ def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
         raise
 
 
-def changed_months(existing: DataFrame, candidate_lines: DataFrame) -> DataFrame:
-    """New content of the order months that receive new lines (and only those months)."""
-    newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing)).dropDuplicates(
+def changed_months(existing: DataFrame, candidate_lines: DataFrame, lookback_seconds: int = 0) -> DataFrame:
+    """New content of the order months that receive new lines (and only those months).
+
+    By default only checkouts strictly later than the latest loaded one are
+    taken, so late arrivals at or before it are never added. A look-back
+    re-reads that many seconds before the cut-off as well; this is safe
+    because lines are upserted by their key.
+    """
+    newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing, lookback_seconds)).dropDuplicates(
         ["event_id", "cart_product_index"])
     months = newer.select(MONTH).distinct()
     touched = existing.join(months, existing[MONTH].eqNullSafe(months[MONTH]), "left_semi")
@@ -78,7 +87,7 @@ def changed_months(existing: DataFrame, candidate_lines: DataFrame) -> DataFrame
     return kept.unionByName(newer)
 
 
-def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame) -> int:
+def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame, lookback_seconds: int = 0) -> int:
     """One scheduled run: upsert the new sales of ``raw_event``; returns the lines written.
 
     The new month contents are checkpointed before writing, so the months
@@ -87,7 +96,7 @@ def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataF
     from clickmart.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    update = changed_months(read_sales(spark, table_path), sales_lines(raw_event)).checkpoint(eager=True)
+    update = changed_months(read_sales(spark, table_path), sales_lines(raw_event), lookback_seconds).checkpoint(eager=True)
     rows = update.count()
     if rows:
         (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)

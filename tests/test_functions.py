@@ -95,3 +95,8 @@ def test_exact_money_product(spark):
                     money.times_exact(F.col("p"), F.col("r"), 24, "decimal(13,9)").alias("u")).first()
     assert row["a"] == Decimal("200.246913578")
     assert row["u"] == (Decimal("100.123456789") * Decimal("1.071626290")).quantize(Decimal("0.000000001"))
+
+
+def test_parse_price_decimal_comma(spark):
+    got = one_col(spark, ["1.095,00", "880,00", "1,095.00"], lambda c: money.parse_price(c, decimal_comma=True))
+    assert got == [Decimal("1095"), Decimal("880"), Decimal("1.095")]
