@@ -10,22 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.plans.warehouse import Star
+from clickmart.session import apply_job_settings
 from clickmart.sources.tables import RawTables
 from clickmart.sources.tables import read_table as _read_table
 
-#: Event times are UTC; timestamps are shown and bucketed in the session time zone.
-SESSION_TIME_ZONE = "UTC"
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read an input table; jobs run with the session time zone set to UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
-        spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    """Read an input table, after applying the session settings jobs rely on."""
+    apply_job_settings(spark)
     return _read_table(spark, root, name)
 
 
 def _star(spark: SparkSession, root: str) -> Star:
-    read_table(spark, root, "raw_event")
+    apply_job_settings(spark)
     return Star(RawTables.read(spark, root))
 
 

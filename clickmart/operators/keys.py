@@ -26,6 +26,11 @@ from clickmart.session import ensure_checkpoint_dir
 _POSITION_BITS = 33
 
 
+def ranged_by(df: DataFrame, num_partitions: int | None, *cols) -> DataFrame:
+    """Range-partition by ``cols``; the partition count is left to Spark unless given."""
+    return df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+
+
 def dense_keys(df: DataFrame, order_cols: list, key_name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..n by ``order_cols`` ascending.
 
@@ -35,9 +40,9 @@ def dense_keys(df: DataFrame, order_cols: list, key_name: str, num_partitions: i
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges, which keeps them in order.
     tagged = (
-        df.repartitionByRange(parts, *cols)
+        ranged_by(df, num_partitions, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)

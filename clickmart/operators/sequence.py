@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.operators.keys import ranged_by
 from clickmart.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
@@ -33,9 +34,9 @@ def previous_in_order(df: DataFrame, key: str, order: list[Column], value: str,
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges, which keeps them in order.
     ranged = (
-        df.repartitionByRange(parts, F.col(key), *order)
+        ranged_by(df, num_partitions, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_piece", F.shiftright(F.col("_pos"), _POSITION_BITS))

@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 #: re-plans joins from runtime sizes and splits skewed partitions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -27,6 +27,24 @@ def build_session(master: str | None = None, app_name: str = "clickmart", conf:
     return builder.getOrCreate()
 
 
+#: Event times are UTC; timestamps are shown and bucketed in the session time zone.
+SESSION_TIME_ZONE = "UTC"
+#: JSON objects may repeat a key (the last value wins), as standard JSON parsers accept.
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Session settings the jobs rely on: UTC session time and lenient duplicate JSON keys.
+
+    Both are runtime SQL settings, so they can be applied to a session that
+    was created elsewhere.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
+        spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    if spark.conf.get(ALLOW_DUPLICATE_KEYS, "false") != "true":
+        spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder of the session.
 

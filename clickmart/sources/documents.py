@@ -115,8 +115,10 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Normalise documents; adds ``event`` (the 24-column row) and ``error`` (NULL when normalised)."""
     text_schema = "struct<" + ",".join(
         [f"`{f}`:string" for f in PASS_THROUGH + STRINGIFIED + ["time_stamp", "option", "cart_products"]]) + ">"
+    from clickmart.session import apply_job_settings
     from clickmart.sources.landing import is_json_text, spread_for_cpu
 
+    apply_job_settings(docs.sparkSession)
     parsed = spread_for_cpu(docs).withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
         "_t", F.from_json(F.col(doc_col), text_schema, {"mode": "PERMISSIVE"}))
     v, t = F.col("_v"), F.col("_t")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.schemas import RAW_SCHEMAS
+from clickmart.session import apply_job_settings
 
 #: Landing prefixes and the raw table each feeds.
 ROUTES = {
@@ -126,6 +127,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
     ``bad_reason`` is NULL for a good line. Input must have column ``line``.
     """
+    apply_job_settings(lines.sparkSession)
     schema = RAW_SCHEMAS[table]
     lenient = _lenient_schema(schema)
     with_corrupt = T.StructType(lenient.fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -221,10 +223,6 @@ def rejected_lines(lines: DataFrame, line_no_col: str | None = "line_no") -> Dat
     return out
 
 
-#: JSON objects may repeat a key (the last value wins), as standard JSON parsers accept.
-ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
-
-
 def is_json_text(line: Column, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON value (surrounding white space allowed).
 
@@ -257,7 +255,7 @@ def validate_landing_files(lines: DataFrame) -> DataFrame:
 
     A non-blank line is good when it is exactly one JSON value.
     """
-    lines.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+    apply_job_settings(lines.sparkSession)
     files = lines.where(F.col("file_path").endswith(".jsonl.gz"))
     blank = is_blank(F.col("line"))
     valid = is_json_text(F.col("line"))
