@@ -157,3 +157,74 @@ def test_validate_landing_files_matches_rules(spark, data_root, folder):
             counts[1] += 1
     got = {r["file_path"]: [r["good_lines"], r["bad_lines"], r["blank_lines"]] for r in jobs.validate_landing_files(spark, root).collect()}
     assert got == expected
+
+
+def slug(url):
+    from urllib.parse import urlparse
+
+    if url is None:
+        return None
+    seg = urlparse(url).path.rstrip("/").split("/")[-1]
+    seg = re.sub(r"\.html?$", "", seg, flags=re.IGNORECASE).replace("-", " ").replace("_", " ")
+    seg = re.sub(r"\s+", " ", seg).strip()
+    return seg.title() if seg else None
+
+
+def classify(r):
+    from clickmart.functions.titles import extract_title
+
+    pid, status = r["product_id"].strip(), r["status_code"]
+    if status is None:
+        return dict(product_id=pid, status="failed", product_name=slug(r["url"]), url=r["url"], final_url=None,
+                    status_code=None, reason=r["error"])
+    if status in (200, 201):
+        name = extract_title(r["html"]) if r["html"] is not None else None
+        name = name or slug(r["final_url"] if r["final_url"] is not None else r["url"])
+        return dict(product_id=pid, status="success" if name else "failed", product_name=name, url=r["url"],
+                    final_url=r["final_url"], status_code=status, reason=None if name else "title_not_found")
+    return dict(product_id=pid, status="failed", product_name=None, url=r["url"], final_url=r["final_url"],
+                status_code=status, reason=f"status_{status}")
+
+
+def retryable(r):
+    return r["status_code"] is None or r["status_code"] in (403, 429, 500, 502, 503, 504)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_outcomes_match_rules(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    if not os.path.exists(f"{root}/fetch_responses.parquet"):
+        pytest.skip("no fetch_responses")
+    rows = spark.read.parquet(f"{root}/fetch_responses.parquet").collect()
+    cols = ["product_id", "status", "product_name", "url", "final_url", "status_code", "reason"]
+
+    first = sorted(tuple(classify(r)[c] for c in cols) for r in rows if r["attempt"] == 1)
+    got = sorted(tuple(r[c] for c in cols) for r in jobs.name_products_first_pass(spark, root).collect())
+    assert got == first
+
+    by_product = {}
+    for r in rows:
+        if 1 <= r["attempt"] <= 3:
+            key = (r["product_id"].strip(), r["attempt"])
+            best = by_product.get(key)
+            rank = (r["url"], -1 if r["status_code"] is None else r["status_code"])
+            if best is None or rank < best[0]:
+                by_product[key] = (rank, r)
+    final = {}
+    for pid in sorted({k[0] for k in by_product}):
+        attempts = sorted((a, r) for (p, a), (_, r) in by_product.items() if p == pid)
+        chosen = None
+        for a, r in attempts:
+            out = classify(r)
+            if out["status"] == "success" or not retryable(r):
+                chosen = (a, out)
+                break
+        if chosen is None:
+            a, r = attempts[-1]
+            chosen = (a, classify(r))
+        a, out = chosen
+        if out["status"] == "failed" and out["product_name"] is None:
+            out["product_name"] = slug(out["url"])
+        final[pid] = tuple(out[c] for c in cols) + (a,)
+    got_final = {r["product_id"]: tuple(r[c] for c in cols) + (r["attempts_used"],) for r in jobs.resolve_retry_outcomes(spark, root).collect()}
+    assert got_final == final
