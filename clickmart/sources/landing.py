@@ -105,6 +105,44 @@ def _integer_fields(schema: T.StructType):
 
 
 _INT_TEXT = r"^-?[0-9]+$"
+_INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+
+
+def _vtype(v: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+
+
+def _fits(v: Column, path: str, dt: T.DataType) -> Column:
+    """Whether the JSON value at ``path`` (absent or null allowed) has a type the field accepts."""
+    t = _vtype(v, path)
+    empty = t.isNull() | (t == "VOID")
+    if isinstance(dt, T.StringType):
+        return empty | (t == "STRING")
+    if isinstance(dt, T.LongType):
+        return empty | t.isin(*_INT_TYPES) | (t == "STRING")  # quoted integers are checked as text
+    if isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
+        elems = F.coalesce(F.try_variant_get(v, path, "array<variant>"), F.array().cast("array<variant>"))
+        return empty | (t.startswith("ARRAY") & F.forall(elems, _element_fits(dt.elementType)))
+    return F.lit(True)
+
+
+def _element_fits(elem: T.StructType):
+    """Lambda for ``forall``: an array element is null or an object whose fields fit."""
+    def check(e):
+        et = F.schema_of_variant(e)
+        fields = [_fits(e, f"$.{f.name}", f.dataType) for f in elem.fields]
+        ok = fields[0]
+        for f in fields[1:]:
+            ok = ok & f
+        return (et == "VOID") | (et.startswith("OBJECT") & ok)
+    return check
+
+
+def wrong_type_fields(v: Column, schema: T.StructType) -> Column:
+    """Names of top-level fields whose JSON value does not fit the declared type."""
+    return F.filter(
+        F.array(*[F.when(~_fits(v, f"$.{f.name}", f.dataType), F.lit(f.name)) for f in schema.fields]),
+        lambda x: x.isNotNull())
 
 
 def _not_integer_field(name: str):
@@ -132,10 +170,13 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     lenient = _lenient_schema(schema)
     with_corrupt = T.StructType(lenient.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("line"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = spread_for_cpu(lines.where(~is_blank(F.col("line")))).withColumn("_p", parsed)
+    df = (spread_for_cpu(lines.where(~is_blank(F.col("line")))).withColumn("_p", parsed)
+          .withColumn("_v", F.try_parse_json(F.col("line"))))
+    wrong = wrong_type_fields(F.col("_v"), schema)
     problems = [
-        F.when(~is_json_text(F.col("line")), F.lit("not valid JSON")),
+        F.when(~is_json_text(F.col("line"), F.col("_v")), F.lit("not valid JSON")),
         F.when(~F.ltrim(F.col("line")).startswith("{"), F.lit("not a JSON object")),
+        F.when(F.size(wrong) > 0, F.concat(F.lit("wrong type in "), F.array_join(wrong, ", "))),
         F.when(F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull(), F.lit("malformed JSON or wrong field type")),
     ]
     typed_fields = []
@@ -159,7 +200,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         else:
             typed_fields.append(src.cast(field.dataType).alias(field.name))
     reason = F.coalesce(*problems)
-    return df.withColumn("bad_reason", reason).withColumn("row", F.struct(*typed_fields)).drop("_p")
+    return df.withColumn("bad_reason", reason).withColumn("row", F.struct(*typed_fields)).drop("_p", "_v")
 
 
 def landing_lines_for(lines: DataFrame, table: str) -> DataFrame:

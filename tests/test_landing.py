@@ -87,3 +87,16 @@ def test_trailing_text_makes_a_line_bad(spark):
     rows = [("raw/ip_location/a.jsonl.gz", 0, '{"ip": "1"} trailing'), ("raw/ip_location/a.jsonl.gz", 1, '{"ip": "2"}')]
     loaded, report = landing.load_raw_table(lines_df(spark, rows), "raw_ip_location")
     assert report.bad_lines == 1 and [r["ip"] for r in loaded.collect()] == ["2"]
+
+
+def test_wrong_json_types_are_bad(spark):
+    # made-up landing lines with values of the wrong type
+    rows = [("raw/event/a.jsonl.gz", 0, json.dumps({"event_id": 5})),
+            ("raw/event/a.jsonl.gz", 1, json.dumps({"event_id": "e", "ip": {"a": 1}})),
+            ("raw/event/a.jsonl.gz", 2, json.dumps({"event_id": "e", "option": [{"option_id": 7}]})),
+            ("raw/event/a.jsonl.gz", 3, json.dumps({"event_id": "e", "cart_products": [{"amount": True}]})),
+            ("raw/event/a.jsonl.gz", 4, json.dumps({"event_id": "e", "cart_products": [None, {"amount": "3", "option": []}]})),
+            ("raw/event/a.jsonl.gz", 5, json.dumps({"event_id": "e", "time_stamp": None, "option": None}))]
+    rejects = {r["line_no"]: r["reason"] for r in landing.rejected_lines(lines_df(spark, rows)).collect()}
+    assert set(rejects) == {0, 1, 2, 3}
+    assert "event_id" in rejects[0] and "ip" in rejects[1]
