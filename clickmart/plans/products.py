@@ -32,15 +32,15 @@ SUCCESS_STATUSES = [200, 201]
 MAX_ATTEMPTS = 3
 
 
-def product_references(raw_event: DataFrame) -> DataFrame:
-    """One (event_id, source_event, product_id, url) per distinct product event.
+def references_with_time(raw_event: DataFrame) -> DataFrame:
+    """One (event_id, source_event, product_id, url, time_stamp) per distinct product event.
 
     Recommendation clicks use the viewed product and the referrer page; other
     types use product_id (viewing_product_id when that is NULL or empty) and
     the current page. Values are neither trimmed nor filtered.
     """
     events = raw_event.where(F.col("collection").isin(PRODUCT_EVENT_TYPES)).select(
-        "event_id", "collection", "product_id", "viewing_product_id", "current_url", "referrer_url").distinct()
+        "event_id", "collection", "product_id", "viewing_product_id", "current_url", "referrer_url", "time_stamp").distinct()
     click = F.col("collection") == RECOMMEND_CLICK
     own_id = F.when(F.col("product_id").isNull() | (F.col("product_id") == ""), F.col("viewing_product_id")).otherwise(F.col("product_id"))
     return events.select(
@@ -48,13 +48,13 @@ def product_references(raw_event: DataFrame) -> DataFrame:
         F.col("collection").alias("source_event"),
         F.when(click, F.col("viewing_product_id")).otherwise(own_id).alias("product_id"),
         F.when(click, F.col("referrer_url")).otherwise(F.col("current_url")).alias("url"),
+        "time_stamp",
     )
 
 
-def references_with_time(raw_event: DataFrame) -> DataFrame:
-    refs = product_references(raw_event)
-    times = raw_event.select("event_id", "time_stamp").distinct()
-    return refs.join(times, "event_id", "left")
+def product_references(raw_event: DataFrame) -> DataFrame:
+    """One (event_id, source_event, product_id, url) per distinct product event."""
+    return references_with_time(raw_event).drop("time_stamp")
 
 
 def write_references_by_type(references: DataFrame, path: str) -> None:
