@@ -116,7 +116,7 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     text_schema = "struct<" + ",".join(
         [f"`{f}`:string" for f in PASS_THROUGH + STRINGIFIED + ["time_stamp", "option", "cart_products"]]) + ">"
     from clickmart.session import apply_job_settings
-    from clickmart.sources.landing import is_json_text, spread_for_cpu
+    from clickmart.sources.landing import evaluate_once, is_json_text, spread_for_cpu
 
     apply_job_settings(docs.sparkSession)
     parsed = spread_for_cpu(docs).withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
@@ -141,7 +141,8 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     error = (F.when(v.isNull() | ~is_json_text(F.col(doc_col), v) | ~F.schema_of_variant(v).startswith("OBJECT"),
                     F.lit("not a JSON object (or non-finite number)"))
              .when(_non_finite_amount(v), F.lit("non-finite amount")))
-    return parsed.withColumn("event", event).withColumn("error", error).drop("_v", "_t")
+    outputs = [F.col(c) for c in docs.columns] + [event.alias("event"), error.alias("error")]
+    return evaluate_once(parsed, outputs)
 
 
 def normalized_events(docs: DataFrame) -> DataFrame:

@@ -200,7 +200,19 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         else:
             typed_fields.append(src.cast(field.dataType).alias(field.name))
     reason = F.coalesce(*problems)
-    return df.withColumn("bad_reason", reason).withColumn("row", F.struct(*typed_fields)).drop("_p", "_v")
+    outputs = [F.col(c) for c in lines.columns] + [reason.alias("bad_reason"), F.struct(*typed_fields).alias("row")]
+    return evaluate_once(df, outputs)
+
+
+def evaluate_once(df: DataFrame, outputs: list) -> DataFrame:
+    """Select ``outputs`` so that later filters on them do not re-evaluate them.
+
+    Catalyst pushes a filter through a projection by copying the projected
+    expression into the filter; for an expensive parse that means parsing each
+    line twice, and before any repartitioning. Emitting the results through a
+    one-row generator stops that: a filter on generator output stays above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*outputs))))
 
 
 def landing_lines_for(lines: DataFrame, table: str) -> DataFrame:
