@@ -227,8 +227,14 @@ _MODELS = ["dim_customer", "dim_product", "dim_date", "dim_location", "dim_devic
 
 
 def _models(spark: SparkSession, root: str) -> dict:
+    """The nine warehouse models; the sales fact is materialised once because every check reads it."""
+    from clickmart.session import ensure_checkpoint_dir
+
     star = _star(spark, root)
-    return {m: star.model(m) for m in _MODELS}
+    models = {m: star.model(m) for m in _MODELS}
+    ensure_checkpoint_dir(spark)
+    models["fact_sales_order_detail"] = models["fact_sales_order_detail"].checkpoint(eager=True)
+    return models
 
 
 def schema_tests(spark: SparkSession, root: str) -> DataFrame:

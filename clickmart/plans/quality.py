@@ -114,12 +114,52 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_colum
     )
 
 
+def _stack(df: DataFrame, labels_and_cols: list[tuple[str, str]]) -> DataFrame:
+    """One row (label, value as text) per listed column of each row, NULL values dropped."""
+    pairs = F.array(*[F.struct(F.lit(label).alias("label"), F.col(c).cast("string").alias("value"))
+                      for label, c in labels_and_cols])
+    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+
+
+def _unique_failures(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Duplicated values per unique check: one stacked aggregation per model, not one per column."""
+    parts = []
+    by_model: dict[str, list[Check]] = {}
+    for chk in checks:
+        by_model.setdefault(chk.model, []).append(chk)
+    for model, group in by_model.items():
+        stacked = _stack(models[model], [(f"{model}|{chk.column}", chk.column) for chk in group])
+        dups = stacked.groupBy("label", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        parts.append(dups.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _relationship_failures(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Orphan values per relationship check, all relationships in one anti join."""
+    by_child: dict[str, list[Check]] = {}
+    for chk in checks:
+        by_child.setdefault(chk.model, []).append(chk)
+    children = reduce(DataFrame.unionByName, [
+        _stack(models[child], [(f"{chk.model}|{chk.column}", chk.column) for chk in group]).distinct()
+        for child, group in by_child.items()
+    ])
+    parents = reduce(DataFrame.unionByName, [
+        models[chk.parent].select(F.lit(f"{chk.model}|{chk.column}").alias("label"),
+                                  F.col(chk.parent_column).cast("string").alias("value"))
+        for chk in checks
+    ]).where(F.col("value").isNotNull())
+    orphans = children.join(parents, ["label", "value"], "left_anti")
+    return orphans.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+
+
 def run_checks(models: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
     """Run declared checks; one row per check with its failure count.
 
     Columns: model, column_name, test_name, failures, passed. For uniqueness
     checks ``failures`` counts duplicated values; for relationships, orphan
-    values; otherwise violating rows.
+    values; otherwise violating rows. Row checks share one aggregate per
+    model, uniqueness checks one stacked aggregation per model, and all
+    relationships one anti join.
     """
     spark = next(iter(models.values())).sparkSession
     results: list[DataFrame] = []
@@ -136,17 +176,22 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check] = DECLARED_CHEC
             for i, chk in enumerate(group)
         ])).alias("r")).select("r.*")
         results.append(stacked)
+    keyed = [chk for chk in checks if chk.test in ("unique", "relationships")]
+    counted = reduce(DataFrame.unionByName, [
+        _unique_failures(models, [c for c in keyed if c.test == "unique"]),
+        _relationship_failures(models, [c for c in keyed if c.test == "relationships"]),
+    ])
+    listing = spark.createDataFrame([(f"{c.model}|{c.column}", c.test, c.model, c.column) for c in keyed],
+                                    "label string, test_name string, model string, column_name string")
+    per_check = listing.join(counted.withColumnRenamed("failures", "f"), "label", "left").select(
+        "model", "column_name", "test_name", F.coalesce(F.col("f"), F.lit(0)).cast("bigint").alias("failures"))
+    results.append(per_check)
     for chk in checks:
-        if chk.test in ("unique", "compound_unique"):
-            cols = list(chk.columns) if chk.columns else [chk.column]
-            failures = duplicate_values(models[chk.model], cols).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-        elif chk.test == "relationships":
-            failures = orphan_values(models[chk.model], chk.column, models[chk.parent], chk.parent_column).agg(
+        if chk.test == "compound_unique":
+            failures = duplicate_values(models[chk.model], list(chk.columns)).agg(
                 F.count(F.lit(1)).cast("bigint").alias("failures"))
-        else:
-            continue
-        results.append(failures.select(F.lit(chk.model).alias("model"), F.lit(chk.column).alias("column_name"),
-                                       F.lit(chk.test).alias("test_name"), "failures"))
+            results.append(failures.select(F.lit(chk.model).alias("model"), F.lit(chk.column).alias("column_name"),
+                                           F.lit(chk.test).alias("test_name"), "failures"))
     out = reduce(DataFrame.unionByName, results)
     return out.withColumn("passed", F.col("failures") == 0)
 
