@@ -9,6 +9,7 @@ def normalize(spark, docs):
 
 
 def test_normalisation_rules(spark):
+    # made-up source documents, including deliberately broken ones
     doc = {"_id": {"$oid": "abc"}, "collection": "checkout_success", "time_stamp": "1772323356", "user_id_db": 12.0,
            "store_id": 31, "show_recommendation": True, "product_id": "p 1", "order_id": None,
            "option": {"a": 1}, "cart_products": [{"product_id": 7, "amount": "2.7", "price": "1,00", "option": [{"option_id": 7}, "x"]},
@@ -28,6 +29,7 @@ def test_normalisation_rules(spark):
 
 
 def test_export_round_trip(spark, scratch_dir):
+    # made-up documents; the last one is deliberately truncated
     from clickmart.schemas import RAW_EVENT
     from clickmart.sources import landing
 

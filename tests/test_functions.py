@@ -61,6 +61,7 @@ def test_store_label(spark):
 
 
 def test_masks(spark):
+    # made-up addresses for the test
     emails = one_col(spark, ["janedoe@example.com", "a@b.c", "x@y@z.org", "nobody", None, "@d.io"], web.mask_email)
     assert emails == ["ja****@example.com", "a****@b.c", "x@****@z.org", "****", None, "****@d.io"]
     ips = one_col(spark, ["10.1.2.3", " 10.1.2.3", "fd00::1", None, "1.2.3"], web.mask_ip)

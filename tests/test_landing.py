@@ -15,6 +15,7 @@ def test_routing(spark):
 
 
 def test_product_lines(spark):
+    # made-up landing lines, some deliberately malformed
     good = json.dumps({"product_id": "1", "status_code": "200", "status": "success", "extra": 1})
     bad_status = json.dumps({"product_id": "2", "status_code": "OK"})
     rows = [("raw/product/a.jsonl.gz", 0, good), ("raw/product/a.jsonl.gz", 1, "   "), ("raw/product/a.jsonl.gz", 2, bad_status),
@@ -28,6 +29,7 @@ def test_product_lines(spark):
 
 
 def test_budget(spark):
+    # made-up landing lines, most deliberately malformed
     rows = [("raw/ip_location/a.jsonl.gz", i, "not json") for i in range(3)] + [("raw/ip_location/a.jsonl.gz", 9, '{"ip": "1"}')]
     loaded, report = landing.load_raw_table(lines_df(spark, rows), "raw_ip_location", budget=2)
     assert not report.succeeded and loaded.count() == 0
@@ -36,6 +38,7 @@ def test_budget(spark):
 
 
 def test_event_lines_nested_integers(spark):
+    # made-up event lines
     line = json.dumps({"event_id": "e", "time_stamp": "17", "cart_products": [{"product_id": "p", "amount": "2"}], "option": []})
     bad = json.dumps({"event_id": "f", "cart_products": [{"amount": "two"}]})
     loaded, report = landing.load_raw_table(lines_df(spark, [("raw/event/d/a.jsonl.gz", 0, line), ("raw/event/d/a.jsonl.gz", 1, bad)]), "raw_event")
@@ -44,6 +47,7 @@ def test_event_lines_nested_integers(spark):
 
 
 def test_validate_files(spark):
+    # made-up landing files with deliberately broken lines
     rows = [("raw/event/a.jsonl.gz", 0, '{"a":1}'), ("raw/event/a.jsonl.gz", 1, ""), ("raw/event/a.jsonl.gz", 2, "{oops"),
             ("raw/event/b.jsonl.gz", 0, "3"), ("tmp/c.csv", 0, "x")]
     got = {r["file_path"]: r for r in landing.validate_landing_files(lines_df(spark, rows)).collect()}

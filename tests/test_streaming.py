@@ -18,6 +18,7 @@ def checkout(eid, ts, items):
 
 
 def test_ingest_lines_and_counts_survive_restart_and_resends(spark, scratch_dir):
+    # made-up landing files, one with a deliberately broken line
     land = os.path.join(scratch_dir, "landing")
     write(land, "raw/event/d1/a.jsonl.gz", [checkout("e1", 1778846400, ["p1", "p2"]), "", "{broken"])
     write(land, "raw/product/p.jsonl.gz", [json.dumps({"product_id": "1", "status_code": "OK"})])
