@@ -228,3 +228,16 @@ def test_crawl_outcomes_match_rules(spark, data_root, folder):
         final[pid] = tuple(out[c] for c in cols) + (a,)
     got_final = {r["product_id"]: tuple(r[c] for c in cols) + (r["attempts_used"],) for r in jobs.resolve_retry_outcomes(spark, root).collect()}
     assert got_final == final
+
+
+def test_retry_candidates_and_crawled_products_match_rules(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    rows = spark.read.parquet(f"{root}/fetch_responses.parquet").collect()
+    expected = sorted((c["product_id"], c["url"], c["status_code"], c["reason"], retryable(r))
+                      for r in rows if r["attempt"] == 1 for c in [classify(r)] if c["status"] == "failed")
+    got = sorted(tuple(r) for r in jobs.retry_candidates(spark, root).collect())
+    assert got == expected
+    final = {r["product_id"]: r for r in jobs.resolve_retry_outcomes(spark, root).collect()}
+    crawled = jobs.crawled_raw_products(spark, root).collect()
+    assert sorted(r["product_id"] for r in crawled) == sorted(p for p, r in final.items() if r["status"] == "success")
+    assert all(r["method"] is None and r["status"] == "success" for r in crawled)
