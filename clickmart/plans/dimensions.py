@@ -4,7 +4,7 @@ Per-member attributes are computed with aggregates (``max_by``, ``min``,
 ``max``) that Spark combines map-side, so a member holding a large share of
 the events does not overload one task. Keys are numbered 1..n in binary
 string order of the natural key with ``dense_keys``, which stays parallel for
-large dimensions; only bounded dimensions (stores, currencies, rates) use a
+large dimensions; only the monthly rate seed, a fixed reference table, uses a
 plain ``row_number``.
 """
 
@@ -93,7 +93,7 @@ def dim_store(raw_event: DataFrame, brand: str = DEFAULT_BRAND, rules=STORE_RULE
             F.max("time_stamp").alias("last_ts"),
         )
     )
-    keyed = small_keys(attrs, ["store_id"], "store_key")
+    keyed = dense_keys(attrs, ["store_id"], "store_key")
     return keyed.select(
         "store_key",
         "store_id",
@@ -155,7 +155,7 @@ def dim_location(stg_locations: DataFrame) -> DataFrame:
 def dim_currency(cart_items: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per currency code found in carts or rates, with name and symbol."""
     codes = cart_items.select("currency_code").unionByName(rates.select("currency_code")).distinct()
-    keyed = small_keys(codes, ["currency_code"], "currency_key")
+    keyed = dense_keys(codes, ["currency_code"], "currency_key")
     return keyed.select(
         "currency_key",
         "currency_code",
