@@ -53,14 +53,6 @@ def watermark(existing: DataFrame, lookback_seconds: int = 0):
     return existing.select(latest).scalar()
 
 
-def upsert_new_sales(existing: DataFrame, candidate_lines: DataFrame) -> DataFrame:
-    """Existing lines plus candidate lines later than the watermark, replacing equal line keys."""
-    newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing))
-    newer = newer.dropDuplicates(["event_id", "cart_product_index"])
-    kept = existing.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_anti")
-    return kept.unionByName(newer)
-
-
 def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The sales table, or an empty frame when it does not exist yet."""
     try:

@@ -169,8 +169,12 @@ def export_events(docs: DataFrame, landing_root: str, rejects_path: str | None =
     ensure_checkpoint_dir(docs.sparkSession)
     normalized = normalize_documents(docs).checkpoint(eager=True)
     good = normalized.where(F.col("error").isNull()).select("event.*")
+    from clickmart.sources.jsonl import rename_part_suffix
+
+    events_dir = f"{landing_root.rstrip('/')}/raw/event"
     (good.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("compression", "gzip")
-     .option("ignoreNullFields", "false").json(f"{landing_root.rstrip('/')}/raw/event"))
+     .option("ignoreNullFields", "false").json(events_dir))
+    rename_part_suffix(docs.sparkSession, events_dir)
     if rejects_path:
         normalized.where(F.col("error").isNotNull()).drop("event").write.mode("overwrite").parquet(rejects_path)
     counts = normalized.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("error").isNull()).alias("written")).first()
@@ -197,11 +201,14 @@ def export_landing_zone(docs: DataFrame, located_ips: DataFrame, crawled: DataFr
     """
     from pyspark.sql import Observation
 
+    from clickmart.sources.jsonl import rename_part_suffix
+
     root = landing_root.rstrip("/")
     report = {"raw/event": export_events(docs, root)}
     for prefix, df in (("raw/ip_location", located_ips), ("raw/product", crawled)):
         seen = Observation(prefix.replace("/", "_"))
         (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "gzip")
          .json(f"{root}/{prefix}"))
+        rename_part_suffix(docs.sparkSession, f"{root}/{prefix}")
         report[prefix] = seen.get["rows"]
     return report

@@ -19,3 +19,23 @@ def write_jsonl(df: DataFrame, path: str, gzip: bool = False, keep_nulls: bool =
     if keep_nulls:
         writer = writer.option("ignoreNullFields", "false")
     writer.json(path)
+
+
+def rename_part_suffix(spark: SparkSession, folder: str, old: str = ".json.gz", new: str = ".jsonl.gz") -> int:
+    """Rename the part files a write just produced in ``folder`` from ``old`` to ``new`` suffix.
+
+    Spark's JSON writer names compressed files ``.json.gz``; landing files are
+    routed by the ``.jsonl.gz`` suffix. Only files directly in ``folder`` that
+    end with ``old`` are renamed. Returns the number of files renamed.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    renamed = 0
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith("part-") and name.endswith(old):
+            target = jvm.org.apache.hadoop.fs.Path(path, name[: -len(old)] + new)
+            if fs.rename(status.getPath(), target):
+                renamed += 1
+    return renamed

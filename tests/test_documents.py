@@ -38,7 +38,7 @@ def test_export_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "doc_seq long, doc string")
     report = documents.export_events(df, scratch_dir + "/landing", scratch_dir + "/rejects", rows_per_file=2)
     assert report == {"read": 6, "written": 5, "rejected": 1}
-    files = [f for f in __import__("os").listdir(scratch_dir + "/landing/raw/event") if f.endswith(".gz")]
+    files = [f for f in __import__("os").listdir(scratch_dir + "/landing/raw/event") if f.endswith(".jsonl.gz")]
     assert len(files) >= 3  # at most two rows per file
     lines = spark.read.text(scratch_dir + "/landing/raw/event").select(
         __import__("pyspark.sql.functions", fromlist=["lit"]).lit("raw/event/x.jsonl.gz").alias("file_path"), "value")

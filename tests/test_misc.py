@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from clickmart.plans import events, privacy, products, profiling
 from clickmart.schemas import RAW_EVENT
