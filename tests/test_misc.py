@@ -44,3 +44,25 @@ def test_pending_products_empty_after_outcomes_load(spark):
     assert pending == {"9": "https://s/a", "7": "https://s/d"}
     done = spark.createDataFrame([(" 9",), ("7 ",)], "product_id string")
     assert products.pending_products(urls, done).count() == 0
+
+
+def test_jobs_share_a_star_only_while_inputs_are_unchanged(spark, scratch_dir):
+    import time
+
+    from clickmart import jobs
+    from tests.rows import tables
+
+    root = scratch_dir + "/src"
+
+    def write(events):
+        raw = tables(spark, events)
+        for name in ["raw_event", "raw_ip_location", "raw_product", "exchange_rate_monthly", "exchange_rate"]:
+            getattr(raw, name).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    write([event("a", "view", 1, store_id="1")])
+    first = jobs.dim_store(spark, root)
+    assert jobs.dim_store(spark, root) is first  # unchanged inputs: the same star is reused
+    assert [r["store_id"] for r in first.collect()] == ["1"]
+    time.sleep(1.1)
+    write([event("a", "view", 1, store_id="1"), event("b", "view", 2, store_id="2")])
+    assert sorted(r["store_id"] for r in jobs.dim_store(spark, root).collect()) == ["1", "2"]
