@@ -75,3 +75,30 @@ def test_slug_name_matches_rule(spark, paths):
     df = spark.createDataFrame([(u,) for u in urls], "x string")
     got = [r[0] for r in df.select(text.slug_name(F.col("x"))).collect()]
     assert got == [python_slug(u) for u in urls]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="ab@.1 ", max_size=10)), min_size=30, max_size=50),
+       st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.:x ", max_size=15)), min_size=30, max_size=50))
+def test_masks_match_rule(spark, emails, ips):
+    from clickmart.functions.web import mask_email, mask_ip
+
+    # made-up addresses and IPs for the test
+    def python_email(e):
+        if e is None:
+            return None
+        if "@" not in e:
+            return "****"
+        local, domain = e.rsplit("@", 1)
+        return local[:2] + "****@" + domain
+
+    def python_ip(ip):
+        if ip is None:
+            return None
+        m = re.fullmatch(r"(\d+)\.(\d+)\.\d+\.\d+", ip)
+        return f"{m.group(1)}.{m.group(2)}.*.*" if m else "****"
+
+    n = min(len(emails), len(ips))
+    df = spark.createDataFrame(list(zip(emails[:n], ips[:n])), "e string, ip string")
+    got = [(r[0], r[1]) for r in df.select(mask_email(F.col("e")), mask_ip(F.col("ip"))).collect()]
+    assert got == [(python_email(e), python_ip(i)) for e, i in zip(emails[:n], ips[:n])]
