@@ -102,3 +102,37 @@ def test_masks_match_rule(spark, emails, ips):
     df = spark.createDataFrame(list(zip(emails[:n], ips[:n])), "e string, ip string")
     got = [(r[0], r[1]) for r in df.select(mask_email(F.col("e")), mask_ip(F.col("ip"))).collect()]
     assert got == [(python_email(e), python_ip(i)) for e, i in zip(emails[:n], ips[:n])]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.text(alphabet="ab \"\\é", max_size=4),
+    lambda children: st.lists(children, max_size=3) | st.dictionaries(st.text(alphabet="ab", max_size=2), children, max_size=3),
+    max_leaves=6,
+)
+MUTATIONS = st.sampled_from(["none", "truncate", "extra_close", "trailing", "single_quotes", "pad"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(JSON_VALUES, MUTATIONS), min_size=30, max_size=50))
+def test_json_text_check_matches_python(spark, cases):
+    import json
+
+    from clickmart.sources.landing import is_json_text
+
+    # made-up JSON lines, some deliberately broken
+    def mutate(value, how):
+        s = json.dumps(value, ensure_ascii=False)
+        return {"none": s, "truncate": s[:-1], "extra_close": s + "}", "trailing": s + " x",
+                "single_quotes": s.replace('"', "'"), "pad": "  " + s + "\t"}[how]
+
+    def python_ok(s):
+        try:
+            json.loads(s)
+            return True
+        except ValueError:
+            return False
+
+    lines = [mutate(v, how) for v, how in cases]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(is_json_text(F.col("line"))).collect()]
+    assert got == [python_ok(x) for x in lines]
