@@ -1,0 +1,34 @@
+"""Connected components of a graph given as pairs of ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmart.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``links``; a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest neighbour. The number of
+    rows never grows, and rounds grow with the logarithm of the graph's size.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u <> v").distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        small = edges.join(least, "u")
+        edges = small.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").unionByName(
+            least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

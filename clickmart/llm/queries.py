@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import decode_ids, encode_text
+from clickmart.llm.embedding_dedup import similar_embeddings
+from clickmart.llm.html_extraction import extract_text
 from clickmart.llm.language_id import predict_language, train_languages
+from clickmart.llm.license_scan import scan_licenses
+from clickmart.llm.lm_scoring import score_texts
+from clickmart.llm.ngram_join import similar_texts
 from clickmart.llm.packing import pack_documents
 from clickmart.llm.quality_rules import judge_quality
 from clickmart.llm.text_arrays import use_text_batches
@@ -72,3 +77,31 @@ def document_languages(spark: SparkSession, source_folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_folder: str) -> DataFrame:
     """Quality measures of every document, and whether it passes the fixed and the adaptive rules."""
     return judge_quality(_table(spark, source_folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Class of near-duplicate documents and number of links, for every document."""
+    return similar_texts(_table(spark, source_folder, "documents"))
+
+
+def document_scores(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Log-probability of every document under the attention model and under plain word frequencies."""
+    documents = _table(spark, source_folder, "documents")
+    scored = score_texts(documents, _checksum(10) != 0, tokenizer_definition("byte_bpe_multi_50k.tiktoken"))
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, source_folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, source_folder: str) -> DataFrame:
+    """License notices found in documents: one row per document and license."""
+    return scan_licenses(_table(spark, source_folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Links, component and the vector to keep, for every embedding."""
+    return similar_embeddings(_table(spark, source_folder, "embeddings"))
