@@ -9,16 +9,25 @@ from clickmart.functions.text import col_
 
 #: Shape a shopper's wall-clock text must have: four-digit year, then one- or
 #: two-digit month, day, hour, minute and second.
-LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+
+
+#: Epoch seconds of the years 1 to 9999; others (such as milliseconds taken for seconds) are no times.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _in_calendar(c) -> Column:
+    return F.when(col_(c).between(FIRST_SECOND, LAST_SECOND), col_(c))
 
 
 def epoch_to_timestamp(c) -> Column:
-    return F.timestamp_seconds(col_(c))
+    """Timestamp of epoch seconds; NULL outside the years 1 to 9999."""
+    return F.timestamp_seconds(_in_calendar(c))
 
 
 def epoch_to_date(c) -> Column:
-    """UTC date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(col_(c) / 86400).cast("int"))
+    """UTC date of epoch seconds, whatever the session time zone; NULL outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_in_calendar(c) / 86400).cast("int"))
 
 
 def parse_local_datetime(c) -> Column:

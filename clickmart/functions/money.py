@@ -165,13 +165,21 @@ def parse_decimal_text(c) -> Column:
     return F.when(trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), trimmed.try_cast("decimal(38,9)"))
 
 
-def times_exact(amount, factor, amount_digits: int, factor_type: str) -> Column:
-    """Multiply two decimals without Spark's precision-loss rounding.
+#: Ways to share 37 digits between an amount and its factor, as digits of the amount.
+_AMOUNT_DIGITS = (27, 24, 33, 18)
+
+
+def times_exact(amount, factor, factor_scale: int = 0) -> Column:
+    """Multiply two decimals and round to 9 places, without losing digits on the way.
 
     Spark keeps at most 38 digits and drops fraction digits when a product
-    would need more. Narrowing the operands so their precisions add up to 37
-    keeps the exact product; the result is rounded to 9 places.
+    could need more. Operands that fit types whose precisions add up to 37
+    digits keep the exact product. Larger ones are multiplied as they are, with
+    at least six fraction digits; a product that needs over 38 digits is NULL.
     """
-    left = col_(amount).cast(f"decimal({amount_digits},9)")
-    right = col_(factor).cast(factor_type)
-    return F.round(left * right, 9).cast("decimal(38,9)")
+    left, right = col_(amount), col_(factor)
+    exact = [
+        F.round(left.try_cast(f"decimal({digits},9)") * right.try_cast(f"decimal({37 - digits},{factor_scale})"), 9).try_cast("decimal(38,9)")
+        for digits in _AMOUNT_DIGITS if 37 - digits > factor_scale]
+    whole = F.try_multiply(left.try_cast("decimal(38,9)"), right.try_cast(f"decimal({19 + factor_scale},{factor_scale})"))
+    return F.coalesce(*exact, whole.try_cast("decimal(38,9)"))

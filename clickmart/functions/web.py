@@ -43,7 +43,7 @@ def store_label(domain, store_id, brand: str = DEFAULT_BRAND, rules=STORE_RULES)
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Dotted-quad IPv4 text: four decimal numbers 0-255 and nothing else.
-IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def is_ipv4(c) -> Column:
@@ -61,8 +61,8 @@ def mask_ip(c) -> Column:
     """``a.b.c.d`` becomes ``a.b.*.*``; other non-NULL text becomes ``****``."""
     ip = col_(c)
     return F.when(ip.isNull(), F.lit(None).cast("string")).when(
-        ip.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"),
-        F.regexp_replace(ip, r"^([0-9]+\.[0-9]+)\.[0-9]+\.[0-9]+$", "$1.*.*"),
+        ip.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"),
+        F.regexp_replace(ip, r"^([0-9]+\.[0-9]+)\.[0-9]+\.[0-9]+\z", "$1.*.*"),
     ).otherwise(F.lit("****"))
 
 

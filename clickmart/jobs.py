@@ -21,40 +21,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read_table(spark, root, name)
 
 
-_STAR_INPUTS = ["raw_event", "raw_ip_location", "raw_product", "exchange_rate_monthly", "exchange_rate"]
-_stars: dict = {}
-
-
-def _input_signature(spark: SparkSession, root: str) -> tuple:
-    """Path, size and modification time of every file of the star's input tables."""
-    from clickmart.sources.tables import table_path
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = []
-    for name in _STAR_INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        listing = path.getFileSystem(conf).listFiles(path, True)
-        while listing.hasNext():
-            status = listing.next()
-            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(files))
-
-
 def _star(spark: SparkSession, root: str) -> Star:
-    """The star over the tables in ``root``, shared by the jobs of one session while the inputs are unchanged.
-
-    Reports and checks run in one session (a dashboard refresh, a check
-    suite) then number the dimensions once. The cache key includes every input
-    file's size and modification time, so changed inputs always give a new star.
-    """
+    """The star schema over the tables in ``root``; each model is computed when a job asks for it."""
     apply_job_settings(spark)
-    key = (id(spark), root, _input_signature(spark, root))
-    star = _stars.get(key)
-    if star is None:
-        _stars.clear()
-        star = _stars[key] = Star(RawTables.read(spark, root))
-    return star
+    return Star(RawTables.read(spark, root))
 
 
 # --- staging views -----------------------------------------------------------
@@ -293,7 +263,8 @@ def range_checks(spark: SparkSession, root: str) -> DataFrame:
     """Declared value ranges on the date dimension and both facts."""
     from clickmart.plans import quality
 
-    return quality.range_checks(_models(spark, root))
+    star = _star(spark, root)
+    return quality.range_checks({m: star.model(m) for m in _MODELS})
 
 
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:

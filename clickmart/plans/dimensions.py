@@ -106,7 +106,7 @@ def dim_store(raw_event: DataFrame, brand: str = DEFAULT_BRAND, rules=STORE_RULE
 
 def product_universe(raw_event: DataFrame) -> DataFrame:
     """Every product ID the events mention: product, viewed product and cart items."""
-    ids = F.concat(F.array("product_id", "viewing_product_id"), F.col("cart_products.product_id"))
+    ids = F.concat(F.array("product_id", "viewing_product_id"), F.coalesce(F.col("cart_products.product_id"), F.array()))
     return (
         raw_event.select(F.explode(ids).alias("product_id"))
         .where(F.col("product_id").isNotNull())

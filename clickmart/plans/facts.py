@@ -72,7 +72,7 @@ def fact_sales_order_detail(checkouts: DataFrame, customers: DataFrame, products
         .join(devices.select("device_id", "device_key"), "device_id", "left")
         .join(ip_location_keys(stg_locations, locations).withColumnRenamed("location_key", "_ip_loc"), "ip_address", "left")
     )
-    sales_amount = times_exact(F.col("unit_price"), F.col("order_qty"), 27, "decimal(10,0)")
+    sales_amount = times_exact(F.col("unit_price"), F.col("order_qty"))
     return joined.select(
         line_key("event_id", "cart_product_index").alias("sales_order_detail_key"),
         "customer_key",
@@ -91,8 +91,8 @@ def fact_sales_order_detail(checkouts: DataFrame, customers: DataFrame, products
         "unit_price",
         sales_amount.alias("sales_amount"),
         F.col("_rate").cast("decimal(38,9)").alias("exchange_rate_to_usd"),
-        times_exact(F.col("unit_price"), F.col("_rate"), 24, "decimal(13,9)").alias("unit_price_usd"),
-        times_exact(sales_amount, F.col("_rate"), 24, "decimal(13,9)").alias("sales_amount_usd"),
+        times_exact(F.col("unit_price"), F.col("_rate"), factor_scale=9).alias("unit_price_usd"),
+        times_exact(sales_amount, F.col("_rate"), factor_scale=9).alias("sales_amount_usd"),
         "order_date",
         F.col("event_timestamp").alias("order_datetime_utc"),
         "order_datetime_local",

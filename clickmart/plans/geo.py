@@ -69,7 +69,7 @@ def range_problems(ip_ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS)
         "_bucket", F.shiftright(F.col("b_from"), bucket_bits))
     pairs = b.join(a, "_bucket").where(
         F.col("b_from").between(F.col("a_from"), F.col("a_to"))
-        & (F.col("a_from") != F.col("b_from"))
+        & ((F.col("a_from") != F.col("b_from")) | (F.col("a_to") != F.col("b_to")))
     )
     overlaps = pairs.select(F.col("a_from").alias("ip_from"), F.col("b_from").alias("other_ip_from"), F.lit("overlap").alias("problem"))
     return inverted.unionByName(overlaps)

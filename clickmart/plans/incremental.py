@@ -39,7 +39,7 @@ def sales_lines(raw_event: DataFrame) -> DataFrame:
     return lines.select(
         line_key("event_id", "cart_product_index").alias("sales_order_detail_key"),
         "event_id", "cart_product_index", "order_id", "order_qty", "unit_price",
-        times_exact(F.col("unit_price"), F.col("order_qty"), 27, "decimal(10,0)").alias("sales_amount"),
+        times_exact(F.col("unit_price"), F.col("order_qty")).alias("sales_amount"),
         "currency_code", F.col("event_timestamp").alias("order_datetime_utc"), "order_date",
         F.date_format("order_date", "yyyy-MM").alias(MONTH),
     )
@@ -56,7 +56,8 @@ def watermark(existing: DataFrame, lookback_seconds: int = 0):
 def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The sales table, or an empty frame when it does not exist yet."""
     try:
-        return spark.read.schema(SALES_LINE_SCHEMA).parquet(table_path)
+        # Rows without an event mark months that have no lines any more.
+        return spark.read.schema(SALES_LINE_SCHEMA).parquet(table_path).where(F.col("event_id").isNotNull())
     except Exception as err:  # the folder does not exist before the first run
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], SALES_LINE_SCHEMA)
@@ -73,10 +74,15 @@ def changed_months(existing: DataFrame, candidate_lines: DataFrame, lookback_sec
     """
     newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing, lookback_seconds)).dropDuplicates(
         ["event_id", "cart_product_index"])
-    months = newer.select(MONTH).distinct()
+    # A line sent again with another time leaves the month that holds its old version.
+    held = existing.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_semi").select(MONTH)
+    months = newer.select(MONTH).unionByName(held).distinct()
     touched = existing.join(months, existing[MONTH].eqNullSafe(months[MONTH]), "left_semi")
     kept = touched.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_anti")
-    return kept.unionByName(newer)
+    content = kept.unionByName(newer)
+    # Overwriting a month needs at least one row, so a month that loses all its lines keeps an empty one.
+    emptied = months.join(content.select(MONTH).distinct(), [MONTH], "left_anti").where(F.col(MONTH).isNotNull())
+    return content.unionByName(emptied, allowMissingColumns=True)
 
 
 def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame, lookback_seconds: int = 0) -> int:

@@ -104,7 +104,7 @@ def _integer_fields(schema: T.StructType):
     return out
 
 
-_INT_TEXT = r"^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -145,9 +145,13 @@ def wrong_type_fields(v: Column, schema: T.StructType) -> Column:
         lambda x: x.isNotNull())
 
 
+def _is_bigint(text: Column) -> Column:
+    return text.rlike(_INT_TEXT) & text.try_cast("bigint").isNotNull()
+
+
 def _not_integer_field(name: str):
     """Lambda for ``exists``: the element's field holds non-integer text."""
-    return lambda x: x[name].isNotNull() & ~x[name].rlike(_INT_TEXT)
+    return lambda x: x[name].isNotNull() & ~_is_bigint(x[name])
 
 
 def _typed_element(elem: T.StructType):
@@ -183,7 +187,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     for field in schema.fields:
         src = F.col(f"_p.{field.name}")
         if isinstance(field.dataType, T.LongType):
-            problems.append(F.when(src.isNotNull() & ~src.rlike(_INT_TEXT), F.lit(f"{field.name} is not an integer")))
+            problems.append(F.when(src.isNotNull() & ~_is_bigint(src), F.lit(f"{field.name} is not an integer")))
             typed_fields.append(src.try_cast("bigint").alias(field.name))
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
             elem = field.dataType.elementType

@@ -13,6 +13,7 @@ budget appends nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,29 @@ def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger
     return landing.relative_path_lines(lines, landing_root.rstrip("/") + "/")
 
 
+def landing_table_stream(spark: SparkSession, table_path: str) -> DataFrame:
+    """Streaming lines ``(file_path, line)`` of a Parquet table of landing files.
+
+    Unlike a folder of files, such a table may hold files of any name: Spark
+    never lists files whose names start with ``_`` or ``.``.
+    """
+    return spark.readStream.schema("file_path string, line string").parquet(table_path)
+
+
+def _lines_of(spark: SparkSession, landing_source: str | DataFrame) -> DataFrame:
+    return landing_stream(spark, landing_source) if isinstance(landing_source, str) else landing_source
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or an empty frame when nothing has been written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def classify_files(lines: DataFrame, budget: int = BAD_LINE_BUDGET):
     """Per-file parse results of a batch of lines.
 
@@ -80,7 +104,7 @@ def _day(col: str):
     return F.coalesce(F.col(col), F.lit(NO_DAY).cast("date"))
 
 
-def start_raw_ingest(spark: SparkSession, landing_root: str, output_root: str, checkpoint_path: str,
+def start_raw_ingest(spark: SparkSession, landing_source: str | DataFrame, output_root: str, checkpoint_path: str,
                      budget: int = BAD_LINE_BUDGET, available_now: bool = True) -> StreamingQuery:
     """Append the good rows of each accepted landing file to its raw table.
 
@@ -99,22 +123,14 @@ def start_raw_ingest(spark: SparkSession, landing_root: str, output_root: str, c
         statuses.unpersist()
         batch.unpersist()
 
-    writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = _lines_of(spark, landing_source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Union of every batch written under ``path`` (``batch`` column dropped)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch bigint")
-    try:
-        return reader.parquet(path).drop("batch")
-    except Exception:
-        if schema:
-            return spark.createDataFrame([], schema)
-        raise
+    return read_if_written(spark, path, schema + ", batch bigint").drop("batch")
 
 
 def file_statuses(spark: SparkSession, output_root: str) -> DataFrame:
@@ -126,7 +142,7 @@ PURCHASE_LINE_SCHEMA = ("event_id string, cart_product_index bigint, product_id
                         "unit_price decimal(38,9), currency_code string, order_date date, day date")
 
 
-def start_checkout_lines(spark: SparkSession, landing_root: str, lines_path: str, checkpoint_path: str,
+def start_checkout_lines(spark: SparkSession, landing_source: str | DataFrame, lines_path: str, checkpoint_path: str,
                          budget: int = BAD_LINE_BUDGET, available_now: bool = True) -> StreamingQuery:
     """Append one purchase line per checkout cart item, once per (event_id, position).
 
@@ -150,23 +166,19 @@ def start_checkout_lines(spark: SparkSession, landing_root: str, lines_path: str
         new_lines = fresh.join(existing.select(*keys), keys, "left_anti")
         _write_batch(new_lines, lines_path, batch_id, partition_by="day")
 
-    writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = _lines_of(spark, landing_source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        df = spark.read.schema(schema + ", batch bigint").parquet(path)
-        return df.where(F.col("batch") < batch_id).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, path, schema + ", batch bigint").where(F.col("batch") < batch_id).drop("batch")
 
 
 EVENT_KEY_SCHEMA = "event_id string, event_date date, collection string, day date"
 
 
-def start_daily_event_counts(spark: SparkSession, landing_root: str, keys_path: str, counts_path: str,
+def start_daily_event_counts(spark: SparkSession, landing_source: str | DataFrame, keys_path: str, counts_path: str,
                              checkpoint_path: str, budget: int = BAD_LINE_BUDGET,
                              available_now: bool = True) -> StreamingQuery:
     """Keep live counts of distinct events per UTC day and event type.
@@ -193,17 +205,13 @@ def start_daily_event_counts(spark: SparkSession, landing_root: str, keys_path:
         _write_batch(counts, counts_path, batch_id)
         new_keys.unpersist()
 
-    writer = landing_stream(spark, landing_root).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    writer = _lines_of(spark, landing_source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Latest count of each (event_date, collection) from the counts written per batch."""
-    schema = "event_date date, collection string, events bigint"
-    try:
-        df = spark.read.schema(schema + ", batch bigint").parquet(counts_path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    df = read_if_written(spark, counts_path, "event_date date, collection string, events bigint, batch bigint")
     latest = F.max_by(F.col("events"), F.col("batch"))
     return df.groupBy("event_date", "collection").agg(latest.alias("events"))

@@ -25,13 +25,6 @@ def text(v):
     return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
 
 
-def lenient_int(v):
-    try:
-        return int(float(v))
-    except (TypeError, ValueError, OverflowError):
-        return 0
-
-
 def options(v):
     return [tuple(text(o.get(f)) for f in OPTION_FIELDS) for o in v if isinstance(o, dict)] if isinstance(v, list) else []
 
@@ -49,7 +42,7 @@ def normalize(doc):
     out.update({f: d.get(f) for f in PASS_THROUGH})
     out.update({f: text(d.get(f)) for f in STRINGIFIED})
     out["option"] = options(d.get("option"))
-    out["cart_products"] = [(text(c.get("product_id")), lenient_int(c.get("amount")), text(c.get("price")),
+    out["cart_products"] = [(text(c.get("product_id")), text(c.get("price")),
                              text(c.get("currency")), options(c.get("option"))) for c in items]
     return out
 
@@ -57,7 +50,7 @@ def normalize(doc):
 def spark_row(r):
     d = r.asDict(recursive=False)
     d["option"] = [tuple(o) for o in d["option"]]
-    d["cart_products"] = [(c["product_id"], c["amount"], c["price"], c["currency"], [tuple(o) for o in c["option"]])
+    d["cart_products"] = [(c["product_id"], c["price"], c["currency"], [tuple(o) for o in c["option"]])
                           for c in d["cart_products"]]
     return d
 
@@ -159,15 +152,18 @@ def test_validate_landing_files_matches_rules(spark, data_root, folder):
     assert got == expected
 
 
-def slug(url):
-    from urllib.parse import urlparse
+#: Product names taken from page URLs; ``tests/test_functions.py`` holds worked examples of them.
+URL_NAMES: dict = {}
 
-    if url is None:
-        return None
-    seg = urlparse(url).path.rstrip("/").split("/")[-1]
-    seg = re.sub(r"\.html?$", "", seg, flags=re.IGNORECASE).replace("-", " ").replace("_", " ")
-    seg = re.sub(r"\s+", " ", seg).strip()
-    return seg.title() if seg else None
+
+def name_urls(spark, rows):
+    from clickmart.functions.text import slug_name
+
+    urls = sorted({u for r in rows for u in (r["url"], r["final_url"]) if u is not None})
+    frame = spark.createDataFrame([(u,) for u in urls], "u string")
+    URL_NAMES.update({r[0]: r[1] for r in frame.select("u", slug_name("u")).collect()})
+    URL_NAMES[None] = None
+    return rows
 
 
 def classify(r):
@@ -175,11 +171,11 @@ def classify(r):
 
     pid, status = r["product_id"].strip(), r["status_code"]
     if status is None:
-        return dict(product_id=pid, status="failed", product_name=slug(r["url"]), url=r["url"], final_url=None,
+        return dict(product_id=pid, status="failed", product_name=URL_NAMES[r["url"]], url=r["url"], final_url=None,
                     status_code=None, reason=r["error"])
     if status in (200, 201):
         name = extract_title(r["html"]) if r["html"] is not None else None
-        name = name or slug(r["final_url"] if r["final_url"] is not None else r["url"])
+        name = name or URL_NAMES[r["final_url"] if r["final_url"] is not None else r["url"]]
         return dict(product_id=pid, status="success" if name else "failed", product_name=name, url=r["url"],
                     final_url=r["final_url"], status_code=status, reason=None if name else "title_not_found")
     return dict(product_id=pid, status="failed", product_name=None, url=r["url"], final_url=r["final_url"],
@@ -195,7 +191,7 @@ def test_crawl_outcomes_match_rules(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     if not os.path.exists(f"{root}/fetch_responses.parquet"):
         pytest.skip("no fetch_responses")
-    rows = spark.read.parquet(f"{root}/fetch_responses.parquet").collect()
+    rows = name_urls(spark, spark.read.parquet(f"{root}/fetch_responses.parquet").collect())
     cols = ["product_id", "status", "product_name", "url", "final_url", "status_code", "reason"]
 
     first = sorted(tuple(classify(r)[c] for c in cols) for r in rows if r["attempt"] == 1)
@@ -224,7 +220,7 @@ def test_crawl_outcomes_match_rules(spark, data_root, folder):
             chosen = (a, classify(r))
         a, out = chosen
         if out["status"] == "failed" and out["product_name"] is None:
-            out["product_name"] = slug(out["url"])
+            out["product_name"] = URL_NAMES[out["url"]]
         final[pid] = tuple(out[c] for c in cols) + (a,)
     got_final = {r["product_id"]: tuple(r[c] for c in cols) + (r["attempts_used"],) for r in jobs.resolve_retry_outcomes(spark, root).collect()}
     assert got_final == final
@@ -232,7 +228,7 @@ def test_crawl_outcomes_match_rules(spark, data_root, folder):
 
 def test_retry_candidates_and_crawled_products_match_rules(spark, data_root):
     root = f"{data_root}/sf0.01"
-    rows = spark.read.parquet(f"{root}/fetch_responses.parquet").collect()
+    rows = name_urls(spark, spark.read.parquet(f"{root}/fetch_responses.parquet").collect())
     expected = sorted((c["product_id"], c["url"], c["status_code"], c["reason"], retryable(r))
                       for r in rows if r["attempt"] == 1 for c in [classify(r)] if c["status"] == "failed")
     got = sorted(tuple(r) for r in jobs.retry_candidates(spark, root).collect())

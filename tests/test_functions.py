@@ -92,8 +92,8 @@ def test_python_float_text(spark):
 
 def test_exact_money_product(spark):
     df = spark.createDataFrame([(Decimal("100.123456789"), 2, Decimal("1.071626290"))], "p decimal(38,9), q long, r decimal(13,9)")
-    row = df.select(money.times_exact(F.col("p"), F.col("q"), 27, "decimal(10,0)").alias("a"),
-                    money.times_exact(F.col("p"), F.col("r"), 24, "decimal(13,9)").alias("u")).first()
+    row = df.select(money.times_exact(F.col("p"), F.col("q")).alias("a"),
+                    money.times_exact(F.col("p"), F.col("r"), factor_scale=9).alias("u")).first()
     assert row["a"] == Decimal("200.246913578")
     assert row["u"] == (Decimal("100.123456789") * Decimal("1.071626290")).quantize(Decimal("0.000000001"))
 

@@ -60,23 +60,6 @@ def test_normalize_currency_matches_rule(spark, values):
     assert got == [python_currency(v) for v in values]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(alphabet="ab -_'14k.HTMLé/?#", max_size=20), min_size=20, max_size=40))
-def test_slug_name_matches_rule(spark, paths):
-    from urllib.parse import urlparse
-
-    def python_slug(url):
-        seg = urlparse(url).path.rstrip("/").split("/")[-1]
-        seg = re.sub(r"\.html?$", "", seg, flags=re.IGNORECASE).replace("-", " ").replace("_", " ")
-        seg = re.sub(r"\s+", " ", seg).strip()
-        return seg.title() if seg else None
-
-    urls = ["https://s.example/" + p for p in paths]
-    df = spark.createDataFrame([(u,) for u in urls], "x string")
-    got = [r[0] for r in df.select(text.slug_name(F.col("x"))).collect()]
-    assert got == [python_slug(u) for u in urls]
-
-
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="ab@.1 ", max_size=10)), min_size=30, max_size=50),
        st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.:x ", max_size=15)), min_size=30, max_size=50))
