@@ -97,7 +97,7 @@ def compare_block(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, texts:
     """Exact links between side 0 and side 1 (or within side 0 if it is alone).
 
     Returns each text's number of linked texts, copies included, and the
-    smallest id it links to (its own without a link).
+    smallest id it reaches over these links (its own without a link).
     """
     grams, ends = shingles(texts, words)
     owner = np.repeat(np.arange(len(ids)), np.diff(ends))
@@ -121,7 +121,12 @@ def compare_block(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, texts:
     linked &= ids[:, None] != ids[None, :]
     if side.any():
         linked &= side[:, None] != side[None, :]
-    return linked @ copies, np.where(linked, ids[None, :], ids[:, None]).min(axis=1)
+    least = ids
+    while True:
+        lower = np.minimum(least, np.where(linked, least[None, :], ids.max()).min(axis=1))
+        if (lower == least).all():
+            return linked @ copies, least
+        least = lower
 
 
 def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
