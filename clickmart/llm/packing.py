@@ -18,6 +18,7 @@ import json
 import sys
 from array import array
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from clickmart.llm.bpe import byte_letters
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Documents whose rests are spread over windows together.
-GROUP = 250
+GROUP = 500
 #: Pieces of text whose ids a task keeps at a time.
 CACHED_PIECES = 400_000
 #: Splits text the way byte-level vocabularies expect: contractions, words, numbers and signs with one space before.
@@ -75,18 +76,22 @@ class ByteTokenizer(dict):
 
 
 def spread(sizes: list[int], parts: int) -> list[list[int]]:
-    """Split item numbers into ``parts`` lists of near-equal total size by multiway differencing."""
-    heap = [(-size, i, [size] + [0] * (parts - 1), [[i]] + [[]] * (parts - 1)) for i, size in enumerate(sizes)]
+    """Split item numbers into ``parts`` lists of near-equal total size by multiway differencing.
+
+    A partial partition lists its non-empty loads, heaviest first.
+    """
+    heap = [(-size, i, [(size, [i])]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, tie, sums, items = heapq.heappop(heap)
-        _, _, others, more = heapq.heappop(heap)
-        # Loads are in descending order: the heaviest meets the lightest.
-        merged = sorted(((a + b, i) for i, (a, b) in enumerate(zip(sums, reversed(others), strict=True))), reverse=True)
-        sums = [load for load, _ in merged]
-        items = [items[i] + more[parts - 1 - i] for _, i in merged]
-        heapq.heappush(heap, (sums[-1] - sums[0], tie, sums, items))
-    return heap[0][3] if heap else [[] for _ in range(parts)]
+        _, tie, loads = heapq.heappop(heap)
+        _, _, others = heapq.heappop(heap)
+        # The heaviest load of one meets the lightest of the other; with room left, that one is empty.
+        alone, free = parts - len(others), parts - len(loads)
+        met = [(a + b, x + y) for (a, x), (b, y) in zip(loads[alone:], reversed(others[free:]), strict=True)] if alone < len(loads) else []
+        loads = sorted(loads[:alone] + others[:free] + met, key=itemgetter(0), reverse=True)
+        lightest = loads[-1][0] if len(loads) == parts else 0
+        heapq.heappush(heap, (lightest - loads[0][0], tie, loads))
+    return [items for _, items in heap[0][2]] if heap else []
 
 
 def fill_windows(sizes: list[int], window: int) -> list[list[int]]:
@@ -95,7 +100,7 @@ def fill_windows(sizes: list[int], window: int) -> list[list[int]]:
     while parts:
         windows = spread(sizes, parts)
         if max(sum(sizes[i] for i in items) for items in windows) <= window:
-            return [items for items in windows if items]
+            return windows
         parts += 1
     return []
 
