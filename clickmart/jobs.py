@@ -221,6 +221,30 @@ def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_view_to_purchase(products.product_references(star.raw.raw_event), star.stg_cart_product)
 
 
+# --- shopper behaviour -----------------------------------------------------------
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per device, with landing page and steps towards a purchase."""
+    from clickmart.plans import behaviour
+
+    return behaviour.visitor_sessions(read_table(spark, root, "raw_event"))
+
+
+def revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """US-dollar revenue per campaign that last brought the buyer's device."""
+    from clickmart.plans import behaviour
+
+    star = _star(spark, root)
+    return behaviour.revenue_by_campaign(star.fact_sales_order_detail, star.raw.raw_event)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same checkout, with their lift."""
+    from clickmart.plans import behaviour
+
+    return behaviour.products_bought_together(read_table(spark, root, "raw_event"))
+
+
 # --- quality, profiling, events, privacy ---------------------------------------
 
 _MODELS = ["dim_customer", "dim_product", "dim_date", "dim_location", "dim_device", "dim_store", "dim_currency",
