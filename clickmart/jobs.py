@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.operators.versions import commit_version, new_version, publish
 from clickmart.plans.warehouse import Star
-from clickmart.session import apply_job_settings
+from clickmart.session import apply_job_settings, warehouse_root
 from clickmart.sources.tables import RawTables
 from clickmart.sources.tables import read_table as _read_table
 
@@ -395,6 +396,14 @@ def export_product_references(spark: SparkSession, root: str) -> DataFrame:
     return products.product_references(read_table(spark, root, "raw_event"))
 
 
+def events_by_type_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the product references of each event type to an output of its own; lines per output."""
+    from clickmart.plans import products
+
+    target = new_version(spark, f"{warehouse_root(spark)}/product_references")
+    return products.export_references_by_type(products.product_references(read_table(spark, root, "raw_event")), target)
+
+
 def distinct_product_urls(spark: SparkSession, root: str) -> DataFrame:
     """One URL per product to crawl, detail pages first."""
     from clickmart.plans import products
@@ -496,10 +505,50 @@ def sample_export_rows(spark: SparkSession, root: str) -> DataFrame:
 def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
     from clickmart.sources import landing
 
-    rows, _report = landing.load_raw_table(read_table(spark, root, "landing_files"), table)
+    rows, _report = landing.load_raw_table(read_table(spark, root, "landing_files"), table, f"{warehouse_root(spark)}/raw/{table}")
     return rows
 
 
+def reload_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Replace all raw tables from the landing files; rows, bad lines and status per table."""
+    from clickmart.sources import landing
+
+    return landing.reload_raw_tables(read_table(spark, root, "landing_files"), f"{warehouse_root(spark)}/raw")
+
+
+def publish_validated_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the landing files without a bad line and return their lines; the others are listed in ``held_back_files``."""
+    from clickmart.sources import landing
+
+    target = new_version(spark, f"{warehouse_root(spark)}/published_files")
+    held_back = landing.publish_valid_files(read_table(spark, root, "landing_files"), target)
+    publish(held_back, f"{warehouse_root(spark)}/held_back_files")
+    return landing.read_published_lines(spark, target)
+
+
+def export_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Publish events, IP locations and crawled products as landing files; rows published and rejected per prefix."""
+    from clickmart.plans import geo, products
+    from clickmart.sources import documents
+
+    docs = read_table(spark, root, "event_docs")
+    located = geo.geolocate(documents.document_ips(docs), read_table(spark, root, "ip_ranges"))
+    crawled = products.outcomes_as_raw_products(products.resolve_attempts(read_table(spark, root, "fetch_responses")))
+    target = new_version(spark, f"{warehouse_root(spark)}/landing_zone")
+    report = documents.export_landing_zone(docs, located, crawled, target, new_version(spark, f"{warehouse_root(spark)}/rejected_documents"))
+    commit_version(spark, target)
+    events = report.pop("raw/event")
+    rows = [("raw/event/", events["written"], events["rejected"])] + [(f"{prefix}/", n, 0) for prefix, n in report.items()]
+    return spark.createDataFrame(rows, "prefix string, rows_published long, rows_rejected long")
+
+
+def source_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the source documents at every depth, with its JSON types and how often they occur."""
+    from clickmart.plans import profiling
+
+    return profiling.document_fields(read_table(spark, root, "event_docs"))
+
+
 def load_raw_event(spark: SparkSession, root: str) -> DataFrame:
     """Event landing lines loaded against the raw_event schema, within the bad-line budget."""
     return _load(spark, root, "raw_event")
@@ -532,7 +581,6 @@ def landing_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the star schema under the session's warehouse folder; row count per model."""
     from clickmart.plans.warehouse import build_warehouse as build
-    from clickmart.session import warehouse_root
 
     return build(spark, RawTables.read(spark, root), warehouse_root(spark))
 

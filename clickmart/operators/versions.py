@@ -18,18 +18,30 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """Numbers of all version folders, and whether each is committed."""
     fs, jpath, jvm = _fs(spark, table_path)
-    if not fs.exists(jpath):
-        return []
-    versions = []
-    for status in fs.listStatus(jpath):
+    found = {}
+    for status in fs.listStatus(jpath) if fs.exists(jpath) else []:
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+            found[int(name[2:])] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return found
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    return sorted(number for number, committed in _versions(spark, table_path).items() if committed)
+
+
+def new_version(spark: SparkSession, table_path: str) -> str:
+    """Folder for the next version, after every earlier one, finished or not."""
+    return f"{table_path}/v={max(_versions(spark, table_path), default=0) + 1}"
+
+
+def commit_version(spark: SparkSession, version_path: str) -> None:
+    """Make a version written without a marker the current one."""
+    fs, jpath, jvm = _fs(spark, version_path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), True).close()
 
 
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
@@ -42,11 +54,15 @@ def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame
 
 def publish(df: DataFrame, table_path: str, partition_by: list | None = None) -> int:
     """Write ``df`` as the next version of the table and return its number."""
-    spark = df.sparkSession
-    versions = committed_versions(spark, table_path)
-    nxt = (versions[-1] + 1) if versions else 1
-    writer = df.write.mode("overwrite")
+    path = new_version(df.sparkSession, table_path)
+    write_version(df, path, partition_by)
+    commit_version(df.sparkSession, path)
+    return int(path.rsplit("=", 1)[1])
+
+
+def write_version(df: DataFrame, version_path: str, partition_by: list | None = None) -> None:
+    """Write a version that readers ignore until ``commit_version``."""
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/v={nxt}")
-    return nxt
+    writer.parquet(version_path)

@@ -65,6 +65,20 @@ def write_references_by_type(references: DataFrame, path: str) -> None:
     references.write.mode("overwrite").partitionBy("source_event").json(path)
 
 
+def export_references_by_type(references: DataFrame, path: str) -> DataFrame:
+    """Write one JSON-lines output per product event type in the new folder ``path``; returns the lines in each.
+
+    Every type gets its output, also one without events.
+    """
+    spark, line = references.sparkSession, "source_event string, product_id string, url string"
+    references.select("source_event", "product_id", "url", F.col("source_event").alias("event_type")).write.option(
+        "ignoreNullFields", "false").partitionBy("event_type").json(path)
+    written = dict(spark.read.schema(line).json(path).groupBy("source_event").count().collect())
+    for missing in set(PRODUCT_EVENT_TYPES) - set(written):
+        spark.createDataFrame([], line).write.json(f"{path}/event_type={missing}")
+    return spark.createDataFrame([(t, written.get(t, 0)) for t in PRODUCT_EVENT_TYPES], "source_event string, row_count long")
+
+
 def read_reference_extracts(spark, path: str) -> DataFrame:
     """Read the per-type reference outputs back as one frame; types missing on disk are simply absent."""
     schema = "event_id string, product_id string, url string, time_stamp bigint, source_event string"

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +73,47 @@ def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
         for pos, field in enumerate(df.schema.fields, start=1):
             rows.append((table, field.name, pos, field.dataType.simpleString(), True))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal_position int, data_type string, is_nullable boolean")
+
+
+JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "decimal"}
+
+
+def json_values(text: str | None) -> Counter:
+    """How often each (path, JSON type) occurs in a document; nothing for text that is not a JSON object."""
+    try:
+        document = json.loads(text or "", parse_int=lambda digits: 0)
+    except ValueError:
+        return Counter()
+    found: Counter = Counter()
+    waiting = [(None, document)] if isinstance(document, dict) else []
+    while waiting:
+        path, value = waiting.pop()
+        if path is not None:
+            found[path, JSON_TYPES[type(value)]] += 1
+        if isinstance(value, dict):
+            waiting += [(name if path is None else f"{path}.{name}", inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[]", inner) for inner in value]
+    return found
+
+
+def document_fields(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Fields of schemaless documents: path, JSON type, documents and values that hold it.
+
+    Members are joined by ``.`` and list elements add ``[]``. The text of each
+    document is walked once, and every batch is summed before the shuffle.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents, values = Counter(), Counter()
+            for text in batch.column(0).to_pylist():
+                found = json_values(text)
+                values.update(found)
+                documents.update(found.keys())
+            yield pa.RecordBatch.from_pylist(
+                [{"path": path.encode("utf-8", "replace").decode(), "json_type": kind, "documents": documents[path, kind], "occurrences": n}
+                 for (path, kind), n in values.items()],
+                pa.schema([("path", pa.string()), ("json_type", pa.string()), ("documents", pa.int64()), ("occurrences", pa.int64())]))
+
+    counted = docs.select(doc_col).mapInArrow(count, "path string, json_type string, documents long, occurrences long")
+    return counted.groupBy("path", "json_type").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))

@@ -116,10 +116,10 @@ def normalize_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     text_schema = "struct<" + ",".join(
         [f"`{f}`:string" for f in PASS_THROUGH + STRINGIFIED + ["time_stamp", "option", "cart_products"]]) + ">"
     from clickmart.session import apply_job_settings
-    from clickmart.sources.landing import evaluate_once, is_json_text, spread_for_cpu
+    from clickmart.sources.landing import evaluate_once, is_json_text
 
     apply_job_settings(docs.sparkSession)
-    parsed = spread_for_cpu(docs).withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
+    parsed = docs.withColumn("_v", F.try_parse_json(F.col(doc_col))).withColumn(
         "_t", F.from_json(F.col(doc_col), text_schema, {"mode": "PERMISSIVE"}))
     v, t = F.col("_v"), F.col("_t")
     ts_type = _vtype(v, "$.time_stamp")
@@ -150,6 +150,12 @@ def normalized_events(docs: DataFrame) -> DataFrame:
     return normalize_documents(docs).where(F.col("error").isNull()).select("event.*")
 
 
+def document_ips(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Distinct visitor IPs of all documents, also of those that do not normalise."""
+    ips = docs.select(F.from_json(F.col(doc_col), "ip string")["ip"].alias("ip"))
+    return ips.where(F.col("ip") != "").distinct()
+
+
 def sample_documents(docs: DataFrame, n: int = 10_000, order_col: str = "doc_seq") -> DataFrame:
     """The first ``n`` documents in scan order (a top-n, not a random sample)."""
     return docs.orderBy(order_col).limit(n)
@@ -172,11 +178,11 @@ def export_events(docs: DataFrame, landing_root: str, rejects_path: str | None =
     from clickmart.sources.jsonl import rename_part_suffix
 
     events_dir = f"{landing_root.rstrip('/')}/raw/event"
-    (good.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("compression", "gzip")
+    (good.write.option("maxRecordsPerFile", rows_per_file).option("compression", "gzip")
      .option("ignoreNullFields", "false").json(events_dir))
     rename_part_suffix(docs.sparkSession, events_dir)
     if rejects_path:
-        normalized.where(F.col("error").isNotNull()).drop("event").write.mode("overwrite").parquet(rejects_path)
+        normalized.where(F.col("error").isNotNull()).drop("event").write.parquet(rejects_path)
     counts = normalized.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("error").isNull()).alias("written")).first()
     return {"read": counts["read"], "written": counts["written"], "rejected": counts["read"] - counts["written"]}
 
@@ -192,19 +198,21 @@ def read_documents(spark, path: str) -> DataFrame:
     return lines.withColumn("doc_seq", F.monotonically_increasing_id())
 
 
-def export_landing_zone(docs: DataFrame, located_ips: DataFrame, crawled: DataFrame, landing_root: str) -> dict:
+def export_landing_zone(docs: DataFrame, located_ips: DataFrame, crawled: DataFrame, landing_root: str,
+                        rejects_path: str | None = None) -> dict:
     """Publish events, IP locations and crawled products under their landing prefixes.
 
     Events go through ``export_events``; IP lookups (locations, or ``ip`` and
     ``error``) and crawled products are written as gzip JSON lines under
-    ``raw/ip_location/`` and ``raw/product/``. Returns the row counts per prefix.
+    ``raw/ip_location/`` and ``raw/product/``. None of these folders may exist
+    yet. Returns the row counts per prefix.
     """
     from pyspark.sql import Observation
 
     from clickmart.sources.jsonl import rename_part_suffix
 
     root = landing_root.rstrip("/")
-    report = {"raw/event": export_events(docs, root)}
+    report = {"raw/event": export_events(docs, root, rejects_path)}
     for prefix, df in (("raw/ip_location", located_ips), ("raw/product", crawled)):
         seen = Observation(prefix.replace("/", "_"))
         (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "gzip")

@@ -14,15 +14,20 @@ holds a value of the wrong type is bad. Blank lines are skipped.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmart.functions.text import utrim
+from clickmart.operators.versions import commit_version, new_version, write_version
 from clickmart.schemas import RAW_SCHEMAS
 from clickmart.session import apply_job_settings
 
+log = logging.getLogger(__name__)
+
 #: Landing prefixes and the raw table each feeds.
 ROUTES = {
     "raw/event/": "raw_event",
@@ -174,7 +179,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     lenient = _lenient_schema(schema)
     with_corrupt = T.StructType(lenient.fields + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(F.col("line"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = (spread_for_cpu(lines.where(~is_blank(F.col("line")))).withColumn("_p", parsed)
+    df = (lines.where(~is_blank(F.col("line"))).withColumn("_p", parsed)
           .withColumn("_v", F.try_parse_json(F.col("line"))))
     wrong = wrong_type_fields(F.col("_v"), schema)
     problems = [
@@ -244,30 +249,50 @@ def load_raw_table(lines: DataFrame, table: str, target_path: str | None = None,
                    budget: int = BAD_LINE_BUDGET) -> tuple[DataFrame, LoadReport]:
     """Load the landing lines of ``table`` and replace the table when within budget.
 
-    Counts bad lines in one aggregate pass; with more than ``budget`` bad
-    lines the load fails, nothing is written and an empty frame is returned.
-    Otherwise the good rows are written to ``target_path`` (when given) as a
-    new committed version, so the previous table stays readable until the new
-    one is complete.
+    With a ``target_path``, every line is parsed once: the good rows are
+    written as a new version while bad lines are counted, and the version
+    becomes the table only with at most ``budget`` bad lines. Without one, the
+    good rows are returned unwritten. A load beyond the budget returns an empty
+    frame, logs the most frequent reasons and leaves the earlier table.
     """
-    from clickmart.operators.versions import publish
-
-    parsed = parse_lines(landing_lines_for(lines, table), table)
-    counts = parsed.agg(
-        F.count_if(F.col("bad_reason").isNull()).alias("good"),
-        F.count_if(F.col("bad_reason").isNotNull()).alias("bad"),
-    ).first()
-    good, bad = int(counts["good"]), int(counts["bad"])
     spark = lines.sparkSession
+    parsed = parse_lines(landing_lines_for(lines, table), table)
+    bad_lines = F.count_if(F.col("bad_reason").isNotNull()).alias("bad")
+    if target_path:
+        path = new_version(spark, target_path)
+        seen = Observation()
+        write_version(good_rows(parsed.observe(seen, bad_lines)), path)
+        bad = seen.get["bad"]
+        rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+        good = rows.count()
+    else:
+        counts = parsed.agg(bad_lines, F.count(F.lit(1)).alias("read")).first()
+        bad, good, rows = counts["bad"], counts["read"] - counts["bad"], good_rows(parsed)
     if bad > budget:
-        empty = spark.createDataFrame([], RAW_SCHEMAS[table])
-        return empty, LoadReport(table, 0, bad, False)
-    rows = good_rows(parsed)
+        reasons = parsed.where(F.col("bad_reason").isNotNull()).groupBy("bad_reason").count().orderBy(F.desc("count")).limit(10)
+        log.error("%s not loaded, %d bad lines: %s", table, bad, [tuple(r) for r in reasons.collect()])
+        return spark.createDataFrame([], RAW_SCHEMAS[table]), LoadReport(table, 0, bad, False)
     if target_path:
-        publish(rows, target_path)
+        commit_version(spark, path)
     return rows, LoadReport(table, good, bad, True)
 
 
+def reload_raw_tables(lines: DataFrame, raw_root: str, budget: int = BAD_LINE_BUDGET) -> DataFrame:
+    """Replace all raw tables under ``raw_root``; the first failed load ends the run.
+
+    Returns one row per table with its rows, bad lines and ``loaded``,
+    ``failed`` or ``not_run``.
+    """
+    report: list[tuple] = []
+    for table in ROUTES.values():
+        if any(status == "failed" for *_, status in report):
+            report.append((table, 0, 0, "not_run"))
+            continue
+        _, load = load_raw_table(lines, table, f"{raw_root}/{table}", budget)
+        report.append((table, load.rows_loaded, load.bad_lines, "loaded" if load.succeeded else "failed"))
+    return lines.sparkSession.createDataFrame(report, "target_table string, rows_loaded long, bad_lines long, status string")
+
+
 def rejected_lines(lines: DataFrame, line_no_col: str | None = "line_no") -> DataFrame:
     """Bad lines of every routed landing file, with the table they were meant for."""
     routed = lines.withColumn("target_table", route_table(F.col("file_path"))).where(F.col("target_table").isNotNull())
@@ -296,17 +321,6 @@ def is_json_text(line: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(variant_ok & as_member & as_element, F.lit(False))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    Parsing is CPU-heavy; a small input stored in one file would otherwise be
-    parsed by one task. Large inputs already have many partitions and are left
-    as they are, so no shuffle is added where the scan gives enough parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def validate_landing_files(lines: DataFrame) -> DataFrame:
     """Per ``.jsonl.gz`` file: good, bad and blank lines, passing when none is bad.
 
@@ -341,8 +355,8 @@ def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
 
     Validates all ``.jsonl.gz`` files first; if any has a bad line nothing is
     written and ``LandingValidationFailed`` lists the failing files. Otherwise
-    the lines are written as gzip text under ``target_root``, one folder per
-    file path. Returns the validation result.
+    the files are written as ``publish_valid_files`` does. Returns the
+    validation result.
     """
     report = validate_landing_files(lines).persist()
     failing = report.where(~F.col("passed"))
@@ -351,7 +365,32 @@ def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
         examples = [r["file_path"] for r in failing.select("file_path").limit(10).collect()]
         report.unpersist()
         raise LandingValidationFailed(f"{failed} landing files have bad lines, for example {examples}")
-    files = lines.where(F.col("file_path").endswith(".jsonl.gz"))
-    (files.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", F.col("line").alias("value"))
-     .write.mode("overwrite").option("compression", "gzip").partitionBy("file_path").text(target_root))
+    _write_files(lines.where(F.col("file_path").endswith(".jsonl.gz")), target_root)
     return report
+
+
+def publish_valid_files(lines: DataFrame, target_root: str) -> DataFrame:
+    """Publish every routed landing file without a bad line; returns the validation result of the others.
+
+    ``target_root`` must not exist yet. A file becomes one gzip file in a
+    folder named by its whole path, so that no name is hidden from Spark's
+    readers; ``read_published_lines`` gives the lines back for loading.
+    """
+    routed = lines.where(route_table(F.col("file_path")).isNotNull())
+    report = validate_landing_files(routed)
+    _write_files(routed.join(report.where("passed").select("file_path"), "file_path", "left_semi"), target_root)
+    return report.where(~F.col("passed"))
+
+
+def _write_files(lines: DataFrame, target_root: str) -> None:
+    ordered = lines.where(~is_blank(F.col("line"))).repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    ordered.select("file_path", utrim("line").alias("value")).write.option("compression", "gzip").partitionBy("file_path").text(target_root)
+
+
+def read_published_lines(spark: SparkSession, published_root: str) -> DataFrame:
+    """Lines of published files as ``(file_path, line_no, line)``, numbered from 0 in each file."""
+    lines = spark.read.option("lineSep", "\n").text(published_root)
+    path = F.col("file_path") if "file_path" in lines.columns else F.lit(None)
+    placed = lines.select(path.cast("string").alias("file_path"), F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("_at")) - 1
+    return placed.select("file_path", number.cast("bigint").alias("line_no"), "line")
