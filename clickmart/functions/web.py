@@ -79,10 +79,10 @@ def mask_email(c) -> Column:
 
 
 def line_key(event_id, position) -> Column:
-    """Non-negative 60-bit key of a sales line from its event ID and cart position.
+    """Non-negative 63-bit key of a sales line from its event ID and cart position.
 
-    The first 15 hex digits of MD5 over ``event_id|position``; a NULL event ID
-    gives a NULL key. Collisions are caught by the key uniqueness check.
+    The first 64 bits of MD5 over ``event_id|position``, without the sign; a NULL
+    event ID gives a NULL key. Collisions are caught by the key uniqueness check.
     """
     text = F.concat(col_(event_id), F.lit("|"), col_(position).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("bigint").bitwiseAND(F.lit((1 << 63) - 1))

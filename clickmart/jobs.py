@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators.versions import commit_version, new_version, publish
+from clickmart.operators.versions import commit_version, new_version, publish, publish_lines, read_current
 from clickmart.plans.warehouse import Star
 from clickmart.session import apply_job_settings, warehouse_root
 from clickmart.sources.tables import RawTables
@@ -28,6 +28,16 @@ def _star(spark: SparkSession, root: str) -> Star:
     return Star(RawTables.read(spark, root))
 
 
+def _output(spark: SparkSession, name: str) -> str:
+    """Folder of a job's output, which keeps one version per run."""
+    return f"{warehouse_root(spark)}/{name}"
+
+
+def _report(spark: SparkSession, name: str, counts: dict[str, int]) -> None:
+    """Keep the counts of a run as a table."""
+    publish(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} long" for c in counts)), _output(spark, f"run_reports/{name}"))
+
+
 # --- staging views -----------------------------------------------------------
 
 def stg_checkout_success(spark: SparkSession, root: str) -> DataFrame:
@@ -346,10 +356,11 @@ def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_raw_event(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event with the number of loaded copies."""
+    """Write the event table without repeated rows; one row per event with the number of loaded copies."""
     from clickmart.plans import events
 
-    return events.dedup_events(read_table(spark, root, "raw_event")).select("event_id", "collection", "time_stamp", "copies")
+    publish(events.dedup_events(read_table(spark, root, "raw_event")), _output(spark, "deduplicated_events"))
+    return read_current(spark, _output(spark, "deduplicated_events")).select("event_id", "collection", "time_stamp", "copies")
 
 
 def event_options(spark: SparkSession, root: str) -> DataFrame:
@@ -390,10 +401,11 @@ def price_parse_failures(spark: SparkSession, root: str) -> DataFrame:
 # --- product crawl ----------------------------------------------------------------
 
 def export_product_references(spark: SparkSession, root: str) -> DataFrame:
-    """One product reference per product event, for crawling product names."""
+    """Write one product reference per product event, by event type, for crawling product names."""
     from clickmart.plans import products
 
-    return products.product_references(read_table(spark, root, "raw_event"))
+    references = products.product_references(read_table(spark, root, "raw_event"))
+    return publish_lines(references, _output(spark, "crawl/references"), partition_by="source_event")
 
 
 def events_by_type_export(spark: SparkSession, root: str) -> DataFrame:
@@ -405,10 +417,12 @@ def events_by_type_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_product_urls(spark: SparkSession, root: str) -> DataFrame:
-    """One URL per product to crawl, detail pages first."""
+    """Write one URL per product to crawl, detail pages first."""
     from clickmart.plans import products
 
-    return products.distinct_product_urls(products.references_with_time(read_table(spark, root, "raw_event")))
+    target = new_version(spark, _output(spark, "crawl/product_urls"))
+    _report(spark, "product_urls", products.write_product_urls(products.references_with_time(read_table(spark, root, "raw_event")), target))
+    return spark.read.schema("product_id string, url string").json(target)
 
 
 def pending_crawl_products(spark: SparkSession, root: str) -> DataFrame:
@@ -427,24 +441,28 @@ def extract_page_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_products_first_pass(spark: SparkSession, root: str) -> DataFrame:
-    """Crawl outcomes of first attempts: name, success or failure reason."""
+    """Write the crawl outcomes of first attempts, successes and failures apart: name or failure reason."""
     from clickmart.plans import products
 
-    return products.first_pass_outcomes(read_table(spark, root, "fetch_responses"))
+    outcomes = products.first_pass_outcomes(read_table(spark, root, "fetch_responses"))
+    return publish_lines(outcomes, _output(spark, "crawl/first_pass"), partition_by="status")
 
 
 def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """First-pass failures flagged when worth retrying."""
+    """Write the input of the retry pass: first-pass failures flagged when worth retrying."""
     from clickmart.plans import products
 
-    return products.retry_candidates(products.first_pass_outcomes(read_table(spark, root, "fetch_responses")))
+    candidates = products.retry_candidates(products.first_pass_outcomes(read_table(spark, root, "fetch_responses")))
+    return publish_lines(candidates, _output(spark, "crawl/retry_input"))
 
 
 def resolve_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One final crawl outcome per product over its retried attempts."""
+    """Write one final crawl outcome per product, failures apart, and the successes as raw product rows."""
     from clickmart.plans import products
 
-    return products.resolve_attempts(read_table(spark, root, "fetch_responses"))
+    final = publish_lines(products.resolve_attempts(read_table(spark, root, "fetch_responses")), _output(spark, "crawl/final"), partition_by="status")
+    publish(products.outcomes_as_raw_products(final), _output(spark, "crawl/raw_product"))
+    return final
 
 
 def crawl_run_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -458,17 +476,22 @@ def crawl_run_metrics(spark: SparkSession, root: str) -> DataFrame:
 # --- IPs ----------------------------------------------------------------------------
 
 def export_unique_ips(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct visitor IPs in binary string order."""
+    """Write the distinct visitor IPs in binary string order."""
     from clickmart.plans import geo
 
-    return geo.unique_ips(read_table(spark, root, "raw_event"))
+    # Files are read in any order, so the rows are sorted again.
+    return publish_lines(geo.unique_ips(read_table(spark, root, "raw_event")), _output(spark, "unique_ips")).orderBy("ip")
 
 
 def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
-    """Location (or error) of each distinct visitor IP from the range table."""
+    """Write the location (or error) of each distinct visitor IP: those found as CSV, all as JSON lines."""
     from clickmart.plans import geo
 
-    return geo.geolocate(geo.distinct_ips(read_table(spark, root, "raw_event")), read_table(spark, root, "ip_ranges"))
+    located = geo.geolocate(geo.distinct_ips(read_table(spark, root, "raw_event")), read_table(spark, root, "ip_ranges"))
+    target = new_version(spark, _output(spark, "ip_locations"))
+    _report(spark, "ip_locations", geo.write_geo_outputs(located, f"{target}/found", f"{target}/all"))
+    commit_version(spark, target)
+    return spark.read.schema(located.schema).json(f"{target}/all")
 
 
 def ip_range_overlaps(spark: SparkSession, root: str) -> DataFrame:
@@ -488,10 +511,14 @@ def customer_email_history(spark: SparkSession, root: str) -> DataFrame:
 # --- export, load and landing files ---------------------------------------------
 
 def export_event_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every source document normalised into the fixed 24-column event row."""
+    """Publish every source document as a fixed 24-column event row in landing files; rejects are kept apart."""
+    from clickmart.schemas import RAW_EVENT
     from clickmart.sources import documents
 
-    return documents.normalized_events(read_table(spark, root, "event_docs"))
+    target = new_version(spark, _output(spark, "event_landing"))
+    _report(spark, "event_landing", documents.export_events(read_table(spark, root, "event_docs"), target, f"{target}/rejected"))
+    commit_version(spark, target)
+    return spark.read.schema(RAW_EVENT).json(f"{target}/raw/event")
 
 
 def sample_export_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -585,6 +612,16 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, RawTables.read(spark, root), warehouse_root(spark))
 
 
+def refresh_warehouse_from_source(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole chain from source documents, IP ranges and fetched pages to sales lines with readable names."""
+    from clickmart.plans.refresh import refresh_from_source
+    from clickmart.sources.tables import read_rate_seed
+
+    return refresh_from_source(
+        read_table(spark, root, "event_docs"), read_table(spark, root, "ip_ranges"), read_table(spark, root, "fetch_responses"),
+        read_rate_seed(read_table(spark, root, "exchange_rate_monthly")), _output(spark, "refresh"))
+
+
 def crawled_raw_products(spark: SparkSession, root: str) -> DataFrame:
     """Final crawl successes shaped as raw product rows, the input of the product dimension."""
     from clickmart.plans import products

@@ -29,9 +29,11 @@ def lookup_ranges(points: DataFrame, value_col: str, ranges: DataFrame, lo: str,
     """Join each point to the ranges holding its value (``lo <= value <= hi``).
 
     With non-overlapping ranges a point matches at most one range. Points with
-    a NULL value match nothing.
+    a NULL value match nothing; they are spread over buckets that no range has,
+    so that they do not all meet in one task.
     """
     bucketed = bucketize_ranges(ranges, lo, hi, bucket_bits)
-    keyed = points.withColumn("_bucket", F.shiftright(F.col(value_col), bucket_bits))
+    nowhere = -1 - F.pmod(F.xxhash64(*points.columns), F.lit(1 << 20))
+    keyed = points.withColumn("_bucket", F.coalesce(F.shiftright(F.col(value_col), bucket_bits), nowhere))
     cond = (keyed["_bucket"] == bucketed["_bucket"]) & keyed[value_col].between(bucketed[lo], bucketed[hi])
     return keyed.join(bucketed, cond, how).drop(keyed["_bucket"]).drop(bucketed["_bucket"])

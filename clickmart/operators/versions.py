@@ -60,6 +60,14 @@ def publish(df: DataFrame, table_path: str, partition_by: list | None = None) ->
     return int(path.rsplit("=", 1)[1])
 
 
+def publish_lines(df: DataFrame, output_path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as JSON lines, NULL fields included, as the next version of an output; returns the rows as written."""
+    path = new_version(df.sparkSession, output_path)
+    writer = df.write.option("ignoreNullFields", "false")
+    (writer.partitionBy(partition_by) if partition_by else writer).json(path)
+    return df.sparkSession.read.schema(df.schema).json(path).select(df.columns)
+
+
 def write_version(df: DataFrame, version_path: str, partition_by: list | None = None) -> None:
     """Write a version that readers ignore until ``commit_version``."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

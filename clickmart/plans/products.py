@@ -179,13 +179,12 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     The outcome is the first attempt that succeeds or fails without being
     retryable, else the last attempt. A final failure without a name is named
     by the slug of its URL. A repeated attempt number is decided by the
-    smaller URL, then status code. Per product only a bounded number of
-    attempts is compared, through ``min_by`` aggregates.
+    smaller URL, then status code. Pages are classified where they are read, so
+    only short outcomes are shuffled.
     """
-    attempts = responses.where(F.col("attempt").between(1, max_attempts))
-    one_per_number = attempts.groupBy(utrim("product_id").alias("_pid"), "attempt").agg(
-        F.min_by(F.struct(*responses.columns), F.struct("url", "status_code")).alias("r"))
-    classified = classify_responses(one_per_number.select("r.*"))
+    attempts = classify_responses(responses.where(F.col("attempt").between(1, max_attempts)))
+    classified = attempts.groupBy("product_id", "attempt").agg(
+        F.min_by(F.struct(*OUTCOME_COLUMNS[1:], "retryable"), F.struct("url", "status_code")).alias("r")).select("product_id", "attempt", "r.*")
     terminal = (F.col("status") == "success") | ~F.col("retryable")
     order = F.when(terminal, F.col("attempt")).otherwise(F.lit(2 * max_attempts + 1) - F.col("attempt"))
     chosen = classified.groupBy("product_id").agg(

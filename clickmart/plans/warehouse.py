@@ -144,6 +144,8 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
         written["dim_store"], written["dim_currency"], star.stg_ip_location, written["dim_location"],
         raw.exchange_rate_monthly,
     ).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    # Gathers each month in few tasks, and so in few files; large months are split by size.
+    fact = fact.hint("rebalance", F.col("order_month"))
     write("fact_sales_order_detail", fact, partition_by=["order_month"])
     register_table(spark, database, "fact_sales_order_detail", f"{root}/fact_sales_order_detail", partitioned=True)
     from clickmart.operators.versions import read_current

@@ -23,13 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class RawTables:
-    """The loaded raw tables and rate seeds a warehouse build starts from."""
+    """The loaded raw tables and rate seeds a warehouse build starts from.
+
+    Only the staging view of flat rates needs ``exchange_rate``.
+    """
 
     raw_event: DataFrame
     raw_ip_location: DataFrame
     raw_product: DataFrame
     exchange_rate_monthly: DataFrame
-    exchange_rate: DataFrame
+    exchange_rate: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "RawTables":
