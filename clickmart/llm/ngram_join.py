@@ -137,8 +137,8 @@ def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     is at least ``threshold``. ``class_id`` is the smallest id reachable over
     links, ``n_links`` the number of other documents linked directly. Texts
     without a word link with nothing. Rows with a null id are left out; ids
-    must be integers, and rows that repeat an id count as copies of each other
-    only if their texts are equal.
+    must be integers. Rows that repeat an id are documents of their own, so
+    classes that share their smallest id share their name.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     runs = math.ceil(math.log(1 - recall) / math.log(1 - survival(threshold)))
@@ -157,8 +157,8 @@ def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     rows = sketches(grams, np.append(ends[:-1][full], ends[-1]))
                     for k, i in enumerate(full):
                         names[i], sketch[i] = sums[0][k].tobytes() + sums[1][k].tobytes(), rows[k].tobytes()
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.binary()), pa.array(sketch, pa.binary())],
-                                                 ["id", "same", "sketch"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(names, pa.binary()), pa.array(sketch, pa.binary())],
+                                                 ["id", "print", "same", "sketch"])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,32 +166,37 @@ def similar_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             for start in range(0, len(batch), 500):
                 sketch = np.frombuffer(b"".join(batch.column(1).slice(start, 500).to_pylist()), np.uint32).reshape(-1, SKETCH)
                 row, path = chosen_paths(sketch, runs)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[start:][row]), pa.array(path.view(np.int64))], ["id", "path"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[start:][row]), pa.array(path.view(np.int64))], ["node", "path"])
 
     rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    marked = rows.mapInArrow(summarise, "id long, same binary, sketch binary").checkpoint()
-    # Texts with the same words stand in for each other; the smallest id speaks for them.
+    rows = rows.withColumn("print", F.xxhash64("text"))
+    marked = rows.select("id", "text", "print").mapInArrow(summarise, "id long, print long, same binary, sketch binary").checkpoint()
+    # Texts with the same words stand in for each other. Each distinct text is a node with a number of its own, since
+    # an id may come with several texts; the row with the smallest id lends its text.
     speakers = marked.where("same is not null").groupBy("same").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("sketch").alias("sketch"))
-    speakers = speakers.groupBy("id").agg(F.min_by("same", "same").alias("same"), F.max("copies").alias("copies"), F.min("sketch").alias("sketch")).checkpoint()
+        F.min("id").alias("id"), F.min_by("print", F.struct("id", "print")).alias("print"), F.count(F.lit(1)).alias("copies"),
+        F.min("sketch").alias("sketch")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
-    ends = speakers.select("id", "sketch").mapInArrow(spread, "id long, path long")
+    ends = speakers.select("node", "sketch").mapInArrow(spread, "node long, path long")
     ends = ends.distinct().checkpoint()
-    hubs = ends.groupBy("path").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub < _last").drop("_last")
-    groups = connected_components(ends.join(hubs, "path").where("id <> hub").select("id", "hub").distinct(), "id", "hub")
+    hubs = ends.groupBy("path").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub < _last").drop("_last")
+    groups = connected_components(ends.join(hubs, "path").where("node <> hub").select("node", "hub").distinct(), "node", "hub")
 
-    members = groups.join(speakers.select("id", "copies"), F.col("node") == F.col("id")).select("id", "copies", "component")
+    members = groups.join(speakers.select("node", "id", "print", "copies"), "node")
 
     def compare(task: pa.Table, side: np.ndarray) -> pa.RecordBatch:
-        ids, copies = task["id"].to_numpy(), task["copies"].to_numpy()
-        count, least = compare_block(ids, copies, side, task["text"].combine_chunks(), words, threshold)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(count.astype(np.int64)), pa.array(least)], ["id", "n_links", "least"])
-
-    found = compare_groups(rows.join(members, "id"), compare, "id long, n_links long, least long").where("n_links > 0").checkpoint()
-    classes = connected_components(found, "id", "least")
-    counts = found.groupBy("id").agg(F.sum("n_links").alias("linked"))
-    spoken = (speakers.select("id", "same", "copies").join(counts, "id", "left")
-              .join(classes, F.col("id") == F.col("node"), "left")
-              .select("same", F.coalesce("component", "id").alias("class_id"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+        nodes, copies = task["id"].to_numpy(), task["copies"].to_numpy()
+        count, least = compare_block(nodes, copies, side, task["text"].combine_chunks(), words, threshold)
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(count.astype(np.int64)), pa.array(least)], ["node", "n_links", "least"])
+
+    # Rows that repeat both id and text would bring a node's text more than once. Most tables have none, and their texts need no such pass.
+    repeated = not marked.groupBy("id", "print").count().where("count > 1").isEmpty()
+    texts = (rows.dropDuplicates(["id", "print"]) if repeated else rows).join(members, ["id", "print"]).select(F.col("node").alias("id"), "text", "copies", "component")
+    found = compare_groups(texts, compare, "node long, n_links long, least long").where("n_links > 0").checkpoint()
+    classes = connected_components(found, "node", "least").join(speakers.select("node", "id"), "node")
+    classes = classes.join(classes.groupBy("component").agg(F.min("id").alias("class_id")), "component").select("node", "class_id")
+    counts = found.groupBy("node").agg(F.sum("n_links").alias("linked"))
+    spoken = (speakers.select("node", "id", "same", "copies").join(counts, "node", "left").join(classes, "node", "left")
+              .select("same", F.coalesce("class_id", "id").alias("class_id"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return marked.select("id", "same").join(spoken, "same", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))

@@ -47,6 +47,14 @@ def test_similar_texts_on_odd_rows(spark, odd_documents):
     assert similar_texts(odd_documents.limit(0)).count() == 0
 
 
+def test_similar_texts_with_repeated_ids(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (1, b), (2, b), (3, b), (5, c), (5, c), (6, c + " more"), (7, a + " more"), (7, b + " more")]
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in got) == [
+        (1, 1, 1), (1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 5, 2), (5, 5, 2), (6, 5, 2), (7, 1, 1), (7, 1, 3)]
+
+
 def test_similar_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
