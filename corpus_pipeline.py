@@ -2,7 +2,9 @@
 
 Toxic documents go first, then those that fail the quality rules, then all but
 one of each group of near duplicates; the rest is packed into training windows.
-Every stage takes the documents that the one before it kept.
+Every stage takes the documents that the one before it kept. The first stage
+numbers the rows, and later ones judge and remove rows by that number, since
+ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -21,27 +23,43 @@ from clickmart.llm.toxicity import toxicity_score, train_toxicity
 from clickmart.session import ensure_checkpoint_dir
 
 
+#: Column with a row's number.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with fixed row numbers: those they came with, or new ones."""
+    if ROW in docs.columns:
+        return docs
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``rejected``; rows with a null id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row number is not in ``rejected``."""
+    return docs.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.3, by a classifier trained on all labels of the source folder."""
     use_text_batches(spark)
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity_score(F.col("text"), model) < 0.3)
+    return docs.where(toxicity_score(F.col("text"), model) < 0.3).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed and adaptive quality rules."""
-    return _without(docs, judge_quality(docs).where(~F.col("kept")))
+    docs = _numbered(docs)
+    return _without(docs, judge_quality(docs, id_col=ROW).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """One document of every group of near duplicates: the one with the smallest id, if any has an id."""
     use_text_batches(spark)
-    return _without(docs, similar_texts(docs).where("class_id <> doc_id"))
+    docs = _numbered(docs)
+    linked = similar_texts(docs, id_col=ROW).where("n_links > 0").join(docs.select(ROW, "doc_id"), ROW)
+    first = linked.groupBy("class_id").agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("_first"))
+    return _without(docs, linked.join(first, "class_id").where(F.col(ROW) != F.col("_first")))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
