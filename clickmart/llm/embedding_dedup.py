@@ -1,13 +1,13 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by buckets of shared hyperplane signs.
 
-Each pass gives every vector a key of random hyperplane signs and sorts the
-vectors of a label by it, first sign first. Similar vectors agree on most signs
-and land close together, so a vector is compared with a bounded window of its
-successors only. The next pass draws new hyperplanes. Pairs whose exact cosine
-reaches the threshold are united across passes, and the links inside each
-united component are then counted exactly. The number of passes follows
-from the largest label, so that a pair at the threshold is met with the target
-probability at any input size.
+Each pass draws hyperplanes and puts the vectors of a label that lie on the same
+side of all of them into one bucket, whose members are all compared with each
+other. A pair shares a bucket with a chance that depends on its own angle only,
+so the number of passes that finds it with the target probability holds for
+vectors spread in any way. How many signs make a bucket is chosen per label from
+measured bucket sizes, for the fewest comparisons; small labels are one bucket,
+which misses nothing. Linked pairs are united across passes, and the links
+inside each united component are then counted exactly.
 
 Equal vectors of a label are compared once and counted as often as they occur.
 """
@@ -26,19 +26,20 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
 from clickmart.llm.group_pairs import compare_groups
+from clickmart.llm.text_arrays import mix
 from clickmart.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WINDOW = 64
-SIGNS = 62
+#: Vectors per block when the members of a bucket are compared.
+BLOCK = 500
+SIGNS = 40
 
 
-def passes_needed(vectors: int, threshold: float, recall: float, window: int = WINDOW) -> int:
-    """Passes until a pair at the threshold shares the signs that narrow ``vectors`` down to half a window."""
-    agree = 1 - math.acos(threshold) / math.pi
-    met = agree ** max(1.0, math.log2(max(2 * vectors / window, 2)))
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - met)))
+def passes_needed(signs: int, threshold: float, recall: float) -> int:
+    """Passes until a pair at the threshold has shared all signs of one with probability ``recall``."""
+    met = (1 - math.acos(threshold) / math.pi) ** signs
+    return 1 if met == 1 else max(1, math.ceil(math.log(1 - recall) / math.log1p(-met)))
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -48,6 +49,22 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def sides(matrix: np.ndarray, signs: int, number: int) -> np.ndarray:
+    """On which sides of the hyperplanes of a pass each row lies, as an integer with the first sign in front."""
+    planes = np.random.default_rng((number, signs)).standard_normal((matrix.shape[1], signs))
+    return ((matrix @ planes) > 0) @ (1 << np.arange(signs - 1, -1, -1, dtype=np.int64))
+
+
+def least_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches over links."""
+    least = ids
+    while True:
+        lower = np.minimum(least, np.where(linked, least[None, :], ids.max()).min(axis=1))
+        if (lower == least).all():
+            return least
+        least = lower
+
+
 def similar_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                        threshold: float = 0.93, recall: float = 0.9999) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
@@ -67,51 +84,52 @@ def similar_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col
         "same", F.struct(F.xxhash64("label", "vector").alias("x"), F.xxhash64(F.lit(1), "vector", "label").alias("y")))
     speakers = usable.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                           F.min("vector").alias("vector"), F.min("label").alias("label")).checkpoint()
-    largest = speakers.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    passes = passes_needed(largest, threshold, recall)
+    speakers = speakers.withColumn("group", F.xxhash64("label", F.size("vector")))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        powers = 1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64)
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch.column(1).value_lengths().to_numpy()
-            for size in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == size))
-                matrix = to_matrix(part.column(1))
-                if size not in planes:
-                    planes[size] = np.random.default_rng(int(size)).standard_normal((passes, int(size), SIGNS))
-                for number in range(passes):
-                    key = ((matrix @ planes[size][number]) > 0) @ powers
+            lengths, signs = batch.column(1).value_lengths().to_numpy(), batch.column(3).to_numpy()
+            for size, depth in np.unique(np.stack((lengths, signs), axis=1), axis=0).tolist():
+                part = batch.filter(pa.array((lengths == size) & (signs == depth)))
+                matrix, group = to_matrix(part.column(1)), part.column(2).to_numpy().view(np.uint64)
+                for number in range(passes_needed(depth, threshold, recall)):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), number, np.int32)), pa.array(np.full(len(part), size, np.int32)), pa.array(key), *part.columns],
-                        ["pass", "size", "key", "id", "vector", "group"])
+                        [*part.columns[:3], pa.array(mix(mix(group + np.uint64(number)) + sides(matrix, depth, number).astype(np.uint64)).view(np.int64))],
+                        ["id", "vector", "group", "component"])
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: pa.Table | None = None
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            fresh = len(last) if last is not None else 0
-            table = pa.concat_tables([last, table]).combine_chunks() if fresh else table
-            sizes = table["size"].to_numpy()
-            ids, group = table["id"].to_numpy(), table["group"].to_numpy() * 4099 + table["pass"].to_numpy()
-            for size in np.unique(sizes):
-                at = np.flatnonzero(sizes == size)
-                matrix = to_matrix(table["vector"].combine_chunks().take(pa.array(at)))
-                for gap in range(1, min(WINDOW, len(at) - 1) + 1):
-                    a, b = at[:-gap], at[gap:]
-                    # Pairs of rows kept from the batch before have been compared already.
-                    near = (group[a] == group[b]) & (b >= fresh)
-                    near[near] = np.einsum("ij,ij->i", matrix[:-gap][near], matrix[gap:][near]) >= threshold
-                    if near.any():
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(ids[a[near]], ids[b[near]])), pa.array(np.maximum(ids[a[near]], ids[b[near]]))], ["a", "b"])
-            last = table.slice(max(0, len(table) - WINDOW))
-
-    # Labels of any type become numbers; a pair is only kept if the labels themselves agree.
-    projected = speakers.select("id", "vector", F.xxhash64("label").alias("group")).mapInArrow(
-        keys, "pass int, size int, key long, id long, vector array<double>, group long")
-    ordered = projected.repartitionByRange("pass", "size", "group", "key", "id").sortWithinPartitions("pass", "size", "group", "key", "id")
-    pairs = ordered.mapInArrow(neighbours, "a long, b long").distinct().checkpoint()
+            lengths = batch.column(0).value_lengths().to_numpy()
+            for size in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == size))
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(sides(to_matrix(part.column(0)), SIGNS, 0))], ["group", "key"])
+
+    def links(task: pa.Table, side: np.ndarray) -> pa.RecordBatch:
+        ids, groups, found = task["id"].to_numpy(), task["group"].to_numpy(), [np.zeros((2, 0), np.int64)]
+        for group in np.unique(groups):  # buckets of two labels may happen to share a number
+            at = np.flatnonzero(groups == group)
+            matrix = to_matrix(task["vector"].combine_chunks().take(pa.array(at)))
+            linked = matrix @ matrix.T >= threshold
+            np.fill_diagonal(linked, False)
+            if side.any():
+                linked &= side[at][:, None] != side[at][None, :]
+            near = np.flatnonzero(linked.any(axis=1))
+            if len(near):
+                found.append(np.stack((ids[at[near]], least_reachable(ids[at[near]], linked[np.ix_(near, near)]))))
+        a, b = np.concatenate(found, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    # Any signs at all take several passes, so a label of fewer blocks than that is best compared whole.
+    sizes = speakers.groupBy("group").count().where(F.col("count") > BLOCK * passes_needed(1, threshold, recall))
+    depths = [(depth, passes_needed(depth, threshold, recall)) for depth in range(0, SIGNS + 1, 2)]
+    choices = F.array(*[F.struct(F.lit(depth).alias("signs"), F.lit(passes).alias("passes")) for depth, passes in depths])
+    shared = (speakers.join(sizes, "group").select("vector", "group").mapInArrow(measured, "group long, key long")
+              .select("group", "key", F.inline(choices)).groupBy("group", "signs", "passes", F.expr(f"shiftright(key, {SIGNS} - signs)").alias("prefix")).count())
+    costs = shared.groupBy("group", "signs").agg(F.sum(F.col("passes") * F.col("count") * F.ceil(F.col("count") / BLOCK)).alias("cost"))
+    chosen = costs.groupBy("group").agg(F.min_by("signs", F.struct("cost", "signs")).alias("signs")).checkpoint()
+    placed = speakers.join(chosen, "group", "left").select("id", "vector", "group", F.coalesce("signs", F.lit(0)).alias("signs")).mapInArrow(
+        buckets, "id long, vector array<double>, group long, component long")
+    pairs = compare_groups(placed, links, "a long, b long", BLOCK).distinct().checkpoint()
     classes = connected_components(pairs, "a", "b")
     members = speakers.join(classes, F.col("id") == F.col("node")).select("id", "component", "copies", "vector")
 
@@ -123,7 +141,7 @@ def similar_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col
             linked &= side[:, None] != side[None, :]
         return pa.RecordBatch.from_arrays([task["id"].combine_chunks(), pa.array(linked @ task["copies"].to_numpy())], ["id", "linked"])
 
-    # A dense component can hold more links than the windows cover, so its members are compared with each other.
+    # Passes name only some of the links of a component, so its members are compared with each other.
     linked = compare_groups(members, count_links, "id long, linked long").groupBy("id").agg(F.sum("linked").alias("linked"))
     spoken = speakers.join(linked, "id", "left").join(classes, F.col("id") == F.col("node"), "left").select(
         "same", F.coalesce("component", "id").alias("component_id"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))

@@ -18,15 +18,15 @@ BLOCK = 200
 _TASK = ("component", "a", "b")
 
 
-def compare_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+def compare_groups(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.RecordBatch], schema: str, block: int = BLOCK) -> DataFrame:
     """Apply ``compare`` to every unordered pair of blocks of each group, each block with itself included.
 
     ``members`` has ``id``, ``component`` and further columns. ``compare`` gets
     the members of up to two blocks and an array that tells the blocks apart:
     it must relate members of different blocks only, or all members if there is
-    one block. Groups of up to ``BLOCK`` members are one block.
+    one block. Groups of up to ``block`` members are one block.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
         "a": F.least("block", "other"), "b": F.greatest("block", "other"), "side": (F.col("block") > F.col("other")).cast("int")})

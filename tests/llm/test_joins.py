@@ -1,7 +1,9 @@
 import itertools
 
 import numpy as np
+import pytest
 
+from clickmart.llm import embedding_dedup
 from clickmart.llm.components import connected_components
 from clickmart.llm.embedding_dedup import similar_embeddings
 from clickmart.llm.ngram_join import similar_texts
@@ -72,3 +74,21 @@ def test_similar_embeddings_equal_brute_force(spark):
     got = similar_embeddings(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()
     want = {i: (n, names[i], names[i] == i) for i, n in zip(ids, near.sum(axis=1), strict=True)} | {r[0]: (0, r[0], True) for r in odd}
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
+
+
+@pytest.mark.parametrize(("typical", "block"), [(0.85, 500), (0.6, 10)])
+def test_isolated_pairs_among_vectors_of_one_direction(spark, monkeypatch, typical, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
+    rng = np.random.default_rng(6)
+    own = rng.standard_normal((1500, 64))
+    own[:, 0] = 0
+    own *= np.sqrt(1 - typical) / np.linalg.norm(own, axis=1, keepdims=True)
+    own[:, 0] = np.sqrt(typical)
+    noise = rng.standard_normal((300, 64))
+    matrix = np.concatenate((own, own[:300] + 0.36 * noise / np.linalg.norm(noise, axis=1, keepdims=True)))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    near = matrix @ matrix.T >= 0.93
+    want = {i: n - 1 for i, n in enumerate(near.sum(axis=1).tolist())}
+    assert sum(want.values()) > 300
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(matrix.tolist())], "vec_id long, embedding array<double>, label int")
+    assert {r["vec_id"]: r["n_links"] for r in similar_embeddings(frame).collect()} == want
