@@ -20,6 +20,12 @@ WORDS = 5
 #: Shingles per window; shorter templates are looked up shingle by shingle.
 WINDOW = 4
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution. ")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+
 #: Notice texts by SPDX license identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -34,20 +40,50 @@ NOTICES = (
     ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                            "derived from this software without specific prior written permission. " + _BSD_END),
+    *[(f"{short}-{version}", text.format(name=name, version=version.removesuffix(".0")))
+      for short, name, version in (("GPL", "", "1.0"), ("GPL", "", "2.0"), ("LGPL", "Library ", "2.0"), ("LGPL", "Lesser ", "2.0"), ("LGPL", "Lesser ", "2.1"),
+                                  ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "1.0"), ("AGPL", "Affero ", "3.0"))
+      for text in ("licensed under the GNU {name}General Public License, version {version}.",
+                   "it under the terms of the GNU {name}General Public License as published by the Free Software Foundation, either version {version}")],
+    *[(f"CC-{short}-{version}", text.format(short=short.replace("BY-", "BY "), name=name, version=version))
+      for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in ("Licensed under CC {short} {version}.", "licensed under a Creative Commons {name} {version}")],
 )
+#: Notices too short for a shingle, matched as whole phrases of lower-case words.
+PHRASES = (("LicenseRef-All-Rights-Reserved", "all rights reserved"),)
 
 
 def _shifted(hashes: str, by: int) -> Column:
     return F.slice(hashes, by + 1, F.size(hashes))
 
 
+def plain_words(text_col: str) -> Column:
+    """Lower-case words with single spaces between them, without punctuation."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+
+
 def shingle_hashes(df: DataFrame, text_col: str) -> DataFrame:
     """Replace the text by ``_grams``: hashes of every five words, compared without case and punctuation."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    plain = plain_words(text_col)
     step = df.withColumn("_words", F.transform(F.split(plain, " "), lambda w: F.xxhash64(w))).drop(text_col)
     step = step.withColumn("_pairs", F.zip_with("_words", _shifted("_words", 1), lambda a, b: F.xxhash64(a, b)))
     step = step.withColumn("_fours", F.zip_with("_pairs", _shifted("_pairs", 2), lambda a, b: F.xxhash64(a, b)))
@@ -70,8 +106,8 @@ def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
 
     ``start_word`` is where the first notice begins, counted from 0 in words
     without punctuation; ``containment`` is the best share of a template's
-    shingles. Null and
-    empty texts have none. Rows with a null id are scanned too; rows that share
+    shingles. Where notices of several licenses overlap, the one that shares
+    most shingles with the text counts. Null and empty texts have none. Rows with a null id are scanned too; rows that share
     an id are reported together.
     """
     spark = documents.sparkSession
@@ -89,17 +125,28 @@ def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     longest = max(len(row["_grams"]) for row in templates)
     wanted = F.array(*[F.lit(k) for k in sorted(keys)])
 
-    texts = window_bands(shingle_hashes(documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")), "_text"))
+    texts = window_bands(shingle_hashes(documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"),
+                                                                F.monotonically_increasing_id().alias("_row")), "_text"))
     place = lambda column: F.filter(F.transform(column, lambda band, at: F.struct(band.alias("band"), at.alias("at"))),
                                     lambda x: F.array_contains(wanted, x["band"]))
     none = F.array().cast("array<struct<band:bigint,at:int>>")
     hits = [F.when(F.arrays_overlap(F.col(c), wanted), place(c)).otherwise(none) for c in ("_grams", "_low", "_high")]
     # The outer form keeps Spark from testing for hits below, which would compute every hash many times over.
-    found = texts.withColumn("_hits", F.array_distinct(F.concat(*hits))).select("_id", "_grams", F.inline_outer("_hits"))
+    found = texts.withColumn("_hits", F.array_distinct(F.concat(*hits))).select("_row", "_id", "_grams", F.inline_outer("_hits"))
     first = F.greatest(F.col("at") + 1 - longest, F.lit(1))
-    near = found.select("_id", "band", first.alias("_first"), F.slice("_grams", first, 2 * longest + WINDOW).alias("_near"))
+    near = found.select("_row", "_id", "band", first.alias("_first"), F.slice("_grams", first, 2 * longest + WINDOW).alias("_near"))
     matched = near.join(F.broadcast(known), "band").withColumn("_common", F.array_intersect("template_grams", "_near")).withColumn(
-        "containment", F.size("_common") / F.size(F.array_distinct("template_grams")))
-    start = F.col("_first") - 2 + F.array_position("_near", F.element_at("_common", 1))
-    return (matched.where(F.col("containment") >= containment).groupBy(F.col("_id").alias(id_col), "license")
-            .agg(F.min(start).cast("bigint").alias("start_word"), F.max("containment").alias("containment")))
+        "containment", F.size("_common") / F.size(F.array_distinct("template_grams"))).where(F.col("containment") >= containment)
+    place_of = lambda gram: (F.col("_first") - 2 + F.array_position("_near", F.element_at("_common", gram))).cast("bigint")
+    spans = matched.select("_row", "_id", F.struct(F.size("_common").alias("shared"), "containment", "license", place_of(1).alias("start"),
+                                                   (place_of(-1) + WORDS - 1).alias("end")).alias("span"))
+    beaten = lambda x, all_spans: F.exists(all_spans, lambda y: (y["license"] != x["license"]) & (y["start"] <= x["end"]) & (x["start"] <= y["end"]) & (y > x))
+    best = spans.groupBy("_row", "_id").agg(F.collect_set("span").alias("_spans")).select(
+        "_id", F.inline(F.filter("_spans", lambda x: ~beaten(x, F.col("_spans")))))
+    found = best.select("_id", "license", "start", "containment")
+    words = documents.select(F.col(id_col).alias("_id"), F.concat(F.lit(" "), plain_words(text_col), F.lit(" ")).alias("_plain"))
+    for license_name, phrase in PHRASES:
+        found = found.unionByName(words.where(F.contains("_plain", F.lit(f" {phrase} "))).select(
+            "_id", F.lit(license_name).alias("license"), (F.size(F.split(F.expr(f"left(_plain, instr(_plain, ' {phrase} '))"), " ")) - 2).cast("bigint").alias("start"),
+            F.lit(1.0).alias("containment")))
+    return found.groupBy(F.col("_id").alias(id_col), "license").agg(F.min("start").alias("start_word"), F.max("containment").alias("containment"))
