@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import decode_ids, encode_text
+from clickmart.llm.centroid_clusters import cluster_vectors
 from clickmart.llm.embedding_dedup import similar_embeddings
 from clickmart.llm.html_extraction import extract_text
+from clickmart.llm.importance_resampling import resample_documents
 from clickmart.llm.language_id import predict_language, train_languages
 from clickmart.llm.license_scan import scan_licenses
 from clickmart.llm.lm_scoring import score_texts
 from clickmart.llm.ngram_join import similar_texts
 from clickmart.llm.packing import pack_documents
+from clickmart.llm.personal_data import personal_data
 from clickmart.llm.quality_rules import judge_quality
 from clickmart.llm.text_arrays import use_text_batches
 from clickmart.llm.toxicity import toxicity_score, train_toxicity
@@ -105,3 +108,28 @@ def document_licenses(spark: SparkSession, source_folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_folder: str) -> DataFrame:
     """Links, component and the vector to keep, for every embedding."""
     return similar_embeddings(_table(spark, source_folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind and digest of what is written plainly, and the spans of all of it."""
+    found = _table(spark, source_folder, "documents").select("doc_id", personal_data(F.col("text")).alias("spans"))
+    found = found.withColumn("plain", F.filter("spans", lambda span: ~span["disguised"]))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Cluster of every embedding with its distance, the spread of its cluster and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, source_folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def resampled_documents(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Weight of every document as a stand-in for benchmark texts, and the rank of those drawn."""
+    return resample_documents(_table(spark, source_folder, "documents"), _table(spark, source_folder, "benchmark"))
