@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators.versions import commit_version, new_version, publish, publish_lines, read_current
-from clickmart.plans.warehouse import Star
+from clickmart.plans.marts import Marts
+from clickmart.plans.warehouse import DIMENSIONS, FACTS, Star
 from clickmart.session import apply_job_settings, warehouse_root
-from clickmart.sources.tables import RawTables
+from clickmart.sources.tables import RawTables, tables_state
 from clickmart.sources.tables import read_table as _read_table
 
 
@@ -28,6 +29,22 @@ def _star(spark: SparkSession, root: str) -> Star:
     return Star(RawTables.read(spark, root))
 
 
+_SOURCES = ["raw_event", "raw_ip_location", "raw_product", "exchange_rate_monthly"]
+
+
+def _marts(spark: SparkSession, root: str) -> Marts:
+    """The written marts of the session's warehouse, as built from the tables in ``root``."""
+    apply_job_settings(spark)
+    return Marts(RawTables.read(spark, root), f"{warehouse_root(spark)}/marts", tables_state(spark, root, _SOURCES))
+
+
+def _rebuilt(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write a mart anew, make it current and return its rows."""
+    marts = _marts(spark, root)
+    marts.build(name)
+    return marts.read(name)[0]
+
+
 def _output(spark: SparkSession, name: str) -> str:
     """Folder of a job's output, which keeps one version per run."""
     return f"{warehouse_root(spark)}/{name}"
@@ -65,51 +82,51 @@ def stg_exchange_rate(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).stg_exchange_rate
 
 
-# --- dimensions and facts ----------------------------------------------------
+# --- dimensions and facts: each job writes its mart and makes it current ---------
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension: one current row per user ID with normalised email."""
-    return _star(spark, root).dim_customer
+    return _rebuilt(spark, root, "dim_customer")
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension over every product ID seen in events."""
-    return _star(spark, root).dim_product
+    return _rebuilt(spark, root, "dim_product")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over event dates and rate months."""
-    return _star(spark, root).dim_date
+    return _rebuilt(spark, root, "dim_date")
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """Location dimension of distinct country/region/city tuples."""
-    return _star(spark, root).dim_location
+    return _rebuilt(spark, root, "dim_location")
 
 
 def dim_device(spark: SparkSession, root: str) -> DataFrame:
     """Device dimension with latest user agent and resolution."""
-    return _star(spark, root).dim_device
+    return _rebuilt(spark, root, "dim_device")
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
     """Store dimension with latest domain and label."""
-    return _star(spark, root).dim_store
+    return _rebuilt(spark, root, "dim_store")
 
 
 def dim_currency(spark: SparkSession, root: str) -> DataFrame:
     """Currency dimension with names and symbols."""
-    return _star(spark, root).dim_currency
+    return _rebuilt(spark, root, "dim_currency")
 
 
 def fact_exchange_rate(spark: SparkSession, root: str) -> DataFrame:
     """Monthly exchange-rate fact keyed by currency and month."""
-    return _star(spark, root).fact_exchange_rate
+    return _rebuilt(spark, root, "fact_exchange_rate")
 
 
 def fact_sales_order_detail(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact: one row per purchased cart item with keys and USD amounts."""
-    return _star(spark, root).fact_sales_order_detail
+    return _rebuilt(spark, root, "fact_sales_order_detail")
 
 
 def product_universe(spark: SparkSession, root: str) -> DataFrame:
@@ -128,23 +145,23 @@ def load_rate_seeds(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports -------------------------------------------------------------------
 
-def _fact_and(spark: SparkSession, root: str, dim: str | None = None):
-    star = _star(spark, root)
-    return star.fact_sales_order_detail, (star.model(dim) if dim else None)
+def _fact_and(spark: SparkSession, root: str, *dims: str) -> list[DataFrame]:
+    """The written sales fact and dimensions; only those out of date are built."""
+    return _marts(spark, root).read("fact_sales_order_detail", *dims)
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline US-dollar revenue, orders, customers, units and lines."""
     from clickmart.plans import reports
 
-    return reports.executive_kpis(_fact_and(spark, root)[0])
+    return reports.executive_kpis(*_fact_and(spark, root))
 
 
 def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily US-dollar revenue, orders and units."""
     from clickmart.plans import reports
 
-    return reports.revenue_by_day(_fact_and(spark, root)[0])
+    return reports.revenue_by_day(*_fact_and(spark, root))
 
 
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +238,7 @@ def missing_rate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines without a US-dollar rate, per currency and month."""
     from clickmart.plans import reports
 
-    return reports.missing_rate_lines(_fact_and(spark, root)[0])
+    return reports.missing_rate_lines(*_fact_and(spark, root))
 
 
 def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
@@ -245,8 +262,7 @@ def revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     """US-dollar revenue per campaign that last brought the buyer's device."""
     from clickmart.plans import behaviour
 
-    star = _star(spark, root)
-    return behaviour.revenue_by_campaign(star.fact_sales_order_detail, star.raw.raw_event)
+    return behaviour.revenue_by_campaign(*_fact_and(spark, root), read_table(spark, root, "raw_event"))
 
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -258,55 +274,47 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 # --- quality, profiling, events, privacy ---------------------------------------
 
-_MODELS = ["dim_customer", "dim_product", "dim_date", "dim_location", "dim_device", "dim_store", "dim_currency",
-           "fact_exchange_rate", "fact_sales_order_detail"]
-
-
-def _models(spark: SparkSession, root: str) -> dict:
-    """The nine warehouse models; the sales fact is materialised once because every check reads it."""
-    from clickmart.session import ensure_checkpoint_dir
-
-    star = _star(spark, root)
-    models = {m: star.model(m) for m in _MODELS}
-    ensure_checkpoint_dir(spark)
-    models["fact_sales_order_detail"] = models["fact_sales_order_detail"].checkpoint(eager=True)
-    return models
+def _models(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
+    """The nine written marts, and the rows that break each row rule as counted when they were written."""
+    marts, names = _marts(spark, root), DIMENSIONS + FACTS
+    models = dict(zip(names, marts.read(*names), strict=True))
+    return models, {name: entry.failures for name, entry in marts.catalog.entries().items()}
 
 
 def schema_tests(spark: SparkSession, root: str) -> DataFrame:
     """All 62 declared column and table checks over the nine warehouse models."""
     from clickmart.plans import quality
 
-    return quality.run_checks(_models(spark, root))
+    models, counted = _models(spark, root)
+    return quality.run_checks(models, counted=counted)
 
 
 def key_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate keys present and unique; rates unique per currency and month."""
     from clickmart.plans import quality
 
-    return quality.key_integrity_checks(_models(spark, root))
+    return quality.key_integrity_checks(_models(spark, root)[0])
 
 
 def fact_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """The nine singular rules on the sales fact, one row per violation."""
     from clickmart.plans import quality
 
-    return quality.fact_quality_tests(_star(spark, root).fact_sales_order_detail)
+    return quality.fact_quality_tests(*_fact_and(spark, root))
 
 
 def range_checks(spark: SparkSession, root: str) -> DataFrame:
     """Declared value ranges on the date dimension and both facts."""
     from clickmart.plans import quality
 
-    star = _star(spark, root)
-    return quality.range_checks({m: star.model(m) for m in _MODELS})
+    return quality.range_checks(*_models(spark, root))
 
 
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact foreign keys pointing to no dimension row."""
     from clickmart.plans import quality
 
-    return quality.orphan_fact_keys(_models(spark, root))
+    return quality.orphan_fact_keys(_models(spark, root)[0])
 
 
 def duplicate_products(spark: SparkSession, root: str) -> DataFrame:
@@ -607,9 +615,10 @@ def landing_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the star schema under the session's warehouse folder; row count per model."""
+    apply_job_settings(spark)
     from clickmart.plans.warehouse import build_warehouse as build
 
-    return build(spark, RawTables.read(spark, root), warehouse_root(spark))
+    return build(spark, RawTables.read(spark, root), warehouse_root(spark), state=tables_state(spark, root, _SOURCES))
 
 
 def refresh_warehouse_from_source(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop file system and path object of a path, and the JVM they live in."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
@@ -20,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
     """Numbers of all version folders, and whether each is committed."""
-    fs, jpath, jvm = _fs(spark, table_path)
+    fs, jpath, jvm = file_system(spark, table_path)
     found = {}
     for status in fs.listStatus(jpath) if fs.exists(jpath) else []:
         name = status.getPath().getName()
@@ -40,7 +41,7 @@ def new_version(spark: SparkSession, table_path: str) -> str:
 
 def commit_version(spark: SparkSession, version_path: str) -> None:
     """Make a version written without a marker the current one."""
-    fs, jpath, jvm = _fs(spark, version_path)
+    fs, jpath, jvm = file_system(spark, version_path)
     fs.create(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"), True).close()
 
 

@@ -3,10 +3,10 @@
 A scheduled run adds the checkouts whose event time is strictly later than
 the latest order time already loaded, and upserts their lines by line key:
 existing lines with the same key are replaced, others are kept. The sales
-table is partitioned by order month and a run rewrites only the months its new
-lines fall in, with Spark's dynamic partition overwrite; the job commit swaps
-those partitions in at once, so readers never see a half-written month and a
-failed run changes nothing. A rerun with no new input writes nothing.
+table is partitioned by order month. A run writes the months its new lines fall
+in to folders of their own and then switches the table's record, which names the
+folder of every month, in one step; a run that stops before that changes
+nothing for readers. A rerun with no new input writes nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from clickmart.functions.money import times_exact
 from clickmart.functions.web import line_key
 from clickmart.operators import versions
+from clickmart.operators.catalog import Catalog, replace_parts
 from clickmart.operators.keys import dense_keys, extend_keys
 from clickmart.plans.facts import purchase_lines
 from clickmart.plans.staging import stg_checkout_success
+from clickmart.session import ensure_checkpoint_dir
 
 #: Watermark of an empty sales table.
 EMPTY_WATERMARK = datetime(1900, 1, 1)
@@ -31,6 +33,8 @@ SALES_LINE_SCHEMA = ("sales_order_detail_key bigint, event_id string, cart_produ
                      "order_qty bigint, unit_price decimal(38,9), sales_amount decimal(38,9), currency_code string, "
                      "order_datetime_utc timestamp, order_date date, order_month string")
 MONTH = "order_month"
+LINE_KEY = ["event_id", "cart_product_index"]
+SALES_TABLE = "sales_lines"
 
 
 def sales_lines(raw_event: DataFrame) -> DataFrame:
@@ -55,51 +59,42 @@ def watermark(existing: DataFrame, lookback_seconds: int = 0):
 
 def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The sales table, or an empty frame when it does not exist yet."""
-    try:
-        # Rows without an event mark months that have no lines any more.
-        return spark.read.schema(SALES_LINE_SCHEMA).parquet(table_path).where(F.col("event_id").isNotNull())
-    except Exception as err:  # the folder does not exist before the first run
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], SALES_LINE_SCHEMA)
-        raise
-
-
-def changed_months(existing: DataFrame, candidate_lines: DataFrame, lookback_seconds: int = 0) -> DataFrame:
-    """New content of the order months that receive new lines (and only those months).
-
-    By default only checkouts strictly later than the latest loaded one are
-    taken, so late arrivals at or before it are never added. A look-back
-    re-reads that many seconds before the cut-off as well; this is safe
-    because lines are upserted by their key.
-    """
-    newer = candidate_lines.where(F.col("order_datetime_utc") > watermark(existing, lookback_seconds)).dropDuplicates(
-        ["event_id", "cart_product_index"])
-    # A line sent again with another time leaves the month that holds its old version.
-    held = existing.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_semi").select(MONTH)
-    months = newer.select(MONTH).unionByName(held).distinct()
-    touched = existing.join(months, existing[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    kept = touched.join(newer.select("event_id", "cart_product_index"), ["event_id", "cart_product_index"], "left_anti")
-    content = kept.unionByName(newer)
-    # Overwriting a month needs at least one row, so a month that loses all its lines keeps an empty one.
-    emptied = months.join(content.select(MONTH).distinct(), [MONTH], "left_anti").where(F.col(MONTH).isNotNull())
-    return content.unionByName(emptied, allowMissingColumns=True)
+    current = Catalog(spark, table_path).read(SALES_TABLE)
+    return spark.createDataFrame([], SALES_LINE_SCHEMA) if current is None else current
 
 
-def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame, lookback_seconds: int = 0) -> int:
-    """One scheduled run: upsert the new sales of ``raw_event``; returns the lines written.
+def new_lines(existing: DataFrame, candidate_lines: DataFrame, lookback_seconds: int = 0) -> DataFrame:
+    """Candidate lines of checkouts strictly later than the latest loaded one, once per line key.
 
-    The new month contents are checkpointed before writing, so the months
-    being replaced are no longer read while they are overwritten.
+    Late arrivals at or before it are never added. A look-back re-reads that
+    many seconds before the cut-off as well; this is safe because lines are
+    upserted by their key.
     """
-    from clickmart.session import ensure_checkpoint_dir
+    return candidate_lines.where(F.col("order_datetime_utc") > watermark(existing, lookback_seconds)).dropDuplicates(LINE_KEY)
+
 
+def changed_months(existing: DataFrame, newer: DataFrame) -> tuple[DataFrame, set[str]]:
+    """New content of the order months that ``newer`` lines fall in or leave, and the names of those months."""
+    # A line sent again with another time leaves the month that holds its old version.
+    left = existing.join(newer.select(*LINE_KEY), LINE_KEY, "left_semi").select(MONTH)
+    # A few months at most, whatever the number of lines.
+    months = {row[MONTH] for row in newer.select(MONTH).unionByName(left).distinct().collect()}
+    kept = existing.where(F.col(MONTH).isin(*months)).join(newer.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return kept.unionByName(newer), months
+
+
+def run_incremental_sales(spark: SparkSession, table_path: str, raw_event: DataFrame, lookback_seconds: int = 0) -> int:
+    """One scheduled run: upsert the new sales of ``raw_event``; returns the lines written."""
     ensure_checkpoint_dir(spark)
-    update = changed_months(read_sales(spark, table_path), sales_lines(raw_event), lookback_seconds).checkpoint(eager=True)
-    rows = update.count()
-    if rows:
-        (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
-         .parquet(table_path))
-    return rows
+    catalog = Catalog(spark, table_path)
+    existing = read_sales(spark, table_path)
+    newer = new_lines(existing, sales_lines(raw_event), lookback_seconds).checkpoint(eager=True)
+    if newer.isEmpty():
+        return 0
+    content, months = changed_months(existing, newer)
+    written = catalog.write(SALES_TABLE, content.hint("rebalance", F.col(MONTH)), MONTH)
+    catalog.switch({SALES_TABLE: replace_parts(catalog.entries().get(SALES_TABLE), written, {f"{MONTH}={month}" for month in months})})
+    return written.rows
 
 
 def late_checkouts(new_events: DataFrame, known_event_ids: DataFrame, loaded: DataFrame) -> DataFrame:

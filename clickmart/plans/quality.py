@@ -83,19 +83,20 @@ def _outside(c: Column, lo, hi) -> Column:
     return c.isNotNull() & cond
 
 
-def _row_checks(model: str, df: DataFrame, checks: list[Check]) -> list[tuple]:
-    """One aggregate pass for the not-null, range and set checks of a model."""
-    exprs = []
-    for i, chk in enumerate(checks):
-        c = F.col(chk.column)
-        if chk.test == "not_null":
-            cond = c.isNull()
-        elif chk.test == "between":
-            cond = _outside(c, chk.min_value, chk.max_value)
-        else:
-            cond = c.isNotNull() & ~c.isin(*chk.values)
-        exprs.append(F.count_if(cond).alias(f"c{i}"))
-    return exprs
+_ROW_TESTS = ("not_null", "between", "in_set")
+
+
+def _breaks(chk: Check) -> Column:
+    """Whether a row breaks a not-null, range or set check."""
+    c = F.col(chk.column)
+    if chk.test == "not_null":
+        return c.isNull()
+    return _outside(c, chk.min_value, chk.max_value) if chk.test == "between" else c.isNotNull() & ~c.isin(*chk.values)
+
+
+def row_rules(model: str) -> dict[str, Column]:
+    """The declared checks of a model that look at one row at a time: ``test column`` and the condition that breaks it."""
+    return {f"{chk.test} {chk.column}": _breaks(chk) for chk in DECLARED_CHECKS if chk.model == model and chk.test in _ROW_TESTS}
 
 
 def duplicate_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -152,30 +153,34 @@ def _relationship_failures(models: dict[str, DataFrame], checks: list[Check]) ->
     return orphans.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
-def run_checks(models: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
+def run_checks(models: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS,
+               counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Run declared checks; one row per check with its failure count.
 
     Columns: model, column_name, test_name, failures, passed. For uniqueness
     checks ``failures`` counts duplicated values; for relationships, orphan
-    values; otherwise violating rows. Row checks share one aggregate per
-    model, uniqueness checks one stacked aggregation per model, and all
-    relationships one anti join.
+    values; otherwise violating rows. Row checks take the counts in ``counted``
+    (by model, then ``test column``), made while the models were written;
+    without those they share one aggregate per model. Uniqueness checks take one
+    stacked aggregation per model, and all relationships one anti join.
     """
     spark = next(iter(models.values())).sparkSession
     results: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for chk in checks:
-        if chk.test in ("not_null", "between", "in_set"):
+        if chk.test in _ROW_TESTS:
             by_model.setdefault(chk.model, []).append(chk)
     for model, group in by_model.items():
-        exprs = _row_checks(model, models[model], group)
-        agg = models[model].agg(*exprs)
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(chk.model).alias("model"), F.lit(chk.column).alias("column_name"),
-                     F.lit(chk.test).alias("test_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
-            for i, chk in enumerate(group)
-        ])).alias("r")).select("r.*")
-        results.append(stacked)
+        if counted is None:
+            agg = models[model].agg(*[F.count_if(_breaks(chk)).alias(f"c{i}") for i, chk in enumerate(group)])
+            results.append(agg.select(F.inline(F.array(*[
+                F.struct(F.lit(chk.model).alias("model"), F.lit(chk.column).alias("column_name"),
+                         F.lit(chk.test).alias("test_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
+                for i, chk in enumerate(group)]))))
+    if counted is not None:
+        results.append(spark.createDataFrame(
+            [(chk.model, chk.column, chk.test, counted[chk.model][f"{chk.test} {chk.column}"]) for group in by_model.values() for chk in group],
+            "model string, column_name string, test_name string, failures bigint"))
     keyed = [chk for chk in checks if chk.test in ("unique", "relationships")]
     counted = reduce(DataFrame.unionByName, [
         _unique_failures(models, [c for c in keyed if c.test == "unique"]),
@@ -260,14 +265,18 @@ RANGE_CHECKS = [
 ]
 
 
-def range_checks(models: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL value lies outside the declared inclusive bounds."""
-    parts = [
-        models[m].agg(F.count_if(_outside(F.col(c), lo, hi)).cast("bigint").alias("failures"))
-        .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures")
-        for m, c, lo, hi in RANGE_CHECKS
-    ]
-    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+def range_checks(models: dict[str, DataFrame], counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """Rows whose non-NULL value lies outside the declared inclusive bounds; ``counted`` as in ``run_checks``."""
+    if counted is not None:
+        rows = [(m, c, counted[m][f"between {c}"]) for m, c, _, _ in RANGE_CHECKS]
+        out = next(iter(models.values())).sparkSession.createDataFrame(rows, "model string, column_name string, failures bigint")
+    else:
+        out = reduce(DataFrame.unionByName, [
+            models[m].agg(F.count_if(_outside(F.col(c), lo, hi)).cast("bigint").alias("failures"))
+            .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures")
+            for m, c, lo, hi in RANGE_CHECKS
+        ])
+    return out.withColumn("passed", F.col("failures") == 0)
 
 
 ORPHAN_CHECKS = [

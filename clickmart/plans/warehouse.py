@@ -98,79 +98,41 @@ class Star:
         return getattr(self, name)
 
 
+#: Stamps on the rows of every mart.
+AUDIT_COLUMNS = ("loaded_at", "record_source")
+
+
 def with_audit(df: DataFrame, loaded_at: datetime, source: str) -> DataFrame:
     """Stamp mart rows with their load time and source."""
     return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).withColumn("record_source", F.lit(source))
 
 
 def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loaded_at: datetime | None = None,
-                    database: str = "clickmart") -> DataFrame:
+                    database: str = "clickmart", state: str = "") -> DataFrame:
     """Rebuild the star schema under ``warehouse_dir`` in dependency order.
 
-    Staging models become temporary views; dimensions are written before the
-    facts, and the facts are built from the written dimensions. The sales fact
-    is partitioned by order month. Tables are replaced, except the customer
-    snapshot, which is kept between builds and advanced by one snapshot run
-    (see ``plans.history``). Returns one row per written model with its row count.
+    Staging models become temporary views. The marts are written, dimensions
+    before the facts that read them, and become current together (see
+    ``plans.marts``); ``database`` gets a view of each. The customer snapshot is
+    kept between builds and advanced by one snapshot run (see
+    ``plans.history``). Returns one row per model with its row count.
     """
+    from clickmart.operators.versions import read_current
+    from clickmart.plans.history import run_snapshot
+    from clickmart.plans.marts import Marts
 
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
     root = warehouse_dir.rstrip("/")
-    _make_dirs(spark, root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    star = Star(raw)
+    marts = Marts(raw, f"{root}/marts", state, loaded_at)
     counts = []
     for name in STAGING:
-        view = star.model(name)
-        view.createOrReplaceTempView(name)
+        marts.star.model(name).createOrReplaceTempView(name)
         counts.append((name, spark.table(name).count()))
-
-    def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        writer = with_audit(df, loaded_at, RECORD_SOURCES[name]).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{root}/{name}")
-        written = spark.read.parquet(f"{root}/{name}")
-        counts.append((name, written.count()))
-        return written
-
-    written = {name: write(name, star.model(name)) for name in DIMENSIONS}
-    for name in DIMENSIONS:
-        register_table(spark, database, name, f"{root}/{name}")
-    write("fact_exchange_rate", dims.fact_exchange_rate(raw.exchange_rate_monthly, written["dim_currency"]))
-    register_table(spark, database, "fact_exchange_rate", f"{root}/fact_exchange_rate")
-    fact = facts.fact_sales_order_detail(
-        star.stg_checkout_success, written["dim_customer"], written["dim_product"], written["dim_device"],
-        written["dim_store"], written["dim_currency"], star.stg_ip_location, written["dim_location"],
-        raw.exchange_rate_monthly,
-    ).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-    # Gathers each month in few tasks, and so in few files; large months are split by size.
-    fact = fact.hint("rebalance", F.col("order_month"))
-    write("fact_sales_order_detail", fact, partition_by=["order_month"])
-    register_table(spark, database, "fact_sales_order_detail", f"{root}/fact_sales_order_detail", partitioned=True)
-    from clickmart.operators.versions import read_current
-    from clickmart.plans.history import run_snapshot
-
+    counts += [(name, entry.rows) for name, entry in marts.build(*DIMENSIONS, *FACTS).items()]
+    marts.catalog.create_views(database)
     snapshot_path = f"{root}/customer_snapshot_scd2"
-    run_snapshot(spark, snapshot_path, star.stg_checkout_success, loaded_at)
+    run_snapshot(spark, snapshot_path, marts.star.stg_checkout_success, loaded_at)
     snapshot = read_current(spark, snapshot_path)
     snapshot.createOrReplaceTempView("customer_snapshot_scd2")
     counts.append(("customer_snapshot_scd2", snapshot.count()))
     return spark.createDataFrame(counts, "model string, row_count bigint")
-
-
-def register_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
-    """Make a written mart queryable as ``database.name`` and drop cached file listings."""
-    table = f"{database}.{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {table}")
-
-
-def _make_dirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        fs.mkdirs(jpath)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.operators.versions import file_system
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def tables_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """Text that changes when a table's files do: path, size, number of files and last change of each table."""
+    parts = []
+    for name in names:
+        fs, path, _ = file_system(spark, table_path(root, name))
+        content = fs.getContentSummary(path)
+        parts.append(f"{path} {content.getLength()} {content.getFileCount()} {fs.getFileStatus(path).getModificationTime()}")
+    return "; ".join(parts)
+
+
 @dataclass
 class RawTables:
     """The loaded raw tables and rate seeds a warehouse build starts from.
