@@ -7,8 +7,12 @@ warehouse folder; see ``clickmart.session.warehouse_root``.
 
 from __future__ import annotations
 
+import logging
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.operators.catalog import Catalog
 from clickmart.operators.versions import commit_version, new_version, publish, publish_lines, read_current
 from clickmart.plans.marts import Marts
 from clickmart.plans.warehouse import DIMENSIONS, FACTS, Star
@@ -161,21 +165,21 @@ def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily US-dollar revenue, orders and units."""
     from clickmart.plans import reports
 
-    return reports.revenue_by_day(*_fact_and(spark, root))
+    return reports.revenue_by_day(*_marts(spark, root).read("sales_days"))
 
 
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly US-dollar revenue and orders with calendar attributes."""
     from clickmart.plans import reports
 
-    return reports.revenue_by_month(*_fact_and(spark, root, "dim_date"))
+    return reports.revenue_by_month(*_marts(spark, root).read("sales_days", "dim_date"))
 
 
 def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly US-dollar revenue, orders and units."""
     from clickmart.plans import reports
 
-    return reports.revenue_by_quarter(*_fact_and(spark, root, "dim_date"))
+    return reports.revenue_by_quarter(*_marts(spark, root).read("sales_days", "dim_date"))
 
 
 def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +253,16 @@ def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_view_to_purchase(products.product_references(star.raw.raw_event), star.stg_cart_product)
 
 
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write every figure and chart of the sales dashboard from one state of the marts and make them current together."""
+    from clickmart.plans.dashboard import DASHBOARD_MARTS, dashboard
+
+    marts = _marts(spark, root)
+    rows = dashboard(*marts.read(*DASHBOARD_MARTS))
+    marts.catalog.switch({"dashboard": marts.catalog.write("dashboard", rows, built_from=marts.state)})
+    return marts.catalog.read("dashboard")
+
+
 # --- shopper behaviour -----------------------------------------------------------
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -600,17 +614,23 @@ def load_raw_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Good, bad and blank lines per landing file; a file passes with no bad line."""
+    """Good, bad and blank lines per landing file; the files are published only if none has a bad line."""
     from clickmart.sources import landing
 
-    return landing.validate_landing_files(read_table(spark, root, "landing_files"))
+    try:
+        return landing.publish_validated(read_table(spark, root, "landing_files"), new_version(spark, _output(spark, "validated_files")))
+    except landing.LandingValidationFailed as stopped:
+        logging.getLogger(__name__).error("nothing published: %s", stopped)
+        return stopped.report
 
 
 def landing_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Landing lines that fail to load, with the table they were meant for."""
+    """Put the landing lines that fail to load in the quarantine table, with the table they were meant for."""
     from clickmart.sources import landing
 
-    return landing.rejected_lines(read_table(spark, root, "landing_files"))
+    rejects = landing.rejected_lines(read_table(spark, root, "landing_files"))
+    run = md5(tables_state(spark, root, ["landing_files"]).encode(), usedforsecurity=False).hexdigest()
+    return landing.quarantine_lines(Catalog(spark, _output(spark, "quarantine")), rejects, run)
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:

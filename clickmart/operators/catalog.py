@@ -1,6 +1,6 @@
 """Tables whose content is named by a catalogue record that is switched in one step.
 
-A catalogue is a folder. Data goes to ``<table>/run=<id>/`` folders that are
+A catalogue is a folder. Data goes to ``<table>/write=<id>/`` folders that are
 never changed once written, and a record under ``_records/`` says which of them
 make up each table; a partitioned table lists one per partition, so a run can
 replace some of them. Readers follow the newest record. Writing data changes
@@ -65,7 +65,7 @@ class Catalog:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None, rules: dict[str, Column] | None = None, built_from: str = "") -> TableEntry:
         """Write rows to a folder of their own and return the entry for them; rows that meet a rule's condition are counted on the way."""
-        run, seen = f"run=r{uuid4().hex}", Observation()
+        run, seen = f"write=w{uuid4().hex}", Observation()
         rules = rules or {}
         counts = [F.count(F.lit(1)).alias("rows"), *[F.count_if(condition).alias(f"rule{i}") for i, condition in enumerate(rules.values())]]
         writer = df.observe(seen, *counts).write

@@ -1,9 +1,9 @@
 """The sales fact: one row per purchased cart item with its dimension keys.
 
-Repeated checkout rows are collapsed before anything else. The dimension
-lookups are left equi-joins on natural IDs; Spark's adaptive execution turns
-the ones whose runtime size is small into broadcast joins and splits skewed
-partitions of the others. The IP location lookup first reduces the IP table to
+Repeated checkout rows are collapsed before anything else. Lookups in
+small dimensions are left equi-joins, which adaptive execution turns into
+broadcast joins. Customers, devices, products and IPs are looked up so that
+guests and very frequent values do not gather in one task (``operators.lookups``). The IP location lookup first reduces the IP table to
 one row per IP, so no line can fan out.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.calendar import date_key, month_start
 from clickmart.functions.money import times_exact
 from clickmart.functions.web import line_key
+from clickmart.operators.lookups import frequent_values, look_up
 
 FACT_COLUMNS = [
     "sales_order_detail_key", "customer_key", "product_key", "date_key", "location_key", "device_key",
@@ -58,6 +59,8 @@ def fact_sales_order_detail(checkouts: DataFrame, customers: DataFrame, products
     ``rates`` is the monthly seed (currency_code, rate_month, exchange_rate_to_usd).
     """
     lines = purchase_lines(checkouts)
+    uneven = {name: F.array(name) for name in ("customer_id", "device_id", "ip_address")}
+    frequent = frequent_values(checkouts, uneven | {"product_id": F.coalesce(F.col("cart_products.product_id"), F.array())})
     rate_lookup = rates.select(
         "currency_code", F.col("rate_month").alias("_rate_month"),
         F.col("exchange_rate_to_usd").cast("decimal(13,9)").alias("_rate"),
@@ -67,11 +70,10 @@ def fact_sales_order_detail(checkouts: DataFrame, customers: DataFrame, products
         .join(stores.select("store_id", "store_key"), "store_id", "left")
         .join(currencies.select("currency_code", "currency_key"), "currency_code", "left")
         .join(rate_lookup, ["currency_code", "_rate_month"], "left")
-        .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
-        .join(products.select("product_id", "product_key"), "product_id", "left")
-        .join(devices.select("device_id", "device_key"), "device_id", "left")
-        .join(ip_location_keys(stg_locations, locations).withColumnRenamed("location_key", "_ip_loc"), "ip_address", "left")
     )
+    for keys, on, key in ((customers, "customer_id", "customer_key"), (products, "product_id", "product_key"), (devices, "device_id", "device_key"),
+                          (ip_location_keys(stg_locations, locations).withColumnRenamed("location_key", "_ip_loc"), "ip_address", "_ip_loc")):
+        joined = look_up(joined, keys, on, key, frequent[on], F.struct("event_id", "cart_product_index"))
     sales_amount = times_exact(F.col("unit_price"), F.col("order_qty"))
     return joined.select(
         line_key("event_id", "cart_product_index").alias("sales_order_detail_key"),

@@ -1,4 +1,4 @@
-"""The nine marts of the star schema as written tables that reports and checks read.
+"""The marts of the star schema as written tables that reports and checks read.
 
 Dimensions are written before the facts that look their keys up, rows are
 stamped with their load time and source, and the marts of a run become current
@@ -19,13 +19,17 @@ from clickmart.operators.catalog import Catalog, TableEntry
 from clickmart.plans import dimensions as dims
 from clickmart.plans import facts, quality
 from clickmart.plans.warehouse import AUDIT_COLUMNS, DIMENSIONS, FACTS, RECORD_SOURCES, Star, with_audit
+from clickmart.plans.sales_days import sales_days
 from clickmart.sources.tables import RawTables
 
-#: The dimensions whose keys each fact looks up.
+#: The marts that each mart reads.
 LOOKED_UP = {
+    "sales_days": ("fact_sales_order_detail",),
     "fact_exchange_rate": ("dim_currency",),
     "fact_sales_order_detail": ("dim_customer", "dim_product", "dim_location", "dim_device", "dim_store", "dim_currency"),
 }
+#: All marts, each after those it reads; ``sales_days`` summarises the sales fact for reports.
+MARTS = [*DIMENSIONS, *FACTS, "sales_days"]
 #: Facts partitioned by order month.
 PARTITIONED = {"fact_sales_order_detail": "order_month"}
 
@@ -54,9 +58,12 @@ class Marts:
     def build(self, *names: str) -> dict[str, TableEntry]:
         """Write the named marts anew, with the dimensions they look up if those are out of date, and make them current together."""
         current = self.catalog.entries()
-        needed = {other for name in names for other in LOOKED_UP.get(name, ()) if not self._up_to_date(current.get(other))} | set(names)
+        needed = set(names)
+        for name in reversed(MARTS):
+            if name in needed:
+                needed |= {other for other in LOOKED_UP.get(name, ()) if not self._up_to_date(current.get(other))}
         written: dict[str, TableEntry] = {}
-        for name in DIMENSIONS + FACTS:
+        for name in MARTS:
             if name in needed:
                 held = {other: self.catalog.frame(other, written.get(other) or current[other]) for other in LOOKED_UP.get(name, ())}
                 rows = with_audit(self._rows(name, held), self.loaded_at, RECORD_SOURCES[name])
@@ -82,6 +89,8 @@ class Marts:
     def _rows(self, name: str, held: dict[str, DataFrame]) -> DataFrame:
         if name == "fact_exchange_rate":
             return dims.fact_exchange_rate(self.raw.exchange_rate_monthly, held["dim_currency"])
+        if name == "sales_days":
+            return sales_days(held["fact_sales_order_detail"])
         if name != "fact_sales_order_detail":
             return self.star.model(name)
         fact = facts.fact_sales_order_detail(

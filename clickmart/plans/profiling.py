@@ -79,10 +79,10 @@ JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", typ
 
 
 def json_values(text: str | None) -> Counter:
-    """How often each (path, JSON type) occurs in a document; nothing for text that is not a JSON object."""
+    """How often each (path, JSON type) occurs in a document; nothing for text that is not a JSON object or is nested too deeply to parse."""
     try:
         document = json.loads(text or "", parse_int=lambda digits: 0)
-    except ValueError:
+    except (ValueError, RecursionError):
         return Counter()
     found: Counter = Counter()
     waiting = [(None, document)] if isinstance(document, dict) else []

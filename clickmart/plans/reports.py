@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.calendar import month_start
+from clickmart.plans.sales_days import sales_by
 
 
 def _revenue():
@@ -31,23 +32,23 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_day(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("order_date").agg(_revenue(), _orders(), F.sum("order_qty").cast("bigint").alias("units"))
+def revenue_by_day(days: DataFrame) -> DataFrame:
+    """Daily US-dollar revenue, orders and units, from the rows of ``sales_days``."""
+    return sales_by(days, "order_date").withColumnRenamed("_p0", "order_date")
 
 
-def revenue_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    # distinct orders are counted per month, not per day, so the (small) date table is joined first
-    joined = fact.select("date_key", "order_id", "sales_amount_usd").join(
-        dates.select("date_key", "year_number", "month_number", "quarter_number", "month_name"), "date_key", "left")
-    return joined.groupBy("year_number", "month_number", "quarter_number", "month_name").agg(_revenue(), _orders())
+def revenue_by_month(days: DataFrame, dates: DataFrame) -> DataFrame:
+    """Monthly US-dollar revenue and orders; sales without a date form one NULL row."""
+    period = ["year_number", "month_number", "quarter_number", "month_name"]
+    dated = days.join(dates.select(F.col("full_date").alias("order_date"), *period), "order_date", "left")
+    return sales_by(dated, *period).toDF(*period, "revenue_usd", "orders", "units").drop("units")
 
 
-def revenue_by_quarter(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Quarterly US-dollar revenue, orders and units; lines without a date form one NULL row."""
-    joined = fact.select("date_key", "order_id", "sales_amount_usd", "order_qty").join(
-        dates.select("date_key", "year_number", "quarter_number"), "date_key", "left")
-    return joined.groupBy("year_number", "quarter_number").agg(
-        _revenue(), _orders(), F.sum("order_qty").cast("bigint").alias("units"))
+def revenue_by_quarter(days: DataFrame, dates: DataFrame) -> DataFrame:
+    """Quarterly US-dollar revenue, orders and units; sales without a date form one NULL row."""
+    period = ["year_number", "quarter_number"]
+    dated = days.join(dates.select(F.col("full_date").alias("order_date"), *period), "order_date", "left")
+    return sales_by(dated, *period).toDF(*period, "revenue_usd", "orders", "units")
 
 
 def revenue_by_store(fact: DataFrame, stores: DataFrame) -> DataFrame:

@@ -199,7 +199,7 @@ purchase_lines AS (
 ),
 fact_sales_order_detail AS (
     SELECT
-        ('0x' || substr(md5(l.event_id || '|' || CAST(l.cart_product_index AS VARCHAR)), 1, 15))::BIGINT AS sales_order_detail_key,
+        (('0x' || substr(md5(l.event_id || '|' || CAST(l.cart_product_index AS VARCHAR)), 1, 16))::UBIGINT & 9223372036854775807::UBIGINT)::BIGINT AS sales_order_detail_key,
         cu.customer_key, p.product_key, CAST(strftime(l.order_date, '%Y%m%d') AS BIGINT) AS date_key,
         COALESCE(ik.location_key, (SELECT max(location_key) FROM dim_location
             WHERE country_code IS NULL AND country_name IS NULL AND region_name IS NULL AND city_name IS NULL)) AS location_key,

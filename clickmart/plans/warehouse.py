@@ -25,7 +25,7 @@ RECORD_SOURCES = {
     "dim_customer": "raw_event", "dim_product": "raw_event", "dim_date": "raw_event",
     "dim_location": "raw_ip_location", "dim_device": "raw_event", "dim_store": "raw_event",
     "dim_currency": "stg_cart_product", "fact_exchange_rate": "exchange_rate_monthly",
-    "fact_sales_order_detail": "checkout_success", "customer_snapshot_scd2": "checkout_success",
+    "fact_sales_order_detail": "checkout_success", "sales_days": "fact_sales_order_detail", "customer_snapshot_scd2": "checkout_success",
 }
 
 

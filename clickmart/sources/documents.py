@@ -14,9 +14,10 @@ outside 1e-4..1e16), JSON null or absent as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.operators.catalog import Catalog
 from clickmart.schemas import RAW_EVENT
 
 #: Fields converted to text; the others pass through as text unchanged.
@@ -28,6 +29,8 @@ OPTION_FIELDS = ["option_label", "option_id", "value_label", "value_id"]
 CART_TEXT_FIELDS = ["product_id", "price", "currency"]
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 EXPORT_FILE_ROWS = 500_000
+#: A decimal number; a cast alone would also take Java's hexadecimal numbers and type suffixes.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _vtype(v: Column, path: str) -> Column:
@@ -63,7 +66,8 @@ def lenient_int(raw: Column, vtype: Column) -> Column:
     numeric = (F.when(vtype.isin(*_INT_TYPES), raw.try_cast("bigint"))
                .when(vtype.startswith("DECIMAL") | (vtype == "DOUBLE"), as_double.try_cast("bigint"))
                .when(vtype == "BOOLEAN", F.when(raw == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-               .when(vtype == "STRING", F.regexp_replace(raw, r"(?U)^\s+|\s+$", "").try_cast("double").try_cast("bigint")))
+               .when((vtype == "STRING") & F.regexp_replace(raw, r"(?U)^\s+|\s+$", "").rlike(DECIMAL_TEXT),
+                     F.regexp_replace(raw, r"(?U)^\s+|\s+$", "").try_cast("double").try_cast("bigint")))
     return F.coalesce(numeric, F.lit(0).cast("bigint"))
 
 
@@ -187,15 +191,37 @@ def export_events(docs: DataFrame, landing_root: str, rejects_path: str | None =
     return {"read": counts["read"], "written": counts["written"], "rejected": counts["read"] - counts["written"]}
 
 
-def read_documents(spark, path: str) -> DataFrame:
-    """Documents of a JSON-lines dump (one document per line, blank lines skipped).
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a dump of JSON-lines files (one per line, blank lines skipped): ``doc_seq``, ``file_path`` and ``doc``.
 
-    ``doc_seq`` orders documents by file and position, which stands in for the
-    collection's scan order.
+    ``doc_seq`` counts from 0 over the files in binary order of their path, which
+    is given relative to ``path``, and within a file from top to bottom. It does
+    not depend on how Spark deals files to tasks.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("doc"), F.col("_metadata.file_path").alias("source_file"))
-    lines = lines.where(~F.col("doc").rlike(r"(?U)^\s*$"))
-    return lines.withColumn("doc_seq", F.monotonically_increasing_id())
+    from clickmart.operators.keys import dense_keys
+    from clickmart.sources.landing import is_blank, path_below
+
+    # Within a block of a file, rows keep their order in one task.
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        path_below(path).alias("file_path"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("doc"))
+    numbered = dense_keys(lines.where(~is_blank(F.col("doc"))), ["file_path", "_block", "_at"], "doc_seq")
+    return numbered.select((F.col("doc_seq") - 1).alias("doc_seq"), "file_path", "doc")
+
+
+def document_id(doc: Column) -> Column:
+    """Text of ``_id.$oid`` of a document; NULL for text that is not a JSON object."""
+    from clickmart.sources.landing import is_json_text
+
+    value = F.try_parse_json(doc)
+    return F.when(is_json_text(doc, value) & F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(value, "$._id['$oid']", "string"))
+
+
+def import_documents(catalog: Catalog, path: str, table: str = "source_documents") -> DataFrame:
+    """Replace the source collection by a dump once all of it has been read; returns the new collection."""
+    docs = read_documents(catalog.spark, path).withColumn("event_id", document_id(F.col("doc")))
+    catalog.switch({table: catalog.write(table, docs.select("doc_seq", "file_path", "event_id", "doc"))})
+    return catalog.read(table)
 
 
 def export_landing_zone(docs: DataFrame, located_ips: DataFrame, crawled: DataFrame, landing_root: str,

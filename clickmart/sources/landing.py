@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.functions.text import utrim
+from clickmart.operators.catalog import Catalog, replace_parts
 from clickmart.operators.versions import commit_version, new_version, write_version
 from clickmart.schemas import RAW_SCHEMAS
 from clickmart.session import apply_job_settings
@@ -53,9 +54,12 @@ def read_landing_lines(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def relative_path_lines(lines: DataFrame, root: str) -> DataFrame:
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, r"^.*?" + _quote(root.split("://")[-1].lstrip("/")), "")
-    return lines.select(rel.alias("file_path"), F.col("value").alias("line"))
+    return lines.select(path_below(root).alias("file_path"), F.col("value").alias("line"))
+
+
+def path_below(root: str) -> Column:
+    """Path of the file that a row was read from, relative to ``root``."""
+    return F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(root.rstrip("/").split("://")[-1].lstrip("/") + "/"), "")
 
 
 def _quote(text: str) -> str:
@@ -341,13 +345,26 @@ def validate_landing_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected landing lines to the quarantine table, partitioned by target table."""
-    rejects.write.mode("append").partitionBy("target_table").parquet(path)
+QUARANTINE = "landing_rejects"
+
+
+def quarantine_lines(catalog: Catalog, rejects: DataFrame, run: str) -> DataFrame:
+    """Add rejected landing lines to the quarantine table under the name of their run; returns the run's lines.
+
+    A run that is repeated, also after it stopped half-way, replaces its own
+    lines, so each is there once. ``run`` should name the files that were read.
+    """
+    named = rejects.withColumn("run", F.lit(run))
+    catalog.switch({QUARANTINE: replace_parts(catalog.entries().get(QUARANTINE), catalog.write(QUARANTINE, named, "run"), {f"run={run}"})})
+    return catalog.read(QUARANTINE).where(F.col("run") == run).drop("run")
 
 
 class LandingValidationFailed(RuntimeError):
-    pass
+    """Files with bad lines kept a publication from starting; ``report`` has the result of every file."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
@@ -363,8 +380,7 @@ def publish_validated(lines: DataFrame, target_root: str) -> DataFrame:
     failed = failing.count()
     if failed:
         examples = [r["file_path"] for r in failing.select("file_path").limit(10).collect()]
-        report.unpersist()
-        raise LandingValidationFailed(f"{failed} landing files have bad lines, for example {examples}")
+        raise LandingValidationFailed(f"{failed} landing files have bad lines, for example {examples}", report)
     _write_files(lines.where(F.col("file_path").endswith(".jsonl.gz")), target_root)
     return report
 

@@ -139,18 +139,21 @@ def file_statuses(spark: SparkSession, output_root: str) -> DataFrame:
 
 PURCHASE_LINE_COLUMNS = ["event_id", "cart_product_index", "product_id", "order_qty", "unit_price", "currency_code"]
 PURCHASE_LINE_SCHEMA = ("event_id string, cart_product_index bigint, product_id string, order_qty bigint, "
-                        "unit_price decimal(38,9), currency_code string, order_date date, day date")
+                        "unit_price decimal(38,9), currency_code string, order_date date, version bigint, day date")
 
 
 def start_checkout_lines(spark: SparkSession, landing_source: str | DataFrame, lines_path: str, checkpoint_path: str,
                          budget: int = BAD_LINE_BUDGET, available_now: bool = True) -> StreamingQuery:
-    """Append one purchase line per checkout cart item, once per (event_id, position).
-
-    Each batch keeps only lines not already in the table (an anti join on the
-    line key, restricted to earlier batches so a replayed batch sees the same
-    table) and overwrites its own ``batch=<id>`` folder. Lines are stored by
-    order day and the anti join includes the day, so only the days a batch
-    touches are read back, however long the stream has run.
+    """Append one purchase line per checkout cart item and version of it.
+
+    A line that was sent before is skipped, also if its file comes again. A line
+    sent anew with other content is kept beside the earlier one, and
+    ``current_purchase_lines`` picks one of them by content alone, so neither the
+    order in which files arrive nor a restart changes the result. Each batch
+    compares with earlier batches only, so a replayed batch sees the same table,
+    and overwrites its own ``batch=<id>`` folder. Lines are stored by order day
+    and the comparison includes the day, so only the days a batch touches are
+    read back, however long the stream has run.
     """
     from clickmart.plans.staging import stg_cart_product, stg_checkout_success
 
@@ -159,10 +162,10 @@ def start_checkout_lines(spark: SparkSession, landing_source: str | DataFrame, l
         events = _accepted_rows(statuses, parsed, "raw_event")
         checkouts = stg_checkout_success(events)
         lines = stg_cart_product(checkouts).join(checkouts.select("event_id", "order_date").distinct(), "event_id", "left")
-        fresh = (lines.select(*PURCHASE_LINE_COLUMNS, "order_date").withColumn("day", _day("order_date"))
-                 .dropDuplicates(["event_id", "cart_product_index"]))
+        keys = ["day", "event_id", "cart_product_index", "version"]
+        fresh = lines.select(*PURCHASE_LINE_COLUMNS, "order_date").withColumns({
+            "version": F.xxhash64(*PURCHASE_LINE_COLUMNS, "order_date"), "day": _day("order_date")}).dropDuplicates(keys)
         existing = _earlier_batches(batch.sparkSession, lines_path, batch_id, PURCHASE_LINE_SCHEMA)
-        keys = ["day", "event_id", "cart_product_index"]
         new_lines = fresh.join(existing.select(*keys), keys, "left_anti")
         _write_batch(new_lines, lines_path, batch_id, partition_by="day")
 
@@ -171,6 +174,13 @@ def start_checkout_lines(spark: SparkSession, landing_source: str | DataFrame, l
     return writer.start()
 
 
+def current_purchase_lines(spark: SparkSession, lines_path: str) -> DataFrame:
+    """One line per event and cart position: of several versions the one with the latest order day."""
+    lines = read_batches(spark, lines_path, PURCHASE_LINE_SCHEMA)
+    latest = F.max_by(F.struct(*PURCHASE_LINE_COLUMNS[2:]), F.struct("order_date", "version"))
+    return lines.groupBy("event_id", "cart_product_index").agg(latest.alias("line")).select("event_id", "cart_product_index", "line.*")
+
+
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     return read_if_written(spark, path, schema + ", batch bigint").where(F.col("batch") < batch_id).drop("batch")
 
@@ -183,9 +193,10 @@ def start_daily_event_counts(spark: SparkSession, landing_source: str | DataFram
                              available_now: bool = True) -> StreamingQuery:
     """Keep live counts of distinct events per UTC day and event type.
 
-    Each batch appends the events not seen before (keyed by event_id) and then
-    rewrites the counts of the days it touched, so a late event counts on its
-    own day and a re-sent file adds nothing.
+    Each batch appends the events not seen before on their day with their type,
+    and then rewrites the counts of the days it touched, so a late event counts
+    on its own day, a re-sent file adds nothing, and files give the same counts
+    in any order.
     """
     from clickmart.functions.calendar import epoch_to_date
 
@@ -194,9 +205,10 @@ def start_daily_event_counts(spark: SparkSession, landing_source: str | DataFram
         statuses, parsed = classify_files(batch, budget)
         events = _accepted_rows(statuses, parsed, "raw_event").where(F.col("event_id").isNotNull())
         keys = events.select("event_id", epoch_to_date("time_stamp").alias("event_date"), "collection")
-        keys = keys.dropDuplicates(["event_id"]).withColumn("day", _day("event_date"))
+        keys = keys.distinct().withColumn("day", _day("event_date"))
         seen = _earlier_batches(spark_, keys_path, batch_id, EVENT_KEY_SCHEMA)
-        new_keys = keys.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti").persist()
+        same = (keys["day"] == seen["day"]) & (keys["event_id"] == seen["event_id"]) & keys["collection"].eqNullSafe(seen["collection"])
+        new_keys = keys.join(seen, same, "left_anti").persist()
         _write_batch(new_keys, keys_path, batch_id, partition_by="day")
         all_keys = _earlier_batches(spark_, keys_path, batch_id + 1, EVENT_KEY_SCHEMA)
         touched = new_keys.select("day").distinct()

@@ -8,10 +8,11 @@ def test_masked_view_by_role(spark):
     # made-up contact data for the test
     rows = spark.createDataFrame([("e", "c", "janedoe@example.com", "10.1.2.3")],
                                  "event_id string, customer_id string, email_address string, ip_address string")
-    privacy.create_masked_view(rows, "analyst", "contacts_analyst")
-    privacy.create_masked_view(rows, "admin", "contacts_admin")
-    assert tuple(spark.table("contacts_analyst").first())[2:] == ("ja****@example.com", "10.1.*.*")
-    assert tuple(spark.table("contacts_admin").first())[2:] == ("janedoe@example.com", "10.1.2.3")
+    admins = spark.createDataFrame([("somebody else",)], "user_name string")
+    privacy.create_masked_view(rows, admins, "contacts_masked")
+    privacy.create_masked_view(rows, admins.unionByName(spark.sql("SELECT current_user() AS user_name")), "contacts_seen")
+    assert tuple(spark.table("contacts_masked").first())[2:] == ("ja****@example.com", "10.1.*.*")
+    assert tuple(spark.table("contacts_seen").first())[2:] == ("janedoe@example.com", "10.1.2.3")
 
 
 def test_dedup_write_and_counts(spark, scratch_dir):
@@ -46,11 +47,9 @@ def test_pending_products_empty_after_outcomes_load(spark):
     assert products.pending_products(urls, done).count() == 0
 
 
-def test_jobs_share_a_star_only_while_inputs_are_unchanged(spark, scratch_dir):
-    import time
-
+def test_jobs_read_the_inputs_as_they_are(spark, scratch_dir):
     from clickmart import jobs
-    from tests.rows import tables
+    from tests.rows import MAY15, item, tables
 
     root = scratch_dir + "/src"
 
@@ -59,10 +58,13 @@ def test_jobs_share_a_star_only_while_inputs_are_unchanged(spark, scratch_dir):
         for name in ["raw_event", "raw_ip_location", "raw_product", "exchange_rate_monthly", "exchange_rate"]:
             getattr(raw, name).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
 
-    write([event("a", "view", 1, store_id="1")])
-    first = jobs.dim_store(spark, root)
-    assert jobs.dim_store(spark, root) is first  # unchanged inputs: the same star is reused
-    assert [r["store_id"] for r in first.collect()] == ["1"]
-    time.sleep(1.1)
-    write([event("a", "view", 1, store_id="1"), event("b", "view", 2, store_id="2")])
+    sold = event("a", "checkout_success", MAY15, store_id="1", order_id="o", cart_products=[item("p", 1, "2", "USD")])
+    write([sold])
+    assert jobs.executive_kpis(spark, root).first()["units"] == 1
+    assert [r["store_id"] for r in jobs.dim_store(spark, root).collect()] == ["1"]
+    write([sold, event("b", "checkout_success", MAY15, store_id="2", order_id="o", cart_products=[item("p", 4, "2", "USD")])])
+    assert jobs.executive_kpis(spark, root).first()["units"] == 5
     assert sorted(r["store_id"] for r in jobs.dim_store(spark, root).collect()) == ["1", "2"]
+    charts = {(r["chart"], r["label"]): r["value"] for r in jobs.refresh_dashboard(spark, root).collect()}
+    assert charts["total_revenue", None] == charts["revenue_trend", "2026-05-15"] == 10 and charts["total_orders", None] == 1
+    assert charts["revenue_by_store", "2"] == 8 and charts["top_products_by_quantity", "p"] == 5

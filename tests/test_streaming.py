@@ -45,7 +45,25 @@ def test_ingest_lines_and_counts_survive_restart_and_resends(spark, scratch_dir)
     assert statuses["tmp/x.csv"]["status"] == "skipped" and statuses["tmp/x.csv"]["target_table"] is None
     assert statuses["raw/product/p.jsonl.gz"]["status"] == "rejected"
     assert len(statuses) == 5
-    lines = stream.read_batches(spark, lines_out, stream.PURCHASE_LINE_SCHEMA).collect()
+    lines = stream.current_purchase_lines(spark, lines_out).collect()
     assert sorted((r["event_id"], r["cart_product_index"]) for r in lines) == [("e1", 0), ("e1", 1), ("e2", 0)]
     counts = {(str(r["event_date"]), r["collection"]): r["events"] for r in stream.current_daily_counts(spark, counts_out + "/c").collect()}
     assert counts == {("2026-05-15", "checkout_success"): 1, ("2026-05-09", "checkout_success"): 1}
+
+
+def test_files_give_the_same_result_in_any_order(spark, scratch_dir):
+    # made-up events: e1 is sent again with another day and price, e2 with another type
+    day = 86400
+    first = [checkout("e1", 1778846400, ["p1"]), json.dumps({"event_id": "e2", "collection": "view", "time_stamp": 1778846400})]
+    second = [checkout("e1", 1778846400 + day, ["p9"]), json.dumps({"event_id": "e2", "collection": "click", "time_stamp": 1778846400})]
+    results = []
+    for name, order in (("x", (first, second)), ("y", (second, first))):
+        land, out = os.path.join(scratch_dir, name), os.path.join(scratch_dir, name + "-out")
+        for number, lines in enumerate(order):
+            write(land, f"raw/event/d/{number}.jsonl.gz", lines)
+            stream.start_checkout_lines(spark, land, out + "/l", out + "/lck").awaitTermination()
+            stream.start_daily_event_counts(spark, land, out + "/k", out + "/c", out + "/ck").awaitTermination()
+        results.append(([tuple(r)[:4] for r in stream.current_purchase_lines(spark, out + "/l").collect()],
+                        {(str(r["event_date"]), r["collection"]): r["events"] for r in stream.current_daily_counts(spark, out + "/c").collect()}))
+    assert results[0] == results[1] == ([("e1", 0, "p9", 1)], {
+        ("2026-05-15", "checkout_success"): 1, ("2026-05-16", "checkout_success"): 1, ("2026-05-15", "view"): 1, ("2026-05-15", "click"): 1})
