@@ -83,7 +83,8 @@ def classify_files(lines: DataFrame, budget: int = BAD_LINE_BUDGET):
     return statuses, parsed
 
 
-def _accepted_rows(statuses: DataFrame, parsed: dict, table: str) -> DataFrame:
+def accepted_rows(statuses: DataFrame, parsed: dict, table: str) -> DataFrame:
+    """Good rows of the files of ``table`` that are within their budget, from the results of ``classify_files``."""
     ok_files = statuses.where((F.col("status") == "appended") & (F.col("target_table") == table)).select("file_path")
     good = parsed[table].where(F.col("bad_reason").isNull()).join(ok_files, "file_path", "left_semi")
     return good.select("row.*")
@@ -118,7 +119,7 @@ def start_raw_ingest(spark: SparkSession, landing_source: str | DataFrame, outpu
         statuses, parsed = classify_files(batch, budget)
         statuses = statuses.persist()
         for table in ROUTES.values():
-            _write_batch(_accepted_rows(statuses, parsed, table), f"{out}/{table}", batch_id)
+            _write_batch(accepted_rows(statuses, parsed, table), f"{out}/{table}", batch_id)
         _write_batch(statuses, f"{out}/_files", batch_id)
         statuses.unpersist()
         batch.unpersist()
@@ -159,7 +160,7 @@ def start_checkout_lines(spark: SparkSession, landing_source: str | DataFrame, l
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         statuses, parsed = classify_files(batch, budget)
-        events = _accepted_rows(statuses, parsed, "raw_event")
+        events = accepted_rows(statuses, parsed, "raw_event")
         checkouts = stg_checkout_success(events)
         lines = stg_cart_product(checkouts).join(checkouts.select("event_id", "order_date").distinct(), "event_id", "left")
         keys = ["day", "event_id", "cart_product_index", "version"]
@@ -203,7 +204,7 @@ def start_daily_event_counts(spark: SparkSession, landing_source: str | DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         statuses, parsed = classify_files(batch, budget)
-        events = _accepted_rows(statuses, parsed, "raw_event").where(F.col("event_id").isNotNull())
+        events = accepted_rows(statuses, parsed, "raw_event").where(F.col("event_id").isNotNull())
         keys = events.select("event_id", epoch_to_date("time_stamp").alias("event_date"), "collection")
         keys = keys.distinct().withColumn("day", _day("event_date"))
         seen = _earlier_batches(spark_, keys_path, batch_id, EVENT_KEY_SCHEMA)
