@@ -1,13 +1,17 @@
-"""Near-duplicate embeddings by buckets of shared hyperplane signs.
+"""Near-duplicate embeddings by sorted projection passes.
 
-Each pass draws hyperplanes and puts the vectors of a label that lie on the same
-side of all of them into one bucket, whose members are all compared with each
-other. A pair shares a bucket with a chance that depends on its own angle only,
-so the number of passes that finds it with the target probability holds for
-vectors spread in any way. How many signs make a bucket is chosen per label from
-measured bucket sizes, for the fewest comparisons; small labels are one bucket,
-which misses nothing. Linked pairs are united across passes, and the links
-inside each united component are then counted exactly.
+Each pass draws hyperplanes, notes on which side of each a vector lies, and
+sorts the vectors of a label by these signs as one number. Similar vectors share
+their first signs more often than others and end up near each other, so each
+vector is compared only with the ``WINDOW`` before it. Linked pairs are united
+across passes, and the links inside each united component are then counted
+exactly.
+
+How many passes a label needs is derived from the label itself. Its mean is
+subtracted first, so that the signs tell apart vectors that all point roughly one
+way. Then the number of vectors that really share their first signs shows how
+many signs a pair must share to meet in a window. Dense runs that further signs
+hardly split consist of linked vectors, which windows join in any order.
 
 Equal vectors of a label are compared once and counted as often as they occur.
 """
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
@@ -31,15 +35,22 @@ from clickmart.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Vectors per block when the members of a bucket are compared.
-BLOCK = 500
-SIGNS = 40
+#: Earlier vectors in the order of a pass that each vector is compared with.
+WINDOW = 500
+#: Signs that order the vectors of a pass, and how many at a time are looked at when choosing the number of passes.
+SIGNS, STEP = 60, 4
+
+
+def shared_sign_chance(typical: Column, threshold: float) -> Column:
+    """Chance that two vectors at the threshold lie on one side of a random plane, when their label's mean has the squared length ``typical``."""
+    left = (threshold - typical) / F.greatest(1 - typical, F.lit(1e-9))
+    return 1 - F.acos(F.least(F.greatest(left, F.lit(-1.0)), F.lit(1.0))) / math.pi
 
 
-def passes_needed(signs: int, threshold: float, recall: float) -> int:
-    """Passes until a pair at the threshold has shared all signs of one with probability ``recall``."""
-    met = (1 - math.acos(threshold) / math.pi) ** signs
-    return 1 if met == 1 else max(1, math.ceil(math.log(1 - recall) / math.log1p(-met)))
+def passes_needed(signs: Column, chance: Column, recall: float) -> Column:
+    """Passes until a pair has shared its first ``signs`` in one of them with probability ``recall``."""
+    met = F.pow(chance, signs)
+    return F.when(met >= 1, 1).otherwise(F.greatest(F.lit(1), F.ceil(math.log(1 - recall) / F.log1p(-met)).cast("int")))
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -49,10 +60,10 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def sides(matrix: np.ndarray, signs: int, number: int) -> np.ndarray:
-    """On which sides of the hyperplanes of a pass each row lies, as an integer with the first sign in front."""
-    planes = np.random.default_rng((number, signs)).standard_normal((matrix.shape[1], signs))
-    return ((matrix @ planes) > 0) @ (1 << np.arange(signs - 1, -1, -1, dtype=np.int64))
+def sign_keys(centred: np.ndarray, number: int) -> np.ndarray:
+    """The sides of the hyperplanes of a pass on which each row lies, as an integer with the first sign in front."""
+    planes = np.random.default_rng((number, SIGNS)).standard_normal((centred.shape[1], SIGNS))
+    return ((centred @ planes) > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
 
 
 def least_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -86,50 +97,80 @@ def similar_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col
                                           F.min("vector").alias("vector"), F.min("label").alias("label")).checkpoint()
     speakers = speakers.withColumn("group", F.xxhash64("label", F.size("vector")))
 
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column(1).to_numpy()
+            for group in np.unique(groups):
+                total = to_matrix(batch.column(0).take(pa.array(np.flatnonzero(groups == group)))).sum(axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), group)), pa.array(np.arange(len(total))), pa.array(total)], ["group", "place", "total"])
+
+    def centred(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Rows of one length at a time, and their unit vectors less the mean of their label; columns 0 and 1 hold vector and mean."""
+        lengths = batch.column(0).value_lengths().to_numpy()
+        for size in np.unique(lengths):
+            part = batch.filter(pa.array(lengths == size))
+            yield part, to_matrix(part.column(0)) - part.column(1).flatten().to_numpy().reshape(len(part), -1)
+
+    def first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, matrix in centred(batch) if len(batch) else ():
+                yield pa.RecordBatch.from_arrays([part.column(2), pa.array(sign_keys(matrix, 0))], ["group", "key"])
+
+    def order_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, signs = batch.column(1).value_lengths().to_numpy(), batch.column(3).to_numpy()
-            for size, depth in np.unique(np.stack((lengths, signs), axis=1), axis=0).tolist():
-                part = batch.filter(pa.array((lengths == size) & (signs == depth)))
-                matrix, group = to_matrix(part.column(1)), part.column(2).to_numpy().view(np.uint64)
-                for number in range(passes_needed(depth, threshold, recall)):
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns[:3], pa.array(mix(mix(group + np.uint64(number)) + sides(matrix, depth, number).astype(np.uint64)).view(np.int64))],
-                        ["id", "vector", "group", "component"])
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, matrix in centred(batch) if len(batch) else ():
+                passes, depth = part.column(4).to_numpy(), part.column(5).to_numpy()
+                for number in range(passes.max()):
+                    at = np.flatnonzero(passes > number)
+                    keys = sign_keys(matrix[at], number)
+                    # Half of the signs that a pair must share keep it in one unit, which one task sorts.
+                    unit = mix(mix(part.column(2).to_numpy()[at].view(np.uint64) + np.uint64(number)) + (keys >> (SIGNS - depth[at] // 2)).astype(np.uint64))
+                    rows = part.take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays([rows.column(3), rows.column(0), rows.column(2), pa.array(unit.view(np.int64)), pa.array(keys)],
+                                                     ["id", "vector", "group", "unit", "key"])
+
+    def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
         for batch in batches:
-            lengths = batch.column(0).value_lengths().to_numpy()
-            for size in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == size))
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(sides(to_matrix(part.column(0)), SIGNS, 0))], ["group", "key"])
-
-    def links(task: pa.Table, side: np.ndarray) -> pa.RecordBatch:
-        ids, groups, found = task["id"].to_numpy(), task["group"].to_numpy(), [np.zeros((2, 0), np.int64)]
-        for group in np.unique(groups):  # buckets of two labels may happen to share a number
-            at = np.flatnonzero(groups == group)
-            matrix = to_matrix(task["vector"].combine_chunks().take(pa.array(at)))
-            linked = matrix @ matrix.T >= threshold
-            np.fill_diagonal(linked, False)
-            if side.any():
-                linked &= side[at][:, None] != side[at][None, :]
-            near = np.flatnonzero(linked.any(axis=1))
-            if len(near):
-                found.append(np.stack((ids[at[near]], least_reachable(ids[at[near]], linked[np.ix_(near, near)]))))
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    # Any signs at all take several passes, so a label of fewer blocks than that is best compared whole.
-    sizes = speakers.groupBy("group").count().where(F.col("count") > BLOCK * passes_needed(1, threshold, recall))
-    depths = [(depth, passes_needed(depth, threshold, recall)) for depth in range(0, SIGNS + 1, 2)]
-    choices = F.array(*[F.struct(F.lit(depth).alias("signs"), F.lit(passes).alias("passes")) for depth, passes in depths])
-    shared = (speakers.join(sizes, "group").select("vector", "group").mapInArrow(measured, "group long, key long")
-              .select("group", "key", F.inline(choices)).groupBy("group", "signs", "passes", F.expr(f"shiftright(key, {SIGNS} - signs)").alias("prefix")).count())
-    costs = shared.groupBy("group", "signs").agg(F.sum(F.col("passes") * F.col("count") * F.ceil(F.col("count") / BLOCK)).alias("cost"))
-    chosen = costs.groupBy("group").agg(F.min_by("signs", F.struct("cost", "signs")).alias("signs")).checkpoint()
-    placed = speakers.join(chosen, "group", "left").select("id", "vector", "group", F.coalesce("signs", F.lit(0)).alias("signs")).mapInArrow(
-        buckets, "id long, vector array<double>, group long, component long")
-    pairs = compare_groups(placed, links, "a long, b long", BLOCK).distinct().checkpoint()
+            for start in range(0, len(batch), WINDOW):
+                fresh = pa.Table.from_batches([batch.slice(start, WINDOW)])
+                rows = (pa.concat_tables([held, fresh]) if held else fresh).combine_chunks()
+                ids, found = rows["id"].to_numpy(), [np.zeros((2, 0), np.int64)]
+                places = np.stack((rows["unit"].to_numpy(), rows["group"].to_numpy()))
+                cuts = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1), len(rows)]
+                for low, high in zip(cuts, cuts[1:], strict=False):
+                    if high - low > 1:
+                        matrix = to_matrix(rows["vector"].combine_chunks().slice(low, high - low))
+                        linked = matrix @ matrix.T >= threshold
+                        np.fill_diagonal(linked, False)
+                        near = np.flatnonzero(linked.any(axis=1))
+                        if len(near):
+                            found.append(np.stack((ids[low + near], least_reachable(ids[low + near], linked[np.ix_(near, near)]))))
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                held = rows.slice(max(0, len(rows) - WINDOW))
+
+    # A label of one window needs one pass in any order.
+    large = speakers.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > WINDOW)
+    sums = speakers.join(large, "group").select("vector", "group").mapInArrow(add_up, "group long, place long, total double")
+    means = sums.groupBy("group", "place").agg(F.sum("total").alias("total")).join(large, "group").groupBy("group").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", (F.col("total") / F.col("n")).alias("mean")))), lambda x: x["mean"]).alias("mean")).checkpoint()
+    depths = F.array(*[F.lit(depth) for depth in range(STEP, SIGNS + 1, STEP)])
+    runs = (speakers.join(means, "group").select("vector", "mean", "group").mapInArrow(first_keys, "group long, key long")
+            .select("group", "key", F.explode(depths).alias("depth")).groupBy("group", "depth", F.expr(f"shiftright(key, {SIGNS} - depth)").alias("prefix")).count()
+            .groupBy("group", (F.col("depth") - STEP).alias("depth"), F.shiftright("prefix", STEP).alias("prefix"))
+            .agg(F.sum("count").alias("n"), F.sum(F.col("count").cast("double") * F.col("count")).alias("together")))
+    typical = means.select("group", F.aggregate("mean", F.lit(0.0), lambda total, x: total + x * x).alias("typical"))
+    rates = typical.select("group", shared_sign_chance(F.col("typical"), threshold).alias("chance"))
+    # Runs longer than a window, unless their members stay together as linked vectors do.
+    mixed = (F.col("n") > WINDOW) & (F.col("together") / (F.col("n") * F.col("n")) < F.pow("chance", F.lit(STEP)))
+    plans = runs.join(rates, "group").groupBy("group").agg(F.max("chance").alias("chance"), F.coalesce(F.max(F.when(mixed, F.col("depth") + STEP)), F.lit(0)).alias("depth"))
+    plans = plans.select("group", "depth", passes_needed(F.col("depth"), F.col("chance"), recall).alias("passes")).join(means, "group").checkpoint()
+    none = F.transform("vector", lambda x: F.lit(0.0))
+    placed = speakers.join(plans, "group", "left").select(
+        "vector", F.coalesce("mean", none).alias("mean"), "group", "id", F.coalesce("passes", F.lit(1)).alias("passes"), F.coalesce("depth", F.lit(0)).alias("depth"))
+    ordered = placed.mapInArrow(order_keys, "id long, vector array<double>, group long, unit long, key long").repartition("unit").sortWithinPartitions("unit", "group", "key", "id")
+    pairs = ordered.mapInArrow(compare_windows, "a long, b long").distinct().checkpoint()
     classes = connected_components(pairs, "a", "b")
     members = speakers.join(classes, F.col("id") == F.col("node")).select("id", "component", "copies", "vector")
 

@@ -34,6 +34,10 @@ STRETCH = 256
 BITS = 18
 _ORDERS = (2, 3, 4)
 _LETTERS: list[np.ndarray] = []
+#: Stretches of ten words that a training step looks at.
+_TAUGHT_TOGETHER = 8_000
+#: No character from here on is a letter.
+_CODES = 0x33500
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,8 @@ class LanguageModel:
 
 def _is_letter(codes: np.ndarray) -> np.ndarray:
     if not _LETTERS:
-        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(1 << 16)), bool, 1 << 16))
-    return _LETTERS[0][np.minimum(codes, 0xFFFF)] | (codes > 0x1FFFF)
+        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(_CODES)), bool, _CODES))
+    return _LETTERS[0][np.minimum(codes, _CODES - 1)]
 
 
 def find_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -136,8 +140,8 @@ def label_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     """Text number and language probabilities of every word."""
     flat, starts, ends, text = find_words(texts)
     size = len(model.languages)
-    if not len(starts):
-        return text, np.zeros((0, size))
+    if not len(starts) or not size:
+        return text, np.zeros((len(text), size))
     rows, buckets = word_features(flat, starts, ends)
     scores = np.stack([np.bincount(rows, model.emissions[:, k][buckets], len(starts)) for k in range(size)], axis=1)
     place = np.arange(len(text)) - np.searchsorted(text, text)
@@ -148,81 +152,88 @@ def label_words(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     return text, marginals(padded, lengths, model.transitions)[0][position, column]
 
 
-def fit_chain(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, chain: np.ndarray, size: int,
-              steps: int = 40, penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the likelihood of the label chains: observed minus expected feature and transition counts."""
-    used, cols = np.unique(buckets, return_inverse=True)
-    position, column, lengths, _ = _arrange(chain)
-    truth = np.zeros((len(labels), size))
-    truth[np.arange(len(labels)), labels] = 1
-    same = chain[1:] == chain[:-1]
-    seen_links = np.zeros((size, size))
-    np.add.at(seen_links, (labels[:-1][same], labels[1:][same]), 1)
-    weights = [np.zeros((len(used), size)), np.zeros((size, size))]
-    moment, speed = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    padded = np.zeros((lengths[0], len(lengths), size))
-    for step in range(1, steps + 1):
-        for k in range(size):
-            padded[position, column, k] = np.bincount(rows, weights[0][:, k][cols], len(labels))
-        found, links = marginals(padded, lengths, weights[1])
-        error = found[position, column] - truth
-        slope = [np.stack([np.bincount(cols, error[:, k][rows], len(used)) for k in range(size)], axis=1), links - seen_links]
-        for i, gradient in enumerate(slope):
-            gradient = gradient / len(labels) + penalty / len(used) * weights[i]
-            moment[i] = 0.9 * moment[i] + 0.1 * gradient
-            speed[i] = 0.99 * speed[i] + 0.01 * gradient * gradient
-            weights[i] -= 0.1 * (moment[i] / (1 - 0.9 ** step)) / (np.sqrt(speed[i] / (1 - 0.99 ** step)) + 1e-10)
-    table = np.zeros((1 << BITS, size))
-    table[used] = weights[0]
-    return table, weights[1]
+@dataclass
+class ChainFit:
+    """Feature weights and transition scores while they are learned, with the running means of their gradients."""
+
+    weights: list[np.ndarray]
+    moment: list[np.ndarray]
+    speed: list[np.ndarray]
+    steps: int = 0
+
+    @classmethod
+    def start(cls, size: int) -> ChainFit:
+        return cls(*[[np.zeros((1 << BITS, size)), np.zeros((size, size))] for _ in range(3)])
+
+    def learn(self, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, chain: np.ndarray, steps: int, penalty: float = 1e-3) -> None:
+        """Raise the likelihood of some label chains: observed minus expected feature and transition counts."""
+        size = len(self.weights[1])
+        used, cols = np.unique(buckets, return_inverse=True)
+        position, column, lengths, _ = _arrange(chain)
+        truth = np.zeros((len(labels), size))
+        truth[np.arange(len(labels)), labels] = 1
+        same = chain[1:] == chain[:-1]
+        seen_links = np.zeros((size, size))
+        np.add.at(seen_links, (labels[:-1][same], labels[1:][same]), 1)
+        padded = np.zeros((lengths[0], len(lengths), size))
+        for _ in range(steps):
+            self.steps += 1
+            for k in range(size):
+                padded[position, column, k] = np.bincount(rows, self.weights[0][:, k][buckets], len(labels))
+            found, links = marginals(padded, lengths, self.weights[1])
+            error = found[position, column] - truth
+            slope = [np.stack([np.bincount(cols, error[:, k][rows], len(used)) for k in range(size)], axis=1), links - seen_links]
+            for i, at in enumerate((used, slice(None))):
+                held = self.weights[i][at]
+                gradient = slope[i] / len(labels) + penalty / len(used) * held
+                self.moment[i][at] = moment = 0.9 * self.moment[i][at] + 0.1 * gradient
+                self.speed[i][at] = speed = 0.99 * self.speed[i][at] + 0.01 * gradient * gradient
+                self.weights[i][at] = held - 0.1 * (moment / (1 - 0.9 ** self.steps)) / (np.sqrt(speed / (1 - 0.99 ** self.steps)) + 1e-10)
 
 
 def train_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    max_texts: int = 3_000, max_words: int = 180_000) -> LanguageModel:
-    """Learn the languages named in ``lang_col`` from at most about ``max_texts`` texts, chosen by a hash of their id.
+                    max_texts: int = 1_000, max_languages: int = 64) -> LanguageModel:
+    """Learn the languages named in ``lang_col`` from at most about ``max_texts`` whole texts, chosen by a hash of their id.
 
-    Rows without text, language or id are ignored. Without any usable row the
-    model has no languages and every prediction is undetermined.
+    Rows without text, language or id are ignored. Only the ``max_languages``
+    most frequent values count as languages, so stray values in the column
+    cannot swell the model. Without any usable row the model has no languages
+    and every prediction is undetermined. Repeated rows count again.
     """
-    known = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    sizes = {r["_lang"]: r["n"] for r in known.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    languages = sorted(sizes)
+    known = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).cast("string").alias("_lang"))
+    counts = known.groupBy("_lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "_lang").limit(max_languages).collect()
+    languages = sorted(row["_lang"] for row in counts)
+    empty = LanguageModel(languages, np.zeros((1 << BITS, len(languages))), np.zeros((len(languages),) * 2))
     if not languages:
-        return LanguageModel([], np.zeros((1 << BITS, 0)), np.zeros((0, 0)))
+        return empty
     quota = max_texts / len(languages)
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000))
-    share = F.lit(0)
-    for name, n in sizes.items():
-        share = F.when(F.col(lang_col) == name, int(min(1.0, quota / n) * 1_000_000)).otherwise(share)
-
-    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Up to max_words / max_texts words of a text, in stretches of 10 taken evenly over all of it."""
-        for batch in batches:
-            out = []
-            for words, lang in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = words.split()
-                stretches = max(1, max_words // max_texts // 10)
-                step = max(10, len(words) // stretches)
-                out += [(" ".join(words[i:i + 10]), lang.as_py()) for i in range(0, len(words), step)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.string()), pa.array([x[1] for x in out], pa.string())],
-                                             ["words", "lang"])
-
-    sample = known.where(draw < share).select(text_col, lang_col).mapInArrow(words_of, "words string, lang string").toArrow()
-    # Mixed order puts stretches of different languages next to each other.
-    sample = sample.take(np.random.default_rng(7).permutation(len(sample)))
-    flat, starts, ends, text = find_words(sample["words"].combine_chunks())
-    if not len(starts):
-        return LanguageModel(languages, np.zeros((1 << BITS, len(languages))), np.zeros((len(languages),) * 2))
-    labels = np.searchsorted(languages, np.array(sample["lang"].to_pylist()))[text]
-    rows, buckets = word_features(flat, starts, ends)
-    emissions, transitions = fit_chain(rows, buckets, labels, text // 8, len(languages))
-    return LanguageModel(languages, emissions, transitions)
+    shares = documents.sparkSession.createDataFrame([(row["_lang"], int(min(1.0, quota / row["n"]) * 1_000_000)) for row in counts], "_lang string, _share long")
+    draw = F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1_000_000))
+    sample = known.join(F.broadcast(shares), "_lang").where(draw < F.col("_share")).select("_text", "_lang").toArrow()
+
+    # Stretches of ten words, in mixed order, put different languages next to each other.
+    stretches = []
+    for text, lang in zip(sample["_text"].to_pylist(), sample["_lang"].to_pylist(), strict=True):
+        words = text.split()
+        stretches += [(" ".join(words[i:i + 10]), lang) for i in range(0, len(words), 10)]
+    order = np.random.default_rng(7).permutation(len(stretches))
+    fit = ChainFit.start(len(languages))
+    for start in range(0, len(order), _TAUGHT_TOGETHER):
+        part = [stretches[i] for i in order[start:start + _TAUGHT_TOGETHER]]
+        flat, starts, ends, text = find_words(pa.array([words for words, _ in part]))
+        if len(starts):
+            labels = np.searchsorted(languages, [lang for _, lang in part])[text]
+            fit.learn(*word_features(flat, starts, ends), labels, text // 8, steps=15)
+    return LanguageModel(languages, *fit.weights)
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """Struct column (lang, score): the language of most words and its share of them.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0. Languages
+    with equal shares give the first in alphabetical order. Each row is labelled
+    on its own, repeated or not.
     """
 
     @F.arrow_udf("lang string, score double")

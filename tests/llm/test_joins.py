@@ -76,9 +76,9 @@ def test_similar_embeddings_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
 
 
-@pytest.mark.parametrize(("typical", "block"), [(0.85, 500), (0.6, 10)])
-def test_isolated_pairs_among_vectors_of_one_direction(spark, monkeypatch, typical, block):
-    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
+@pytest.mark.parametrize(("typical", "window"), [(0.85, 500), (0.6, 10)])
+def test_isolated_pairs_among_vectors_of_one_direction(spark, monkeypatch, typical, window):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", window)
     rng = np.random.default_rng(6)
     own = rng.standard_normal((1500, 64))
     own[:, 0] = 0
@@ -92,3 +92,13 @@ def test_isolated_pairs_among_vectors_of_one_direction(spark, monkeypatch, typic
     assert sum(want.values()) > 300
     frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(matrix.tolist())], "vec_id long, embedding array<double>, label int")
     assert {r["vec_id"]: r["n_links"] for r in similar_embeddings(frame).collect()} == want
+
+
+def test_a_dense_group_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 50)
+    rng = np.random.default_rng(9)
+    matrix = np.concatenate((rng.standard_normal(32) + rng.normal(0, 0.03, (600, 32)), rng.standard_normal((300, 32))))
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(matrix.tolist())], "vec_id long, embedding array<double>, label int")
+    rows = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_embeddings(frame).collect()}
+    assert all(rows[i] == (599, 0) for i in range(600)) and all(rows[i] == (0, i) for i in range(600, 900))
+    assert similar_embeddings(frame.limit(0)).count() == 0
