@@ -279,6 +279,22 @@ def revenue_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.revenue_by_campaign(*_fact_and(spark, root), read_table(spark, root, "raw_event"))
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in the cart after a device's last checkout, with an email address to remind the shopper."""
+    from clickmart.plans import customers
+
+    return customers.abandoned_carts(read_table(spark, root, "raw_event"))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each shopper bought over all accounts and email addresses; also writes the person of each of these."""
+    from clickmart.plans import customers
+
+    raw = read_table(spark, root, "raw_event")
+    publish(customers.recognise_persons(raw), _output(spark, "persons"))
+    return customers.customer_lifetime_value(raw, *_fact_and(spark, root), read_current(spark, _output(spark, "persons")))
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products bought in the same checkout, with their lift."""
     from clickmart.plans import behaviour

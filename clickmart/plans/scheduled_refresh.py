@@ -35,7 +35,7 @@ MEMBERS = {
     "dim_currency": ("currency_key", ["currency_code"]),
 }
 _RAW = ("raw_event", "raw_ip_location", "raw_product")
-_LOAD, _FACT, _SNAPSHOT = "load", "fact_sales_order_detail", "customer_snapshot"
+_LOAD, _FACT = "load", "fact_sales_order_detail"
 
 
 def keep_keys(previous: DataFrame, members: DataFrame, key: str, told_by: list[str]) -> DataFrame:
@@ -77,8 +77,7 @@ def refresh_warehouse(catalog: Catalog, arrived: RawTables, run: str, run_at: da
     if fact:
         written[_FACT] = fact
     violations = keep("fact_violations", quality.fact_quality_tests(catalog.frame(_FACT, fact or current[_FACT])))
-    versions = catalog.frame(_SNAPSHOT, current[_SNAPSHOT]) if _SNAPSHOT in current else catalog.spark.createDataFrame([], history.HISTORY_SCHEMA)
-    keep(_SNAPSHOT, history.snapshot_customers(versions, history.checkout_customer_email(star.stg_checkout_success), run_at))
+    written[history.CHANGES] = history.log_changes(catalog, star.stg_checkout_success, run_at)
     catalog.switch(written)
     return {name: entry.rows for name, entry in written.items()} | {"fact_violations": violations.count()}
 

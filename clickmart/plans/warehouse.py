@@ -117,8 +117,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
     kept between builds and advanced by one snapshot run (see
     ``plans.history``). Returns one row per model with its row count.
     """
-    from clickmart.operators.versions import read_current
-    from clickmart.plans.history import run_snapshot
+    from clickmart.plans.history import read_history, run_snapshot
     from clickmart.plans.marts import Marts
 
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
@@ -132,7 +131,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, warehouse_dir: str, loa
     marts.catalog.create_views(database)
     snapshot_path = f"{root}/customer_snapshot_scd2"
     run_snapshot(spark, snapshot_path, marts.star.stg_checkout_success, loaded_at)
-    snapshot = read_current(spark, snapshot_path)
+    snapshot = read_history(spark, snapshot_path)
     snapshot.createOrReplaceTempView("customer_snapshot_scd2")
     counts.append(("customer_snapshot_scd2", snapshot.count()))
     return spark.createDataFrame(counts, "model string, row_count bigint")
