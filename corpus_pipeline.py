@@ -23,7 +23,8 @@ from clickmart.llm.toxicity import toxicity_score, train_toxicity
 from clickmart.session import ensure_checkpoint_dir
 
 
-#: Column with a row's number.
+#: Column with a row's number. Documents that come with a column of this name must hold different numbers in it;
+#: the first stage replaces it.
 ROW = "_row"
 
 
