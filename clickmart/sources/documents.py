@@ -14,10 +14,13 @@ outside 1e-4..1e16), JSON null or absent as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.catalog import Catalog
+from clickmart.operators.versions import file_system
 from clickmart.schemas import RAW_EVENT
 
 #: Fields converted to text; the others pass through as text unchanged.
@@ -170,24 +173,37 @@ def export_events(docs: DataFrame, landing_root: str, rejects_path: str | None =
     """Publish normalised events as gzip JSON-lines files under ``raw/event/``.
 
     Files hold at most ``rows_per_file`` rows and keep NULL fields. Rejected
-    documents go to ``rejects_path`` with their error. The normalised frame is
-    checkpointed so the write, the rejects and the counts share one
-    computation. Returns documents read, written and rejected.
+    documents go to ``rejects_path`` as gzip JSON lines with their ``error``.
+    Each document is normalised once: one write deals both kinds to folders of
+    their own, which then move to their places, and counts them on the way.
+    Returns documents read, written and rejected.
     """
-    from clickmart.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(docs.sparkSession)
-    normalized = normalize_documents(docs).checkpoint(eager=True)
-    good = normalized.where(F.col("error").isNull()).select("event.*")
     from clickmart.sources.jsonl import rename_part_suffix
 
-    events_dir = f"{landing_root.rstrip('/')}/raw/event"
-    (good.write.option("maxRecordsPerFile", rows_per_file).option("compression", "gzip")
-     .option("ignoreNullFields", "false").json(events_dir))
-    rename_part_suffix(docs.sparkSession, events_dir)
-    if rejects_path:
-        normalized.where(F.col("error").isNotNull()).drop("event").write.parquet(rejects_path)
-    counts = normalized.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("error").isNull()).alias("written")).first()
+    spark, root, seen = docs.sparkSession, landing_root.rstrip("/"), Observation()
+    staging = f"{root}/export-{uuid4().hex}"
+    fs, folder, jvm = file_system(spark, staging)
+    places = {"written": f"{root}/raw/event"} | ({"rejected": rejects_path} if rejects_path else {})
+    for target in places.values():
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(target)):
+            raise FileExistsError(target)
+    good = F.col("error").isNull()
+    counted = normalize_documents(docs).observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(good).alias("written"))
+    as_written = {"ignoreNullFields": "false"}
+    line = F.when(good, F.to_json("event", as_written)).otherwise(F.to_json(F.struct(*docs.columns, "error"), as_written))
+    (counted.select(F.when(good, F.lit("written")).otherwise(F.lit("rejected")).alias("outcome"), line.alias("value"))
+     .write.option("maxRecordsPerFile", rows_per_file).option("compression", "gzip").partitionBy("outcome").text(staging))
+    for outcome, target in places.items():
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(path.getParent())
+        found = jvm.org.apache.hadoop.fs.Path(folder, f"outcome={outcome}")
+        if not fs.exists(found):  # no document of this kind
+            fs.mkdirs(path)
+        elif not fs.rename(found, path):
+            raise OSError(f"cannot move {outcome} documents to {target}")
+        rename_part_suffix(spark, target, ".txt.gz")
+    fs.delete(folder, True)
+    counts = seen.get
     return {"read": counts["read"], "written": counts["written"], "rejected": counts["read"] - counts["written"]}
 
 

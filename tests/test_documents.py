@@ -1,4 +1,5 @@
 import json
+import os
 
 from clickmart.sources import documents
 
@@ -40,6 +41,10 @@ def test_export_round_trip(spark, scratch_dir):
     assert report == {"read": 6, "written": 5, "rejected": 1}
     files = [f for f in __import__("os").listdir(scratch_dir + "/landing/raw/event") if f.endswith(".jsonl.gz")]
     assert len(files) >= 3  # at most two rows per file
+    rejected, = spark.read.json(scratch_dir + "/rejects").collect()
+    assert rejected["doc"] == docs[-1] and rejected["error"] and os.listdir(scratch_dir + "/landing") == ["raw"]
+    none = documents.export_events(df.limit(0), scratch_dir + "/empty", scratch_dir + "/empty-rejects")
+    assert none == {"read": 0, "written": 0, "rejected": 0} and spark.read.schema(RAW_EVENT).json(scratch_dir + "/empty/raw/event").count() == 0
     lines = spark.read.text(scratch_dir + "/landing/raw/event").select(
         __import__("pyspark.sql.functions", fromlist=["lit"]).lit("raw/event/x.jsonl.gz").alias("file_path"), "value")
     loaded, rep = landing.load_raw_table(lines.withColumnRenamed("value", "line"), "raw_event")
