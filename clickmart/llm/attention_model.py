@@ -44,7 +44,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     """Softmax in place; a ceiling is cheaper than finding each row's largest value."""
     np.minimum(logits, 60, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=-1, keepdims=True) + np.float32(1e-30)
+    logits *= 1 / ((logits @ np.ones(logits.shape[-1], logits.dtype))[..., None] + np.float32(1e-30))
     return logits
 
 
@@ -89,7 +89,9 @@ class AttentionModel:
         count = len(inputs)
         query, key = (inputs[:, :, i * HEADS * KEY:(i + 1) * HEADS * KEY].reshape(count, WINDOW, HEADS, KEY).transpose(0, 2, 1, 3) for i in (0, 1))
         value = inputs[:, :, 2 * HEADS * KEY:-HIDDEN].reshape(count, WINDOW, HEADS, -1).transpose(0, 2, 1, 3)
-        weights = query @ key.transpose(0, 1, 3, 2)
+        # Matrix products are several times faster on arrays in one piece.
+        value = np.ascontiguousarray(value)
+        weights = np.ascontiguousarray(query) @ np.ascontiguousarray(key.transpose(0, 1, 3, 2))
         weights += mask
         _softmax(weights)
         found = (weights @ value).transpose(0, 2, 1, 3).reshape(count, WINDOW, HIDDEN)
@@ -105,17 +107,24 @@ class AttentionModel:
         place, ordered = np.empty(len(ids), np.int64), ids[order]
         place[order] = np.arange(len(ids))
         hidden = np.empty((len(ids), HIDDEN), np.float32)
-        for start in range(0, len(before), 128):
-            part = target[start:start + 128]
-            hidden[place[part[part >= 0]]] = self.attend(table[before[start:start + 128]], mask)[0][part >= 0]
+        for start in range(0, len(before), 32):
+            part = target[start:start + 32]
+            scored = part >= 0
+            hidden[place[part[scored]]] = self.attend(table.take(before[start:start + 32], axis=0), mask)[0][scored]
         found = np.empty(len(ids), np.float32)
         cuts = np.searchsorted(ordered // side, np.arange(side + 1))
+        halves = np.repeat(np.eye(2, dtype=np.float32), side, axis=0)
         for k in range(side):
-            for start in range(cuts[k], cuts[k + 1], 4096):
-                at = slice(start, min(start + 4096, cuts[k + 1]))
-                kinds = _softmax(hidden[at] @ p["classes"].T + p["class_bias"])
-                members = _softmax(hidden[at] @ p["members"][k].T + p["member_bias"][k])
-                found[at] = kinds[:, k] * members[np.arange(len(members)), ordered[at] % side]
+            # Logits of all classes, then of this class's members.
+            weights = np.concatenate((p["classes"], p["members"][k])).T
+            bias = np.concatenate((p["class_bias"], p["member_bias"][k]))
+            for start in range(cuts[k], cuts[k + 1], 1024):
+                at = slice(start, min(start + 1024, cuts[k + 1]))
+                logits = hidden[at] @ weights
+                logits += bias
+                np.minimum(logits, 60, out=logits)
+                np.exp(logits, out=logits)
+                found[at] = logits[:, k] * logits[np.arange(len(logits)), side + ordered[at] % side] / ((logits @ halves).prod(axis=1) + np.float32(1e-30))
         found = found[place]
         return np.log(np.maximum(found, 1e-30))
 
