@@ -19,8 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW, OVERLAP = 32, 8
 HEADS, KEY, HIDDEN, EMBEDDING = 1, 8, 32, 32
+#: Windows in a batch of training: until ``EARLY`` symbols were learned from, and after.
+SMALLEST, LARGEST, EARLY = 64, 512, 1 << 20
 #: Symbols that are no subword of the training texts: a text's start, any unseen subword, a text's end.
 START, UNSEEN, END = 0, 1, 2
+#: Windows that attention handles at once, so that they stay in the processor's cache.
+_PART = 32
+#: Predictions made at once, for the same reason.
+_ROWS = 1024
 _GAP = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
 
 
@@ -48,12 +54,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _by_class(classes: np.ndarray):
-    """Yield each class that occurs with the places it has."""
-    order = np.argsort(classes, kind="stable")
-    cuts = np.flatnonzero(np.diff(classes[order])) + 1
-    for places in np.split(order, cuts) if len(order) else ():
-        yield classes[places[0]], places
+def _weights(p: dict[str, np.ndarray], k: int) -> np.ndarray:
+    """Weights of all classes, then of the members of class ``k``, with their biases as the last column."""
+    return np.concatenate((np.column_stack((p["classes"], p["class_bias"])), np.column_stack((p["members"][k], p["member_bias"][k]))))
+
+
+def _exponentials(states: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unscaled chances; the states end in a 1 and have no component beyond it, which bounds the logits."""
+    logits = states @ weights.T
+    if np.abs(weights).sum(axis=1).max() > 60:
+        np.minimum(logits, 60, out=logits)
+    return np.exp(logits, out=logits)
 
 
 @dataclass
@@ -106,83 +117,107 @@ class AttentionModel:
         order = np.argsort((ids // side).astype(np.int16), kind="stable")
         place, ordered = np.empty(len(ids), np.int64), ids[order]
         place[order] = np.arange(len(ids))
-        hidden = np.empty((len(ids), HIDDEN), np.float32)
-        for start in range(0, len(before), 32):
-            part = target[start:start + 32]
+        hidden = np.ones((len(ids), HIDDEN + 1), np.float32)
+        for start in range(0, len(before), _PART):
+            part = target[start:start + _PART]
             scored = part >= 0
-            hidden[place[part[scored]]] = self.attend(table.take(before[start:start + 32], axis=0), mask)[0][scored]
+            hidden[place[part[scored]], :HIDDEN] = self.attend(table.take(before[start:start + _PART], axis=0), mask)[0][scored]
         found = np.empty(len(ids), np.float32)
         cuts = np.searchsorted(ordered // side, np.arange(side + 1))
         halves = np.repeat(np.eye(2, dtype=np.float32), side, axis=0)
         for k in range(side):
-            # Logits of all classes, then of this class's members.
-            weights = np.concatenate((p["classes"], p["members"][k])).T
-            bias = np.concatenate((p["class_bias"], p["member_bias"][k]))
-            for start in range(cuts[k], cuts[k + 1], 1024):
-                at = slice(start, min(start + 1024, cuts[k + 1]))
-                logits = hidden[at] @ weights
-                logits += bias
-                np.minimum(logits, 60, out=logits)
-                np.exp(logits, out=logits)
-                found[at] = logits[:, k] * logits[np.arange(len(logits)), side + ordered[at] % side] / ((logits @ halves).prod(axis=1) + np.float32(1e-30))
+            weights = _weights(p, k)
+            for start in range(cuts[k], cuts[k + 1], _ROWS):
+                at = slice(start, min(start + _ROWS, cuts[k + 1]))
+                chances = _exponentials(hidden[at], weights)
+                found[at] = chances[:, k] * chances[np.arange(len(chances)), side + ordered[at] % side] / ((chances @ halves).prod(axis=1) + np.float32(1e-30))
         found = found[place]
         return np.log(np.maximum(found, 1e-30))
 
     def slopes(self, before: np.ndarray, target: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
         """Gradient of the mean loss over some windows, and the loss; ``target`` has the symbol to predict, or -1."""
-        p, side = self.parts, len(self.parts["classes"])
-        embedded = p["embedding"][before]
-        state, query, key, value, weights = self.attend(embedded @ p["project"], self.mask())
-        scored = target >= 0
-        hidden, wanted = state[scored], target[scored]
-        kind, member, count = wanted // side, wanted % side, max(len(wanted), 1)
+        p, mask, side = self.parts, self.mask(), len(self.parts["classes"])
+        used = np.zeros(len(p["embedding"]), bool)
+        used[before] = True
+        symbols, row = np.flatnonzero(used), np.cumsum(used) - 1
+        embedded, before = p["embedding"][symbols], row[before]
+        table = embedded @ p["project"]
+        parts = [slice(start, start + _PART) for start in range(0, len(before), _PART)]
+        attended = [self.attend(table.take(before[part], axis=0), mask) for part in parts]
+
+        # Predictions in the order of their classes: each class needs one product for all its places.
+        places = np.flatnonzero(target >= 0)
+        places = places[np.argsort((target.ravel()[places] // side).astype(np.int16), kind="stable")]
+        wanted, count = target.ravel()[places], max(len(places), 1)
+        hidden = np.concatenate([state.reshape(-1, HIDDEN) for state, *_ in attended]).take(places, axis=0)
+        states = np.column_stack((hidden, np.ones(len(hidden), hidden.dtype)))
         slope = {name: np.zeros_like(part) for name, part in p.items()}
-
-        error = _softmax(hidden @ p["classes"].T + p["class_bias"])
-        rows = np.arange(len(wanted))
-        loss = -np.log(error[rows, kind] + 1e-30).sum()
-        error[rows, kind] -= 1
-        slope["classes"], slope["class_bias"] = error.T @ hidden / count, error.sum(axis=0) / count
-        back = error @ p["classes"]
-        for k, places in _by_class(kind):
-            error = _softmax(hidden[places] @ p["members"][k].T + p["member_bias"][k])
-            rows = np.arange(len(places))
-            loss -= np.log(error[rows, member[places]] + 1e-30).sum()
-            error[rows, member[places]] -= 1
-            slope["members"][k], slope["member_bias"][k] = error.T @ hidden[places] / count, error.sum(axis=0) / count
-            back[places] += error @ p["members"][k]
-
-        inner = np.zeros_like(state)
-        inner[scored] = back * (1 - hidden ** 2) / count
-        found = inner.reshape(*before.shape, HEADS, -1).transpose(0, 2, 1, 3)
-        pull = found @ value.transpose(0, 1, 3, 2)
-        pull = weights * (pull - (pull * weights).sum(axis=-1, keepdims=True))
-        by_gap = pull.sum(axis=0)
+        back, loss = np.empty_like(hidden), 0.0
+        cuts = np.searchsorted(wanted // side, np.arange(side + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            weights = _weights(p, k)
+            for start in range(cuts[k], cuts[k + 1], _ROWS):
+                at = slice(start, min(start + _ROWS, cuts[k + 1]))
+                error, state = _exponentials(states[at], weights), states[at]
+                rows = np.arange(len(error))
+                for columns, symbol in ((error[:, :side], k), (error[:, side:], wanted[at] % side)):
+                    columns *= (1 / (columns @ np.ones(side, error.dtype)))[:, None]
+                    own = columns[rows, symbol]
+                    loss -= np.log(own + 1e-30).sum()
+                    columns[rows, symbol] = own - 1
+                back[at] = error @ weights[:, :HIDDEN]
+                change = error.T @ state / count
+                slope["classes"] += change[:side, :HIDDEN]
+                slope["class_bias"] += change[:side, HIDDEN]
+                slope["members"][k] += change[side:, :HIDDEN]
+                slope["member_bias"][k] += change[side:, HIDDEN]
+
+        inner = np.zeros((before.size, HIDDEN), hidden.dtype)
+        hidden *= hidden
+        np.subtract(1, hidden, out=hidden)
+        hidden *= back
+        hidden *= hidden.dtype.type(1 / count)
+        inner[places] = hidden
+        inner = inner.reshape(*before.shape, HIDDEN)
+        by_place, by_gap = np.empty((before.size, EMBEDDING), hidden.dtype), np.zeros_like(mask)
+        for part, (_, query, key, value, weights) in zip(parts, attended, strict=True):
+            found = inner[part].reshape(len(value), WINDOW, HEADS, -1).transpose(0, 2, 1, 3)
+            pull = found @ value.transpose(0, 1, 3, 2)
+            pull *= weights
+            pull -= weights * (pull @ np.ones(WINDOW, pull.dtype))[..., None]
+            by_gap += pull.sum(axis=0)
+            blocks = pull @ np.ascontiguousarray(key), pull.transpose(0, 1, 3, 2) @ np.ascontiguousarray(query), weights.transpose(0, 1, 3, 2) @ found
+            outer = np.concatenate([b.transpose(0, 2, 1, 3).reshape(len(value) * WINDOW, -1) for b in blocks] + [inner[part].reshape(-1, HIDDEN)], axis=1)
+            slope["project"] += embedded.take(before[part].ravel(), axis=0).T @ outer
+            by_place[part.start * WINDOW:part.stop * WINDOW] = outer @ p["project"].T
         for head in range(HEADS):
             slope["distance"][head] = np.bincount(np.maximum(_GAP, 0).ravel(), by_gap[head].ravel(), WINDOW)
-        blocks = (pull @ key, pull.transpose(0, 1, 3, 2) @ query, weights.transpose(0, 1, 3, 2) @ found)
-        outer = np.concatenate([b.transpose(0, 2, 1, 3).reshape(*before.shape, -1) for b in blocks] + [inner], axis=2).reshape(before.size, -1)
-        slope["project"] = embedded.reshape(before.size, -1).T @ outer
-        order = np.argsort(before.ravel(), kind="stable")
-        symbols, first = np.unique(before.ravel()[order], return_index=True)
-        slope["embedding"][symbols] = np.add.reduceat((outer @ p["project"].T)[order], first, axis=0)
+        order = np.argsort(before.ravel().astype(np.int32), kind="stable")
+        first = np.searchsorted(before.ravel()[order], np.arange(len(symbols)))
+        slope["embedding"][symbols] = np.add.reduceat(by_place.take(order, axis=0), first, axis=0)
         return slope, float(loss) / count
 
-    def train(self, ids: np.ndarray, offsets: np.ndarray, steps: int | None = None, pace: float = 0.05, seen: dict[str, float] | None = None,
-              size: int = 64) -> dict[str, float]:
-        """Adagrad over random windows: ``steps`` batches, or every window once. Returns the mean squared gradients, with which training can go on."""
+    def train(self, ids: np.ndarray, offsets: np.ndarray, steps: int | None = None, pace: float = 0.05, seen: dict | None = None,
+              done: int = 0) -> dict[str, np.ndarray]:
+        """Adagrad over random windows: ``steps`` batches, or every window once. Returns the summed squared gradients, with which training can go on.
+
+        ``done`` symbols were learned from before this call. Large batches are
+        cheaper; small ones learn more from few texts, so training begins with them.
+        """
         before, target = windows(ids, offsets)
         target = np.where(target >= 0, ids[np.maximum(target, 0)], -1)
         rng = np.random.default_rng(7)
-        past = {name: np.full_like(part, (seen or {}).get(name, 1e-6)) for name, part in self.parts.items()}
-        order = rng.permutation(len(before))
-        for step in range(steps or -(-len(before) // size)):
-            batch = rng.integers(0, len(before), size) if steps else order[step * size:(step + 1) * size]
+        past = {name: np.zeros_like(part) + (seen or {}).get(name, 1e-6) for name, part in self.parts.items()}
+        order, start = rng.permutation(len(before)), 0
+        while steps if steps is not None else start < len(before):
+            size = SMALLEST if steps or done + start * WINDOW < EARLY else LARGEST
+            batch = rng.integers(0, len(before), size) if steps else order[start:start + size]
+            steps, start = steps and steps - 1, start + size
             slope, _ = self.slopes(before[batch], target[batch])
             for name, part in self.parts.items():
                 past[name] += slope[name] ** 2
                 part -= pace * slope[name] / np.sqrt(past[name])
-        return {name: float(part.mean()) for name, part in past.items()}
+        return past
 
     def vector(self) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self.parts.values()])

@@ -6,10 +6,10 @@ subword once. A word's probability is the product of its subwords', mixed with
 its plain frequency in the whole training corpus, which knows names and rare
 words by heart.
 
-Training starts on a small sample in one place. Then every task goes on with a
-fixed share of its own training texts, and the resulting models are averaged,
-so the texts learned from grow with the corpus. Which subwords exist, and how
-frequent words are, is counted over all training texts.
+The model learns from every training text. A few texts give all tasks a common
+start; then every task learns from all the texts it holds, and the resulting
+models are averaged. Which subwords exist, and how frequent words are, is
+counted over all training texts too.
 
 Words that make up at least ``FREQUENT`` of the corpus have a bounded number and
 are sent to every task. All others are joined by a hash of the word.
@@ -39,8 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FREQUENT = 5e-7
 #: Weight of a word's plain frequency beside the attention model.
 COUNTED = 0.4
-#: Share of all training texts that the tasks learn from.
-LEARNED = 1 / 32
 END_HASH = np.uint64(0x1B873593CC9E2D51)
 _SLICE_BYTES = 2_000_000
 _BLOCK = 1 << 14
@@ -97,31 +95,33 @@ def _kept(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def train_model(texts: DataFrame, ranks: str, symbols: np.ndarray, counts: np.ndarray, first_texts: int, steps: int) -> AttentionModel:
-    """Attention model of a table with a ``text`` column.
+def train_model(texts: DataFrame, encoded: DataFrame, ranks: str, symbols: np.ndarray, counts: np.ndarray, first_texts: int, steps: int) -> AttentionModel:
+    """Attention model of a table with a ``text`` column, whose subword ids ``encoded`` has in ``ids``: many texts a row, each with its end.
 
     ``symbols`` has the model's symbol for every subword id, ``counts`` the
     frequency of every symbol. The first ``steps`` run on about ``first_texts``
-    texts, the others on a share of ``LEARNED`` of all texts, where they lie.
+    texts, so that models can be averaged after all texts were learned from.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SubwordReader(ranks)
         for part in _slices(batches):
-            _, offsets, ids, ends = reader.read(part.column(0))
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids))], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([reader.read(part.column(0))[2].tobytes()], pa.binary())], ["ids"])
+
+    def unpack(ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+        found = symbols[np.frombuffer(ids, np.int32)]
+        return found, np.concatenate(([0], np.flatnonzero(found == END) + 1))
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, found, sizes = SubwordReader(ranks), [], [np.zeros(1, np.int64)]
-        for part in _slices(batches):
-            _, offsets, ids, ends = reader.read(part.column(0))
-            found.append(symbols[ids])
-            sizes.append(np.diff(ends[offsets]))
-        if found:
-            own = model.with_vector(model.vector())
-            own.train(np.concatenate(found), np.cumsum(np.concatenate(sizes)), seen=seen)
-            weight, values = float(sum(map(len, found))), own.vector()
+        own, past, done = model.with_vector(model.vector()), seen, 0
+        for batch in batches:
+            for ids in batch.column(0):
+                found, offsets = unpack(ids.as_py())
+                past = own.train(found, offsets, seen=past, done=done)
+                done += len(found)
+        if done:
+            values = own.vector()
             blocks = [values[i:i + _BLOCK].tobytes() for i in range(0, len(values), _BLOCK)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([weight] * len(blocks)), pa.array(blocks, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([float(done)] * len(blocks)), pa.array(blocks, pa.binary())],
                                              ["block", "weight", "values"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +137,11 @@ def train_model(texts: DataFrame, ranks: str, symbols: np.ndarray, counts: np.nd
                                              ["block", "weight", "values"])
 
     model = AttentionModel.new(counts)
-    share = min(1.0, first_texts / max(texts.count(), 1))
-    sample = texts.where(F.rand(3) < share).select("text").mapInArrow(encode, "ids array<int>").toArrow()["ids"].combine_chunks()
-    if not len(sample):
-        return model
-    offsets = np.concatenate(([0], np.cumsum(sample.value_lengths().to_numpy())))
-    seen = model.train(symbols[sample.flatten().to_numpy()], offsets, steps)
+    share = min(1.0, first_texts / max(counts[END], 1))
+    sample = texts.where(F.rand(3) < share).select("text").mapInArrow(encode, "ids binary").toArrow()["ids"].to_pylist()
+    seen = {name: float(part.mean()) for name, part in model.train(*unpack(b"".join(sample)), steps).items()} if sample else {}
     schema = "block int, weight double, values binary"
-    refined = texts.where(F.rand(5) < LEARNED).select("text").mapInArrow(refine, schema).repartition("block").mapInArrow(average, schema).toArrow()
+    refined = encoded.select("ids").mapInArrow(refine, schema).repartition("block").mapInArrow(average, schema).toArrow()
     blocks = dict(zip(refined["block"].to_pylist(), refined["values"].to_pylist(), strict=True))
     return model.with_vector(np.frombuffer(b"".join(blocks[i] for i in range(len(blocks))), np.float32)) if blocks else model
 
@@ -165,6 +162,10 @@ def score_texts(documents: DataFrame, training, ranks: str, id_col: str = "doc_i
                              F.coalesce(training, F.lit(False)).alias("trained"))
     learned = texts.where("trained")
 
+    def rows(subword: bool | None, hashes, times, ids: list[bytes] | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([subword] * len(hashes), pa.bool_()), pa.array(hashes, pa.int64()), pa.array(times, pa.int64()),
+                                           pa.array(ids, pa.binary()) if ids else pa.nulls(len(hashes), pa.binary())], ["subword", "hash", "n", "ids"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SubwordReader(ranks)
         subwords = np.zeros(reader.end + 1, np.int64)
@@ -172,11 +173,15 @@ def score_texts(documents: DataFrame, training, ranks: str, id_col: str = "doc_i
             hashes, _, ids, _ = reader.read(part.column(0))
             subwords += np.bincount(ids, minlength=len(subwords))
             words, times = np.unique(hashes.view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(words), bool)), pa.array(words), pa.array(times, pa.int64())], ["subword", "hash", "n"])
+            yield rows(False, words, times)
+            yield rows(None, [0], [len(ids)], [ids.tobytes()])
         seen = np.flatnonzero(subwords)
-        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(seen), bool)), pa.array(seen), pa.array(subwords[seen])], ["subword", "hash", "n"])
+        yield rows(True, seen, subwords[seen])
 
-    both = _kept(learned.select("text").mapInArrow(count, "subword boolean, hash long, n long").groupBy("subword", "hash").agg(F.sum("n").alias("c")))
+    # Rows of words, of subwords and, where ``subword`` is null, of encoded texts.
+    read = _kept(learned.select("text").mapInArrow(count, "subword boolean, hash long, n long, ids binary"))
+    encoded = read.where("subword is null")
+    both = _kept(read.where("subword is not null").groupBy("subword", "hash").agg(F.sum("n").alias("c")))
     counts = both.where("not subword").select("hash", "c")
     distinct, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0))).first()
     bottom = total + 0.1 * (distinct + 1)
@@ -190,7 +195,8 @@ def score_texts(documents: DataFrame, training, ranks: str, id_col: str = "doc_i
     symbols[subwords["hash"].to_numpy()] = np.arange(len(subwords)) + END + 1
     symbols[end] = END
     unseen = np.log(max(end - len(subwords), 1))
-    model = train_model(learned, ranks, symbols, np.concatenate(([0, 0, learned.count()], subwords["c"].to_numpy())), first_texts, steps)
+    ends = both.where(F.col("subword") & (F.col("hash") == end)).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    model = train_model(learned, encoded, ranks, symbols, np.concatenate(([0, 0, ends], subwords["c"].to_numpy())), first_texts, steps)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SubwordReader(ranks)

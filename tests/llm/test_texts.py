@@ -127,6 +127,18 @@ def test_model_scores_against_plain_counts(spark, data_root, tokenizers_folder):
     assert len(pairs) > 20 and sum(backward < forward for backward, forward in pairs) > 0.8 * len(pairs)
 
 
+def test_model_learns_from_all_training_texts(spark, tokenizers_folder):
+    with open(f"{tokenizers_folder}/byte_bpe_multi_50k.tiktoken", encoding="utf-8") as file:
+        ranks = file.read()
+    # Made-up texts: each repeats five words of its own in one order, which only that text can teach.
+    cycles = [[chr(97 + i) * (j + 2) for j in (3, 0, 4, 1, 2)] for i in range(8)]
+    rows = [(i, " ".join(words * 5000)) for i, words in enumerate(cycles)]
+    rows += [(-1 - i, " ".join(words * 5)) for i, words in enumerate(cycles)] + [(-101 - i, " ".join(words[::-1] * 5)) for i, words in enumerate(cycles)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = {r["doc_id"]: r["score"] / r["n_tokens"] for r in score_texts(documents, F.col("doc_id") >= 0, ranks, first_texts=2, steps=1).collect()}
+    assert all(scores[-1 - i] > scores[-101 - i] + 0.1 for i in range(8))
+
+
 def test_scores_without_rows_or_training_texts(spark, tokenizers_folder, odd_documents):
     with open(f"{tokenizers_folder}/byte_bpe_multi_50k.tiktoken", encoding="utf-8") as file:
         ranks = file.read()
